@@ -91,4 +91,5 @@ def _haversine_km(lon_gap: Column, lat_gap: Column, lat_a: Column, lat_b: Column
 
     narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
     share = haversine(lat_gap) + narrowing * haversine(lon_gap)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(share, F.lit(1.0))))
+    # Between antipodes, rounding can lift the share above one.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(share)), F.lit(math.pi / 2))

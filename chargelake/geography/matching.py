@@ -15,16 +15,17 @@ from chargelake.operators.latest import greatest_per_key
 from chargelake.register.listings import COUNTRY, has_id
 from chargelake.register.schemas import ADDRESS, COORDINATES, STATION_ID, STATION_NAME
 
-# Evidence that must agree, and the confidence it gives. One kind of evidence is never enough.
+# Evidence that must agree, and the confidence it gives. A name alone is not enough. Neighbours on a
+# site share address and position, so these two count only where a name is missing to tell them apart.
 RULES = {
     ("name", "address", "spot"): 1.0,
     ("name", "address", "block"): 0.97,
     ("name", "address"): 0.93,
     ("name", "spot"): 0.9,
     ("name", "block"): 0.8,
-    ("address", "spot"): 0.75,
-    ("address", "block"): 0.65,
-    ("name", "street"): 0.6,
+    ("name", "street"): 0.7,
+    ("address", "spot", "national_unnamed"): 0.6,
+    ("address", "spot", "paris_unnamed"): 0.6,
 }
 
 # Two positions agree on a spot or block if they lie in the same or adjacent cells of this size.
@@ -62,13 +63,16 @@ _AFTER_STREET = r"(?s)(?<=\p{L})[\s.]*?(?:[,;\n]|\d{5}\b).*"
 
 def match_stations(paris: DataFrame, national: DataFrame) -> DataFrame:
     """Per city station: the ``national_station`` that is the same, if any, and a ``score``."""
+    unnamed, either_way = F.when(F.col("name").isNull(), True), F.lit(True)
+    known = _evidence(national).withColumns({"national_unnamed": unnamed, "paris_unnamed": either_way})
+    sought = _evidence(paris).withColumns({"national_unnamed": either_way, "paris_unnamed": unnamed})
     national_keys = (
-        _match_keys(_evidence(national), steps=[0])
+        _match_keys(known, steps=[0])
         .groupBy("key")
         .agg(F.min(STATION_ID).alias("first"), F.max(STATION_ID).alias("last"))
     )
     per_rule = (
-        _match_keys(_evidence(paris), steps=[-1, 0, 1])
+        _match_keys(sought, steps=[-1, 0, 1])
         .join(national_keys, "key")
         .groupBy(STATION_ID, "confidence")
         .agg(F.min("first").alias("national_station"), F.max("last").alias("rival"))
