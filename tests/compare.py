@@ -46,9 +46,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(actual, rows_of(expected))
 
 
-def _sort_key(row: Sequence) -> list[str]:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact + [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
+def _sort_key(row: Sequence) -> tuple[list[str], list[tuple[bool, float]]]:
+    """Order rows by their exact values first, so that rounding cannot pair the wrong ones."""
+    exact = ["float" if isinstance(value, float) else repr(value) for value in row]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [(True, 0.0) if math.isnan(value) else (False, value) for value in floats]
 
 
 def _same(first: object, second: object) -> bool:
