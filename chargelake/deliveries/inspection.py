@@ -2,17 +2,18 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegerType, LongType
 
-from chargelake.deliveries.records import PARIS_FEED, file_header, file_records, record_fields
+from chargelake.deliveries.records import PARIS_FEED, file_header, record_fields, with_records
 from chargelake.functions.csv_text import field_as
 
 # The columns that the layers cannot do without, as the files spell them.
 REQUIRED_OF_ALL = ["date_mise_en_service", "coordonneesXY"]
 REQUIRED_OF_NATIONAL = [*REQUIRED_OF_ALL, "code_insee_commune", "consolidated_commune"]
 
-# The types that inference tries, narrowest first.
-INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), BooleanType())
+# The types that inference tries, in order. Each number type holds the values of those before it.
+INFERRED_TYPES = ["int", "bigint", "double", "boolean", "string"]
+_INT, _BIGINT, _DOUBLE, _BOOLEAN, _STRING = range(len(INFERRED_TYPES))
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -38,29 +39,35 @@ def infer_types(files: DataFrame) -> DataFrame:
 
     ``loses_zeros`` warns where that type would turn a code such as 01004 into 1004.
     """
-    cells = files.select(
-        "file_id", "feed", F.posexplode(file_records()).alias("record_no", "record")
-    ).select(
-        "file_id",
-        (F.col("record_no") == 0).alias("in_header"),
-        F.posexplode(record_fields(F.col("record"))).alias("place", "field"),
+    # The header stands for a record without fields, so that a column without values is listed too.
+    fields = F.when(F.col("record_no") > 0, record_fields(F.col("record"))).otherwise(F.array())
+    cells = (
+        with_records(files)
+        .select("file_id", "feed", "header", F.posexplode("records").alias("record_no", "record"))
+        .withColumn("fields", fields)
+        .select("file_id", "fields", F.posexplode("header").alias("place", "column_name"))
+        .withColumn("value", F.nullif(F.get("fields", "place"), F.lit("")))
+        .withColumn("kind", _narrowest_type(F.col("value")))
+    )
+    widest = F.max("kind")
+    kind = F.when((widest <= _DOUBLE) | (F.min("kind") == widest), widest).otherwise(_STRING)
+    has_zeros = F.count_if((F.col("kind") <= _BIGINT) & F.col("value").rlike(r"^0\d")) > 0
+    return cells.groupBy("file_id", (F.col("place") + 1).alias("column_no"), "column_name").agg(
+        F.get(F.lit(INFERRED_TYPES), kind).alias("inferred_type"),
+        F.count("value").alias("value_count"),
+        ((kind <= _BIGINT) & has_zeros).alias("loses_zeros"),
     )
-    value = F.when(~F.col("in_header") & (F.col("field") != ""), F.col("field"))
-    value_count = F.count("value")
-    fitting = [
-        F.when(F.count(field_as(F.col("value"), kind)) == value_count, kind.simpleString())
-        for kind in INFERRED_TYPES
-    ]
-    inferred = F.coalesce(F.when(value_count == 0, "string"), *fitting, F.lit("string"))
-    has_zeros = F.count_if(F.col("value").rlike(r"^0\d")) > 0
+
+
+def _narrowest_type(value: Column) -> Column:
+    """The place in ``INFERRED_TYPES`` of the first type that a value fits; null for null."""
+
+    def fits(kind: DataType) -> Column:
+        return field_as(value, kind).isNotNull()
+
+    number = F.when(fits(IntegerType()), _INT).when(fits(LongType()), _BIGINT).otherwise(_DOUBLE)
     return (
-        cells.withColumn("value", value)
-        .groupBy("file_id", (F.col("place") + 1).alias("column_no"))
-        .agg(
-            F.max(F.when(F.col("in_header"), F.col("field"))).alias("column_name"),
-            inferred.alias("inferred_type"),
-            value_count.alias("value_count"),
-            (inferred.isin("int", "bigint") & has_zeros).alias("loses_zeros"),
-        )
-        .where(F.col("column_name").isNotNull())
+        F.when(fits(DoubleType()), number)
+        .when(fits(BooleanType()), _BOOLEAN)
+        .when(value.isNotNull(), _STRING)
     )

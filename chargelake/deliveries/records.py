@@ -16,9 +16,10 @@ PARIS_FEED = "paris"
 _DECLARED_COLUMNS = list(dict.fromkeys(schemas.NATIONAL_SCHEMA.names + schemas.PARIS_SCHEMA.names))
 
 
-def file_records() -> Column:
-    """All records of a file, its header first."""
-    return _by_feed(csv_text.split_records, F.col("csv_text"))
+def with_records(files: DataFrame) -> DataFrame:
+    """Add all ``records`` of each file, and the names in the first of them, its ``header``."""
+    split = files.withColumn("records", _by_feed(csv_text.split_records, F.col("csv_text")))
+    return split.withColumn("header", record_fields(F.get("records", 0)))
 
 
 def record_fields(record: Column) -> Column:
@@ -31,34 +32,43 @@ def file_header() -> Column:
     return record_fields(_by_feed(csv_text.first_record, F.col("csv_text")))
 
 
-def data_records(files: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+def data_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record below a header, with the file's other columns and a column per name.
 
     Names match the header in any case. A value is null if the file lacks the column, the record is
-    too short or the field is empty. Each row also has its file's ``header``, its ``record_no`` from
-    1, its ``record_text``, and the header's and its own field counts, ``expected_fields`` and
-    ``found_fields``. There is no shuffle, and ``files`` may be a stream.
+    too short or the field is empty. Each row also has its file's ``header`` and whether that
+    ``has_other_columns``, its ``record_no`` from 1, its ``record_text``, and the header's and its
+    own field counts, ``expected_fields`` and ``found_fields``.
+
+    A header is looked at once per file. There is no shuffle, and ``files`` may be a stream.
     """
-    wanted = F.lit([name.lower() for name in names]).cast("array<string>")
-    places = F.transform(wanted, lambda name: F.array_position("lower_header", name) - 1)
+    wanted = [name.lower() for name in names]
+    places = F.array(*[F.array_position("lower_header", name) for name in wanted])
+    layout = {
+        "places": places.cast("array<int>"),
+        "expected_fields": F.size("header"),
+        "has_other_columns": F.size(F.array_except("lower_header", F.lit(wanted))) > 0,
+    }
     below_header = F.slice("records", 2, F.array_size("records"))
+    values = [
+        f"nullif(get(fields, places[{index}] - 1), '') AS {quoted(name)}"
+        for index, name in enumerate(names)
+    ]
     return (
-        files.withColumns({"records": file_records(), "header": file_header()})
+        with_records(files)
         .withColumn("lower_header", F.transform("header", lambda name: F.lower(name)))
-        .withColumns({"places": places.cast("array<int>"), "expected_fields": F.size("header")})
+        .withColumns(layout)
         .select("*", F.posexplode(below_header).alias("place", "record_text"))
         .withColumn("fields", record_fields(F.col("record_text")))
         .selectExpr(
             *[quoted(name) for name in files.columns if name != "csv_text"],
             "header",
+            "has_other_columns",
             "place + 1 AS record_no",
             "record_text",
             "expected_fields",
             "size(fields) AS found_fields",
-            *[
-                f"nullif(get(fields, places[{index}]), '') AS {quoted(name)}"
-                for index, name in enumerate(names)
-            ],
+            *values,
         )
     )
 
@@ -83,11 +93,9 @@ def landing_records(files: DataFrame) -> DataFrame:
     declares, keeps its ``header`` and ``record_text``; for all others those two are null.
     """
     names = [name for name in _DECLARED_COLUMNS if name not in files.columns]
-    undeclared = F.array_except(F.transform("header", lambda name: F.lower(name)), F.lit(names))
-    is_irregular = is_ragged() | (F.size(undeclared) > 0)
-    return data_records(files, names).withColumns(
-        {name: F.when(is_irregular, F.col(name)) for name in ("header", "record_text")}
-    )
+    is_irregular = is_ragged() | F.col("has_other_columns")
+    originals = {name: F.when(is_irregular, F.col(name)) for name in ("header", "record_text")}
+    return data_records(files, names).withColumns(originals).drop("has_other_columns")
 
 
 def is_ragged() -> Column:

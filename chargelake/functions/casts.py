@@ -1,10 +1,11 @@
 """Conversions of text that give null where it does not fit.
 
-A bare ``try_cast`` is not enough: it refuses ``4.0`` as an integer, takes ``22f`` for a number,
-and pays for a Java exception on each dirty value. A pattern therefore picks what is cast.
+A bare ``try_cast`` is not enough: it refuses ``4.0`` as an integer, takes ``22f`` for a number and
+knows a year 0. A pattern therefore picks what is cast.
 """
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -18,15 +19,9 @@ from pyspark.sql.types import (
 
 from chargelake.functions.text import first_match
 
-NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:[+-]?inf(?:inity)?|nan)"
-
-# What each kind of type accepts once the text is trimmed; group 1 is the part to cast.
-_ACCEPTED_TEXT = {
-    IntegralType: r"([+-]?\d++)(?:\.\d*+)?",
-    FractionalType: f"({NUMBER})",
-    BooleanType: "((?i:t|true|y|yes|1|f|false|n|no|0))",
-    DateType: r"(?!0000)(\d{4}(?:-\d{1,2}(?:-\d{1,2}(?s:[T ].*)?)?)?)",
-}
+_INTEGER = r"([+-]?\d++)(?:\.\d*+)?"
+_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:[+-]?inf(?:inity)?|nan)"
+_DATE = r"(?!0000)\d{4}(?:-\d{1,2}(?:-\d{1,2}(?s:[T ].*)?)?)?"
 
 
 def text_as(text: Column, target: DataType) -> Column:
@@ -35,10 +30,15 @@ def text_as(text: Column, target: DataType) -> Column:
     Integers drop a fraction; numbers take neither a decimal comma nor a unit; booleans are
     t/true/y/yes/1 and f/false/n/no/0 in any case; dates are yyyy[-m[-d]], ignoring a time.
     """
-    for kind, accepted in _ACCEPTED_TEXT.items():
-        if isinstance(target, kind):
-            return first_match(text, rf"^\s*+{accepted}\s*+\z").try_cast(target.simpleString())
-    return text.try_cast(target)
+    type_name = target.simpleString()
+    match target:
+        case IntegralType():
+            return first_match(text, _whole_text(_INTEGER)).try_cast(type_name)
+        case FractionalType():
+            return F.when(text.rlike(_whole_text(_NUMBER)), text.try_cast(type_name))
+        case DateType():
+            return F.when(text.rlike(_whole_text(_DATE)), text.try_cast(type_name))
+    return text.try_cast(type_name)
 
 
 def convert(value: Column, source: DataType, target: DataType) -> Column:
@@ -61,3 +61,7 @@ def to_int(text: Column) -> Column:
 def to_boolean(text: Column) -> Column:
     """Trimmed text as a truth value."""
     return text_as(text, BooleanType())
+
+
+def _whole_text(pattern: str) -> str:
+    return rf"^\s*+(?:{pattern})\s*+\z"

@@ -3,19 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chargelake.functions.text import first_match
-
 # Publishers write the years 0000 to 0009 where they have no date.
 PLACEHOLDER_DATE = "^000[0-9]"
 
 _LEADING_DATE = r"(?s)^\s*0*([1-9]\d{0,3})-0*(\d{1,2})-0*(\d{1,2})(?!\d).*"
-_STRICT_DATE = r"^(?!0000)(\d{4}-\d\d-\d\d)\z"
+_STRICT_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _DAY_FIRST_DATE = r"^(\d\d)/(\d\d)/(?!0000)(\d{4})\z"
 
 
 def is_placeholder_date(text: Column) -> Column:
     """Whether untrimmed text starts with 000 and a digit."""
-    return text.rlike(PLACEHOLDER_DATE)
+    return text.startswith("000") & text.rlike(PLACEHOLDER_DATE)
 
 
 def is_undated(text: Column) -> Column:
@@ -30,12 +28,12 @@ def lenient_date(text: Column) -> Column:
     is taken as written: ``21-03-01`` lies in year 21.
     """
     # A cast wants four to seven digits for the year, which three more zeros always give.
-    return _rewritten_date(text, _LEADING_DATE, "000$1-$2-$3")
+    return F.coalesce(strict_date(text), _rewritten_date(text, _LEADING_DATE, "000$1-$2-$3"))
 
 
 def strict_date(text: Column) -> Column:
     """The date if the whole text is a real ``yyyy-MM-dd``, else null."""
-    return first_match(text, _STRICT_DATE).try_cast("date")
+    return F.when(text.rlike(_STRICT_DATE), text.try_cast("date"))
 
 
 def day_first_date(text: Column) -> Column:

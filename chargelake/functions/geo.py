@@ -38,7 +38,8 @@ def coordinate_pair(text: Column) -> tuple[Column, Column]:
     Square brackets are ignored wherever they stand. Each number is null on its own if its piece
     is absent or unreadable. There is no range check.
     """
-    pieces = F.split(F.translate(text, "[]", ""), ",", 3)
+    bare = F.replace(F.replace(text, F.lit("[")), F.lit("]"))
+    pieces = F.split(bare, ",", 3)
     return to_double(F.get(pieces, 0)), to_double(F.get(pieces, 1))
 
 

@@ -68,4 +68,4 @@ def _fit(examples: DataFrame, trait_count: int) -> DataFrame:
     medians = exact_medians(counted, ["shared"], "kw", examples=F.sum("count"))
     is_reliable = (F.col("examples") >= MIN_EXAMPLES) | (F.size("shared") == 0)
     # As a table its true size is known, so Spark broadcasts it if, and only if, it is small.
-    return stored(medians.where(is_reliable).select("shared", "median"), "power-medians")[0]
+    return stored(medians.where(is_reliable).select("shared", "median"), "power-medians")

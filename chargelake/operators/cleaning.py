@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.functions.dates import is_placeholder_date, is_undated
 from chargelake.functions.text import quoted
-from chargelake.operators.frames import literal_rows
 
 # A column counts as a date column if its name, in any case, holds one of these words.
 DATE_WORDS = ("date", "time")
 
-_AUDIT_SCHEMA = (
+_AUDIT_FIELDS = (
     "column_name string, row_count bigint, bad_count bigint, empty_count bigint, null_count bigint"
 )
 
@@ -47,18 +46,21 @@ def audit_dates(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
     Run it before cleaning. All columns are counted in one pass.
     """
+    return rows.agg(date_audits(rows, columns).alias("audits")).select(F.inline("audits"))
+
+
+def date_audits(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """Aggregate: the rows of ``audit_dates`` as an array, for a job that audits as it writes."""
     names = date_named_columns(rows) if columns is None else columns
-    if not names:
-        return literal_rows(rows.sparkSession, [], _AUDIT_SCHEMA)
     texts = {name: F.col(quoted(name)).cast("string") for name in names}
     audits = [
         F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(is_placeholder_date(text)).alias("bad_count"),
-            F.count_if(text == "").alias("empty_count"),
-            F.count_if(text.isNull()).alias("null_count"),
+            F.lit(name),
+            F.count("*"),
+            F.count_if(is_placeholder_date(text)),
+            F.count_if(text == ""),
+            F.count_if(text.isNull()),
         )
         for name, text in texts.items()
     ]
-    return rows.agg(F.array(*audits).alias("audits")).select(F.inline("audits"))
+    return F.array(*audits).cast(f"array<struct<{_AUDIT_FIELDS}>>")

@@ -58,4 +58,4 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _cut(links: DataFrame, passes: int) -> DataFrame:
     """Cut the lineage, now and then by a table, which also resets the inflated size estimates."""
-    return checkpointed(links) if passes % _PASSES_PER_TABLE else stored(links, "links")[0]
+    return checkpointed(links) if passes % _PASSES_PER_TABLE else stored(links, "links")

@@ -56,4 +56,5 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark would otherwise copy their expressions into every term of the filter.
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    computed = rows.withColumn("computed", values)
+    return computed.select("*", F.inline(F.array("computed"))).drop("computed")

@@ -65,9 +65,9 @@ def _linked_cells(
         links = checkpointed(links.distinct())
         undecided = undecided.join(links, ["a", "b"], "left_anti")
         open_cells = undecided.selectExpr("explode(array(a, b)) AS cell").distinct()
-        spots, _ = stored(spots.join(open_cells, "cell", "left_semi"), "crowded-spots")
+        spots = stored(spots.join(open_cells, "cell", "left_semi"), "crowded-spots")
         parts = undecided.withColumn("part_a", finer_cells("part_a"))
-        parts, _ = stored(parts.withColumn("part_b", finer_cells("part_b")), "cell-parts")
+        parts = stored(parts.withColumn("part_b", finer_cells("part_b")), "cell-parts")
     return links
 
 

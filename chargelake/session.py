@@ -1,10 +1,15 @@
 """Spark sessions. Jobs take a session as an argument; only the command line creates one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -40,3 +45,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, earlier[name])
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
+) -> dict[str, Result]:
+    """Run ``job`` for all names at once. If one fails, its error is raised when all have ended."""
+    with ThreadPoolExecutor() as pool:
+        runs = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+    return {name: run.result() for name, run in runs.items()}

@@ -11,33 +11,42 @@ from chargelake.errors import VerificationError
 from chargelake.operators.partitioning import DAY_LEVELS
 from chargelake.session import session_settings
 from chargelake.sources import storage
-from chargelake.sources.scratch import checkpointed
+from chargelake.sources.scratch import checkpointed_with
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ROWS_PER_FILE = 5_000_000
 
 # A partitioned write pays per file, not per byte, so even a small one should use every core.
 SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# A task that reads a few files of one day each can keep a file open for each, and need not sort.
+_SKIP_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
 
 
-def write_balanced(
-    rows: DataFrame, levels: Sequence[str], save: Callable[[DataFrameWriter], None]
+def write_partitioned(
+    rows: DataFrame,
+    levels: Sequence[str],
+    save: Callable[[DataFrameWriter], None],
+    regroup: bool = True,
 ) -> int:
     """Run a partitioned overwrite, finished by ``save``, and return the rows it wrote.
 
-    Rows are rebalanced first: a small partition becomes one file, and a huge one, such as the run
-    date that takes all undated rows, is split among many tasks.
+    Rows are regrouped first: a small partition becomes one file, and a huge one, such as the run
+    date that takes all undated rows, is split among many tasks. Rows read from files that are
+    partitioned the same way can do without ``regroup``, and so without any shuffle.
     """
+    if regroup:
+        rows = rows.hint("rebalance", *levels)
     written = Observation()
-    balanced = rows.hint("rebalance", *levels).observe(written, F.count("*").alias("rows"))
-    writer = balanced.write.format("parquet").mode("overwrite").partitionBy(*levels)
-    with session_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+    writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
+    writer = writer.mode("overwrite").partitionBy(*levels).option("maxRecordsPerFile", ROWS_PER_FILE)
+    with session_settings(rows.sparkSession, SPREAD_SMALL_WRITES if regroup else _SKIP_SORT):
         save(writer.options(compression="snappy", partitionOverwriteMode="static"))
     return written.get["rows"]
 
 
 def overwrite_folder(rows: DataFrame, path: str, levels: Sequence[str] = DAY_LEVELS) -> int:
     """Replace the whole folder by ``rows`` and return how many were written."""
-    row_count = write_balanced(rows, levels, lambda writer: writer.save(path))
+    row_count = write_partitioned(rows, levels, lambda writer: writer.save(path))
     if row_count == 0:
         empty_null_partition(rows, path, levels)
     return row_count
@@ -45,7 +54,7 @@ def overwrite_folder(rows: DataFrame, path: str, levels: Sequence[str] = DAY_LEV
 
 def overwrite_partitions(rows: DataFrame, path: str, levels: Sequence[str] = DAY_LEVELS) -> int:
     """Replace only the partitions that ``rows`` fall into; all other files stay untouched."""
-    return write_balanced(
+    return write_partitioned(
         rows, levels, lambda writer: writer.option("partitionOverwriteMode", "dynamic").save(path)
     )
 
@@ -94,8 +103,8 @@ def verify_folder(
     landed: DataFrame, expected_rows: int, path: str, levels: Sequence[str] = DAY_LEVELS
 ) -> DataFrame:
     """The ``row_count`` of each partition read back; raises unless they sum to the expected."""
-    partitions = checkpointed(landed.groupBy(*levels).agg(F.count("*").alias("row_count")))
-    found = partitions.agg(F.sum("row_count")).first()[0] or 0
+    counts = landed.groupBy(*levels).agg(F.count("*").alias("row_count"))
+    partitions, found = checkpointed_with(counts, F.coalesce(F.sum("row_count"), F.lit(0)))
     if found != expected_rows:
         raise VerificationError(f"{path} holds {found} rows instead of {expected_rows}")
     return partitions.orderBy(*levels)

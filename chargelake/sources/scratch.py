@@ -6,9 +6,9 @@ What is written there outlives any executor, so a job that loses one goes on fro
 import re
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chargelake.errors import ConfigurationError
 from chargelake.sources import storage
@@ -38,13 +38,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Write ``rows`` as a scratch table; return it read back, and its number of rows.
+def checkpointed_with(rows: DataFrame, total: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint ``rows`` and take an aggregate over all of them in the same pass."""
+    observation = Observation()
+    saved = checkpointed(rows.observe(observation, total.alias("total")))
+    return saved, observation.get["total"]
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` as a scratch table and read it back.
 
     Unlike a checkpoint, the table is columnar and tells the optimiser its true size, which keeps
     the size estimates of a loop of joins from compounding.
     """
-    spark = rows.sparkSession
-    path, written = new_folder(spark, label), Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), written.get["rows"]
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -40,6 +40,20 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ConfigurationError(f"output {target} would overwrite or pollute input {source}")
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Refuse an output path at which something lies already."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise ConfigurationError(f"output {path} exists already")
+
+
+def mean_file_bytes(spark: SparkSession, path: str) -> float:
+    """The mean size of the files below a folder; 0 if there are none."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,9 @@
 """Comparing results as bags of rows, with a tolerance for floating-point rounding."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, as text."""
+    with redirect_stdout(io.StringIO()) as shown:
+        result.explain("formatted")
+    return shown.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """Check that a result holds the expected rows, each as often, in any order."""
     found, wanted = sorted(rows_of(actual), key=_sort_key), sorted(expected, key=_sort_key)

@@ -16,12 +16,12 @@ from chargelake.operators.cleaning import blank_empty_text
 from chargelake.operators.frames import literal_rows
 from chargelake.operators.partitioning import filed_under
 from chargelake.session import session_settings
-from chargelake.sources import partitioned, scratch
+from chargelake.sources import delimited, partitioned, scratch
 from chargelake.sources.database import Database, overwrite_table, read_table
 from chargelake.sources.delimited import read_delimited, write_delimited
 from chargelake.sources.keyed_table import KeyedTable
 from chargelake.sources.tables import load_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 both_readers = pytest.mark.parametrize("split_files", [False, True], ids=["whole", "split"])
 
@@ -65,6 +65,14 @@ def test_a_record_may_span_many_splits_of_a_file(spark, tmp_path):
         assert_same_rows(read, enumerate(note.replace('""', '"') for note in notes))
 
 
+@pytest.mark.parametrize(("large_file_bytes", "is_split"), [(100, True), (10_000, False)])
+def test_only_large_files_are_split(spark, tmp_path, monkeypatch, large_file_bytes, is_split):
+    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", large_file_bytes)
+    read = read_delimited(spark, text_file(tmp_path, "n\n" + "1\n" * 500), ",")
+    assert ("Scan text" in plan_of(read)) == is_split
+    assert read.count() == 500
+
+
 def test_splitting_refuses_a_stray_quote_rather_than_merge_records(spark, tmp_path):
     path = text_file(tmp_path, 'n,note\n1,5" plug\n2,x\n3,6" plug\n')
     with pytest.raises(PySparkException, match="stray quote"):
@@ -119,12 +127,13 @@ def test_a_table_written_by_others_is_read_whole(spark, database, split_column,
 
 @pytest.mark.parametrize("faulty_writes", [1, 99])
 def test_rows_doubled_by_a_retried_task_are_noticed(spark, database, monkeypatch, faulty_writes):
+    overwrite_table(spark.range(1), database, "things")
     save, faults = DataFrameWriter.save, iter(range(faulty_writes))
 
     def save_and_insert_again(writer, **options):
         save(writer, **options)
         if next(faults, None) is not None:
-            spark.range(2).write.mode("append").jdbc(database.url, "things")
+            spark.range(2).write.mode("append").jdbc(database.url, options["dbtable"])
 
     monkeypatch.setattr(DataFrameWriter, "save", save_and_insert_again)
     if faulty_writes == 1:
@@ -133,6 +142,16 @@ def test_rows_doubled_by_a_retried_task_are_noticed(spark, database, monkeypatch
     else:
         with pytest.raises(VerificationError, match="7 rows instead of 5"):
             overwrite_table(spark.range(5), database, "things")
+        assert read_table(spark, database, "things").count() == 1
+
+
+def test_a_load_that_fails_halfway_leaves_the_earlier_table(spark, database):
+    overwrite_table(spark.range(2), database, "things")
+    failing = spark.range(0, 90, 1, 3).where("assert_true(id < 80, 'lost') IS NULL")
+    with pytest.raises(PySparkException, match="lost"):
+        overwrite_table(failing, database, "things")
+    assert_same_rows(read_table(spark, database, "things"), [(0,), (1,)])
+    assert overwrite_table(spark.range(4), database, "things") == 4
 
 
 def test_a_database_never_shows_its_secrets():
