@@ -1,9 +1,7 @@
 """Text helpers: exact column names, empty text, pattern matches and keys for comparing names."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 def quoted(name: str) -> str:
@@ -29,14 +27,11 @@ def fold_case(text: Column) -> Column:
 def fold_accents(text: Column) -> Column:
     """Text in lower case without accents, the same for every Unicode form.
 
-    Spark has no Unicode normalisation, so this runs in Python: apply it to distinct values.
+    Spark has no function for Unicode normalisation, so this calls the ICU library that it ships.
     """
-
-    @F.pandas_udf(StringType())
-    def decompose(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFD").str.lower()
-
-    return F.regexp_replace(decompose(text), r"\p{M}+", "")
+    normalizer, with_compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
+    decomposed = F.reflect(normalizer, F.lit("decompose"), text, with_compatibility)
+    return F.regexp_replace(F.lower(F.when(text.isNotNull(), decomposed)), r"\p{M}+", "")
 
 
 def name_key(name: Column) -> Column:

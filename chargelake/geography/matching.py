@@ -8,15 +8,16 @@ that very many stations share costs no more than a rare one, and no pairs of sta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.text import blank_to_null, fold_accents
+from chargelake.functions.text import fold_accents
 from chargelake.geography.positions import with_repaired_position
+from chargelake.operators.cleaning import blank_empty_text
 from chargelake.operators.grid import Grid
 from chargelake.operators.latest import greatest_per_key
 from chargelake.register.listings import COUNTRY, has_id
 from chargelake.register.schemas import ADDRESS, COORDINATES, STATION_ID, STATION_NAME
 
-# Evidence that must agree, and the confidence it gives. A name alone is not enough. Neighbours on a
-# site share address and position, so these two count only where a name is missing to tell them apart.
+# Evidence that must agree, and the confidence it gives. A name alone is not enough. Neighbours on
+# a site share address and position, so those two count only where a name is missing.
 RULES = {
     ("name", "address", "spot"): 1.0,
     ("name", "address", "block"): 0.97,
@@ -63,9 +64,9 @@ _AFTER_STREET = r"(?s)(?<=\p{L})[\s.]*?(?:[,;\n]|\d{5}\b).*"
 
 def match_stations(paris: DataFrame, national: DataFrame) -> DataFrame:
     """Per city station: the ``national_station`` that is the same, if any, and a ``score``."""
-    unnamed, either_way = F.when(F.col("name").isNull(), True), F.lit(True)
-    known = _evidence(national).withColumns({"national_unnamed": unnamed, "paris_unnamed": either_way})
-    sought = _evidence(paris).withColumns({"national_unnamed": either_way, "paris_unnamed": unnamed})
+    unnamed, always = F.when(F.col("name").isNull(), True), F.lit(True)
+    known = _evidence(national).withColumns({"national_unnamed": unnamed, "paris_unnamed": always})
+    sought = _evidence(paris).withColumns({"national_unnamed": always, "paris_unnamed": unnamed})
     national_keys = (
         _match_keys(known, steps=[0])
         .groupBy("key")
@@ -89,26 +90,37 @@ def _evidence(register: DataFrame) -> DataFrame:
     """Each way that a station is described, with its texts and position in a comparable form."""
     described = register.where(has_id(STATION_ID))
     described = described.select(STATION_ID, STATION_NAME, ADDRESS, COORDINATES).distinct()
-    comparable = with_repaired_position(described).select(
-        STATION_ID,
-        _plain_words(STATION_NAME, without=_AROUND_NAME).alias("name"),
-        _plain_words(ADDRESS, without=_AFTER_STREET).alias("address"),
-        F.struct("lon", "lat").alias("position"),
+    comparable = (
+        with_repaired_position(described)
+        .select(
+            STATION_ID,
+            _spaced_words(STATION_NAME, without=_AROUND_NAME).alias("name"),
+            _spaced_words(ADDRESS, without=_AFTER_STREET).alias("address"),
+            F.struct("lon", "lat").alias("position"),
+        )
+        .withColumns({text: _run_together(F.col(text)) for text in ("name", "address")})
+        .withColumn("street", F.regexp_replace("address", r"^\d+", ""))
     )
-    return comparable.withColumn("street", blank_to_null(F.regexp_replace("address", r"^\d+", "")))
+    return blank_empty_text(comparable)
 
 
-def _plain_words(column: str, without: str) -> Column:
-    """A text's words run together, without case or accents and with abbreviations written out."""
-    entries = ", ".join(f"'{short}', '{full}'" for short, full in ABBREVIATIONS.items())
-    in_full = F.expr(f"map({entries})")
-    words = F.split(F.regexp_replace(fold_accents(F.col(column)), without, ""), r"[^\p{L}\d]+")
-    written_out = F.transform(words, lambda word: F.coalesce(in_full[word], word))
-    return blank_to_null(F.array_join(written_out, ""))
+def _spaced_words(column: str, without: str) -> Column:
+    """A text's words, without case or accents, each with a space of its own on both sides."""
+    text = F.regexp_replace(fold_accents(F.col(column)), without, "")
+    return F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\d]+", "  "), F.lit(" "))
+
+
+def _run_together(words: Column) -> Column:
+    """Spaced words without their spaces, and with abbreviations written out."""
+    in_full = words
+    for short, full in ABBREVIATIONS.items():
+        in_full = F.replace(in_full, F.lit(f" {short} "), F.lit(f" {full} "))
+    is_abbreviated = words.rlike(f" (?:{'|'.join(ABBREVIATIONS)}) ")
+    return F.replace(F.when(is_abbreviated, in_full).otherwise(words), F.lit(" "))
 
 
 def _match_keys(evidence: DataFrame, steps: list[int]) -> DataFrame:
-    """A hashed ``key`` and its ``confidence`` for each rule that a description has the evidence for.
+    """A hashed ``key`` and its ``confidence`` for each rule that a description has evidence for.
 
     Rules on position give a key for every cell that lies ``steps`` away in either direction.
     """

@@ -8,7 +8,7 @@ from chargelake.operators.frames import with_group_totals
 from chargelake.operators.proximity import with_chain_cluster
 from chargelake.register.listings import COUNTRY, has_id, located
 from chargelake.register.schemas import LAST_MODIFIED, POINT_ID, STATION_ID
-from chargelake.sources.scratch import checkpointed
+from chargelake.sources.scratch import checkpointed, stored
 
 
 def station_sites(listings: DataFrame, link_km: float) -> DataFrame:
@@ -34,11 +34,13 @@ def station_lineages(national: DataFrame) -> DataFrame:
     """
     listings = national.where(has_id(STATION_ID))
     # Each station is linked to just one other that lists its point, never to all of them.
-    shared_points = (
+    shared_points = stored(
         listings.where(has_id(POINT_ID))
         .groupBy(POINT_ID)
         .agg(F.min(STATION_ID).alias("first"), F.max(STATION_ID).alias("last"))
         .where(F.col("first") != F.col("last"))
+        .drop("last"),
+        "shared-points",
     )
     links = listings.join(shared_points, POINT_ID).select(STATION_ID, "first").toDF("a", "b")
 

@@ -1,7 +1,8 @@
 """Connected components by randomised contraction.
 
 In each pass every node joins whichever of itself and its neighbours has the lowest hash, and the
-links are rewritten between those leaders. A constant share of the nodes disappears each time, so a
+links are rewritten between those leaders. A node with a single link follows its neighbour instead,
+so a hub takes in all its leaves at once. A constant share of the nodes disappears each time, and a
 chain of n links takes O(log n) passes over shrinking data. Leaders come from an aggregation and
 are applied by joins, so no node's neighbours are ever gathered in one task.
 
@@ -11,9 +12,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.sources.scratch import checkpointed, stored
-
-_PASSES_PER_TABLE = 5
+from chargelake.sources.scratch import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,40 +21,55 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes, and always the same one for the same links.
     """
     leaders_by_pass: list[DataFrame] = []
-    remaining = checkpointed(_between_different_nodes(links))
-    while not remaining.isEmpty():
-        leaders = _leaders(remaining, seed=len(leaders_by_pass))
-        leaders_by_pass.append(leaders)
-        remaining = _cut(_contract(remaining, leaders), len(leaders_by_pass))
-
-    components = remaining.toDF("node", "component").limit(0)
-    for leaders in reversed(leaders_by_pass):
-        settled = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
-        components = settled.select("node", F.coalesce("component", "leader").alias("component"))
-    return components
+    remaining = stored(_distinct_links(links), "links")
+    while True:
+        led = stored(_with_leaders(remaining, seed=len(leaders_by_pass)), "links")
+        leaders_by_pass.append(_leader_of_each_node(led))
+        between_leaders = led.where("leader_a <> leader_b").select("leader_a", "leader_b")
+        if between_leaders.isEmpty():
+            return _follow_leaders(leaders_by_pass)
+        remaining = _distinct_links(between_leaders.toDF("a", "b"))
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add the ``component`` of the node in column ``node``; a node without links is its own."""
     components = connected_components(links).withColumnRenamed("node", node)
-    return rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
+    joined = rows.join(components, node, "left")
+    return joined.withColumn("component", F.coalesce("component", node))
 
 
-def _between_different_nodes(links: DataFrame) -> DataFrame:
+def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _with_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each link with the nodes that its two ends join, ``leader_a`` and ``leader_b``."""
     ends = (f"named_struct('hash', xxhash64({end}, {seed}), 'node', {end})" for end in "ab")
-    offers = links.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
-    return offers.groupBy("node").agg(F.expr("min(offer).node AS leader"))
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    led = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-    return _between_different_nodes(led.selectExpr("new_a AS a", "new_b AS b"))
-
-
-def _cut(links: DataFrame, passes: int) -> DataFrame:
-    """Cut the lineage, now and then by a table, which also resets the inflated size estimates."""
-    return checkpointed(links) if passes % _PASSES_PER_TABLE else stored(links, "links")
+    choices = (
+        links.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
+        .groupBy("node")
+        .agg(F.min("offer")["node"], F.count("*") == 1)
+    )
+    return (
+        links.join(choices.toDF("a", "choice_a", "a_is_leaf"), "a")
+        .join(choices.toDF("b", "choice_b", "b_is_leaf"), "b")
+        .selectExpr(
+            "a",
+            "b",
+            "IF(a_is_leaf, choice_b, choice_a) AS leader_a",
+            "IF(b_is_leaf, choice_a, choice_b) AS leader_b",
+        )
+    )
+
+
+def _leader_of_each_node(led: DataFrame) -> DataFrame:
+    return led.selectExpr("stack(2, a, leader_a, b, leader_b) AS (node, leader)").distinct()
+
+
+def _follow_leaders(leaders_by_pass: list[DataFrame]) -> DataFrame:
+    """Each node's last leader, resolved from the last pass back so that early joins are small."""
+    components = leaders_by_pass[-1].toDF("node", "component")
+    for leaders in reversed(leaders_by_pass[:-1]):
+        settled = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+        components = settled.select("node", F.coalesce("component", "leader").alias("component"))
+    return components

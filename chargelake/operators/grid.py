@@ -51,14 +51,10 @@ class Grid:
         return _one_row_each((f"{x}L", f"{y}L") for x, y in product(xs, ys))
 
 
-def shifted_cells(cell: str, steps: Iterable[tuple[int, int]]) -> Column:
-    """One row for each cell that lies one of the given steps from that in the named column."""
-    return _one_row_each((f"{cell}.x + {dx}", f"{cell}.y + {dy}") for dx, dy in steps)
-
-
 def surrounding_cells(cell: str) -> Column:
     """One row for the cell in the named column and for each of its eight neighbours."""
-    return shifted_cells(cell, product((-1, 0, 1), repeat=2))
+    steps = product((-1, 0, 1), repeat=2)
+    return _one_row_each((f"{cell}.x + {dx}", f"{cell}.y + {dy}") for dx, dy in steps)
 
 
 def finer_cells(cell: str) -> Column:

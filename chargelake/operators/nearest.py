@@ -4,17 +4,20 @@ Both are structs of ``lon`` and ``lat``. Reduce each side to its distinct positi
 place listed a billion times is compared once.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelake.functions.geo import Area, box_at, box_gap_km, distance_km
 from chargelake.operators.grid import SLACK_KM, Grid, cell_summaries, finer_cells, surrounding_cells
-from chargelake.sources.scratch import checkpointed
+from chargelake.sources.scratch import stored
 
 LEAF_POSITIONS = 64
 
 _COARSEST = Grid(4.0, 4.0)
-_LEVELS = 14
+_LEVELS = 15
+_LEVELS_PER_PASS = 5
 
 
 def pairs_within(origins: DataFrame, targets: DataFrame, radius_km: float, area: Area) -> DataFrame:
@@ -38,25 +41,38 @@ def nearest_candidates(
     grids. Each origin descends through them and keeps only the cells whose box comes at least as
     close as some known target, until no cell holds more than ``leaf_positions``.
     """
-    grids = [_COARSEST.finer(level) for level in range(_LEVELS)]
-    cells = F.posexplode(F.array(*[grid.cell("position") for grid in grids])).alias("level", "cell")
-    pyramid = checkpointed(cell_summaries(targets.select("position", cells), "level", "cell"))
-    crowded = pyramid.where(F.col("positions") > leaf_positions).agg(F.max("level")).first()[0]
-    depth = 0 if crowded is None else min(crowded + 1, _LEVELS - 1)
-
     origin = F.col("origin")
     known_km = F.min(distance_km(origin, F.col("example"))).over(Window.partitionBy(origin))
     may_hold_nearest = box_gap_km(box_at(origin), F.col("box")) <= known_km + SLACK_KM
-    searched = origins
-    for level in range(depth + 1):
-        next_cells = finer_cells("cell") if level else _COARSEST.cells_over(area)
+
+    searched, next_cells = origins, _COARSEST.cells_over(area)
+    for grid, cells in _pyramid(targets, leaf_positions):
         searched = (
             searched.select(*origins.columns, next_cells.alias("cell"))
-            .join(pyramid.where(F.col("level") == level), "cell")
+            .join(cells, "cell")
             .withColumn("is_open", may_hold_nearest)
             .where("is_open")
         )
-    return _measured(searched.select(*origins.columns, "cell"), targets, grids[depth])
+        next_cells = finer_cells("cell")
+    return _measured(searched.select(*origins.columns, "cell"), targets, grid)
+
+
+def _pyramid(targets: DataFrame, leaf_positions: int) -> Iterator[tuple[Grid, DataFrame]]:
+    """Ever finer grids with their ``cell_summaries``, down to the first without a crowded cell.
+
+    Several levels are summed up in one pass, and finer ones only if they turn out to be needed.
+    """
+    for first in range(0, _LEVELS, _LEVELS_PER_PASS):
+        grids = [_COARSEST.finer(first + level) for level in range(_LEVELS_PER_PASS)]
+        cells = F.posexplode(F.array(*[grid.cell("position") for grid in grids]))
+        placed = targets.select("position", cells.alias("level", "cell"))
+        summaries = stored(cell_summaries(placed, "level", "cell"), "cell-summaries")
+        crowded = summaries.where(F.col("positions") > leaf_positions)
+        crowded_levels = crowded.agg(F.max("level") + 1).first()[0] or 0
+        for level, grid in enumerate(grids):
+            yield grid, summaries.where(F.col("level") == level)
+            if level == crowded_levels:
+                return
 
 
 def _measured(searched: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:

@@ -9,12 +9,12 @@ directly. Otherwise both cells are divided, and the same is asked of their parts
 import math
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.functions.geo import Area, box_gap_km, distance_km
 from chargelake.operators.components import with_component
-from chargelake.operators.grid import SLACK_KM, Grid, cell_summaries, finer_cells, shifted_cells
+from chargelake.operators.grid import SLACK_KM, Grid, cell_summaries, finer_cells
 from chargelake.sources.scratch import checkpointed, stored
 
 FEW_POSITIONS = 16
@@ -33,17 +33,33 @@ def with_chain_cluster(
     grid = Grid.spanning(link_km, area)
     placed = rows.withColumn("cell", grid.cell("position"))
     spots = placed.select("cell", "position").distinct()
-    neighbours = shifted_cells("a", _forward_steps(grid, link_km, area)).alias("b")
-    pairs = placed.selectExpr("cell AS a").distinct().select("a", neighbours)
+    pairs = _nearby_cells(placed.select("cell").distinct(), grid, link_km, area)
     links = _linked_cells(pairs, spots, grid, link_km, few_positions)
     return with_component(placed, "cell", links).drop("cell")
 
 
-def _forward_steps(grid: Grid, link_km: float, area: Area) -> list[tuple[int, int]]:
-    """The steps to the cells that a link can reach, only one of each two opposite ones."""
+def _nearby_cells(cells: DataFrame, grid: Grid, link_km: float, area: Area) -> DataFrame:
+    """Each pair of occupied cells, ``a`` before ``b``, that lie close enough for a link.
+
+    Cells meet in square blocks. Each is sent only to the one to four blocks that its reach
+    overlaps, and a block has a fixed number of cells however many positions they hold.
+    """
     lon_reach, lat_reach = area.degrees_within(link_km + SLACK_KM)
     across, along = math.ceil(lon_reach / grid.width), math.ceil(lat_reach / grid.height)
-    return [step for step in product(range(across + 1), range(-along, along + 1)) if step > (0, 0)]
+    side = 4 * max(across, along)
+
+    def block(dx: int, dy: int) -> Column:
+        x, y = F.floor((F.col("cell.x") + dx) / side), F.floor((F.col("cell.y") + dy) / side)
+        return F.struct(x.alias("block_x"), y.alias("block_y"))
+
+    corners = [block(dx, dy) for dx, dy in product((0, across), (-along, along))]
+    reaching = cells.select(F.col("cell").alias("a"), F.inline(F.array_distinct(F.array(*corners))))
+    reached = cells.select(F.col("cell").alias("b"), F.inline(F.array(block(0, 0))))
+    return (
+        reaching.join(reached, ["block_x", "block_y"])
+        .where(f"b.x - a.x <= {across} AND abs(b.y - a.y) <= {along} AND a < b")
+        .select("a", "b")
+    )
 
 
 def _linked_cells(

@@ -1,7 +1,8 @@
 """Slow and obvious versions of what the library does at scale."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from itertools import combinations
 
 
 def groups_of(nodes: Iterable, links: Iterable[tuple]) -> list[list]:
@@ -22,3 +23,10 @@ def great_circle_km(a: tuple[float, float], b: tuple[float, float]) -> float:
         return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
 
     return 2 * 6371 * math.asin(math.dist(on_unit_sphere(a), on_unit_sphere(b)) / 2)
+
+
+def chain_clusters(places: Mapping, link_km: float) -> list[list]:
+    """The sorted groups of named places that chains of short links join, from all pairs."""
+    pairs = combinations(places, 2)
+    links = [(a, b) for a, b in pairs if great_circle_km(places[a], places[b]) <= link_km]
+    return groups_of(places, links)
