@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.changes.current import PRECEDENCE, point_table
+from chargelake.operators.frames import literal_rows
 from chargelake.register.schemas import CITY, POINT_ID
 from chargelake.sources.keyed_table import KeyedTable
 from chargelake.sources.storage import child
+from chargelake.sources.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -25,8 +27,9 @@ class CityCounts:
     def read(self) -> DataFrame:
         """The cities that have live points now. Points without a city name count nowhere."""
         version = self._points.version()
-        folders = [self._folder(version)] if version else []
-        return self.spark.read.schema(f"{CITY} string, count bigint").parquet(*folders)
+        if version is None:
+            return literal_rows(self.spark, [], f"{CITY} string, count bigint")
+        return self._counts(version).latest()
 
     def apply(self, states: DataFrame) -> None:
         """Merge point states, moving each point they touch from its old city to its new one.
@@ -34,11 +37,11 @@ class CityCounts:
         A state that does not win moves its point from a city to the same city, which is why late
         and repeated loads change nothing.
         """
-        points, version = self._points, self._points.version()
+        points = self._points
         contenders = states.withColumn("is_stored", F.lit(False))
-        if version:
-            touched = points.read().join(states.select(POINT_ID).distinct(), POINT_ID, "left_semi")
-            contenders = contenders.unionByName(touched.withColumn("is_stored", F.lit(True)))
+        if points.version() is not None:
+            stored = points.contenders(states).withColumn("is_stored", F.lit(True))
+            contenders = contenders.unionByName(stored)
 
         state = F.struct(*PRECEDENCE, CITY, "is_deleted")
         before, after = F.max(F.when(F.col("is_stored"), state)), F.max(state)
@@ -53,15 +56,15 @@ class CityCounts:
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") > 0)
         )
-        counts.write.mode("overwrite").parquet(self._folder(version + 1))
+        self._counts(points.next_version()).add(counts)
         points.merge(states)
 
     @property
     def _points(self) -> KeyedTable:
         return point_table(self.spark, child(self.path, "points"))
 
-    def _folder(self, version: int) -> str:
-        return child(self.path, "counts", f"{version:010d}")
+    def _counts(self, version: str) -> Versions:
+        return Versions(self.spark, child(self.path, "counts", version))
 
 
 def _counted(state: Column, sign: int) -> Column:

@@ -25,7 +25,7 @@ from chargelake.sources.tables import load_table, stream_table
 from chargelake.streaming import landing, live_tables
 from chargelake.streaming.target import StreamTarget
 
-Options = argparse.Namespace
+Parser, Options = argparse.ArgumentParser, argparse.Namespace
 
 # Each streaming job and the tables that it follows.
 STREAMS = {
@@ -51,20 +51,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
+def _parser() -> Parser:
+    lake = Parser(add_help=False)
     lake.add_argument("--config", required=True, help="the lake's TOML file")
-    dated = argparse.ArgumentParser(add_help=False)
+    dated = Parser(add_help=False)
     dated.add_argument("--run-date", type=date.fromisoformat, help="the day for undated rows")
-    data = argparse.ArgumentParser(add_help=False)
+    data = Parser(add_help=False)
     data.add_argument("--data", required=True, help="the folder of <table>.parquet inputs")
 
-    parser = argparse.ArgumentParser(prog="chargelake")
+    parser = Parser(prog="chargelake")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(
-        name: str, handler: Callable[[Options], None], purpose: str, *shared: argparse.ArgumentParser
-    ) -> argparse.ArgumentParser:
+    def add(name: str, handler: Callable[[Options], None], purpose: str, *shared: Parser) -> Parser:
         command = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
         command.set_defaults(handler=handler)
         return command
@@ -78,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
 
     repair = add("repair", _repair, "move day-first dates out of a folder's null partition")
     repair.add_argument("folder")
-    compact = add("compact", _compact, "copy a folder of day partitions to one of months")
+    compact = add("compact", _compact, "copy a folder of day partitions to a new one of months")
     compact.add_argument("source")
     compact.add_argument("target")
 
@@ -142,7 +140,7 @@ def _load_files(options: Options) -> None:
 def _upsert(options: Options) -> None:
     spark = _session(options)
     points = point_table(spark, options.output)
-    if points.version() == 0:
+    if points.version() is None:
         points.merge(listed_states(load_table(spark, options.data, NATIONAL)))
     points.merge(changed_states(load_table(spark, options.data, CHANGES)))
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegerType, LongType
 
-from chargelake.deliveries.records import PARIS_FEED, file_header, record_fields, with_records
+from chargelake.deliveries.records import PARIS_FEED, file_header, record_values, with_records
 from chargelake.functions.csv_text import field_as
+from chargelake.register.schemas import PUBLISHER
 
 # The columns that the layers cannot do without, as the files spell them.
 REQUIRED_OF_ALL = ["date_mise_en_service", "coordonneesXY"]
@@ -34,19 +35,32 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
+def header_layouts(files: DataFrame) -> DataFrame:
+    """Per feed and distinct header: the files and publishers that use it, and when they did.
+
+    The ``header`` is a JSON list of the names as written, and null for files without one.
+    """
+    return files.groupBy("feed", F.to_json(file_header()).alias("header")).agg(
+        F.count("*").alias("file_count"),
+        F.count_distinct(PUBLISHER).alias("publisher_count"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )
+
+
 def infer_types(files: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that fits all its values, and their number.
 
     ``loses_zeros`` warns where that type would turn a code such as 01004 into 1004.
     """
     # The header stands for a record without fields, so that a column without values is listed too.
-    fields = F.when(F.col("record_no") > 0, record_fields(F.col("record"))).otherwise(F.array())
+    fields = F.when(F.col("record_no") > 0, record_values(F.col("record"))).otherwise(F.array())
     cells = (
         with_records(files)
         .select("file_id", "feed", "header", F.posexplode("records").alias("record_no", "record"))
         .withColumn("fields", fields)
         .select("file_id", "fields", F.posexplode("header").alias("place", "column_name"))
-        .withColumn("value", F.nullif(F.get("fields", "place"), F.lit("")))
+        .withColumn("value", F.get("fields", "place"))
         .withColumn("kind", _narrowest_type(F.col("value")))
     )
     widest = F.max("kind")

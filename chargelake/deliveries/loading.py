@@ -10,12 +10,14 @@ from chargelake.deliveries.records import landing_records
 from chargelake.errors import MissingInputError
 from chargelake.functions.text import blank_to_null
 from chargelake.sources import storage
-from chargelake.sources.scratch import checkpointed
+from chargelake.sources.scratch import checkpointed, checkpointed_with, written
+from chargelake.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
 LOADED, RESENT, EMPTY = "loaded", "resent", "empty"
 
+_RECORDS, _LEDGER = "records", "ledger"
 _LEDGER_SCHEMA = (
     "file_id bigint, feed string, received_at timestamp_ntz, digest string, status string,"
     " copy_of bigint, run_no int, rows_loaded bigint"
@@ -26,8 +28,8 @@ _LEDGER_SCHEMA = (
 class FileLoader:
     """A landing folder of records and a ledger of the files seen, both below ``path``.
 
-    Each run writes a folder of records and then a folder of the ledger, which commits it. A run
-    that stops in between is redone under the same number, so records are never doubled.
+    Each run adds a folder with its records and then its part of the ledger, which commits it. The
+    records of a run that stopped in between are never read, so none is doubled.
     """
 
     spark: SparkSession
@@ -35,39 +37,37 @@ class FileLoader:
 
     def load(self, files: DataFrame) -> None:
         """Land the records of the files not seen before, leaving out empty and resent ones."""
-        ledger, run_no = self.ledger(), len(self._runs()) + 1
-        unseen = checkpointed(_unseen(files, ledger))
-        if unseen.isEmpty():
+        ledger, run_no = self.ledger(), len(self._ledger_parts()) + 1
+        unseen, file_count = checkpointed_with(_unseen(files, ledger), F.count("*"))
+        if file_count == 0:
             log.info("%s: no new files", self.path)
             return
-        judged = checkpointed(_judge(unseen, ledger))
+        judged, folder = checkpointed(_judge(unseen, ledger)), self._runs.next_folder()
         to_load = files.join(judged.where(F.col("status") == LOADED), "file_id", "left_semi")
-        records, folder = landing_records(to_load), self._folder("records", run_no)
-        records.write.mode("overwrite").parquet(folder)
+        landed = written(landing_records(to_load), storage.child(folder, _RECORDS))
 
-        landed = self.spark.read.schema(records.schema).parquet(folder)
         counts = landed.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
         entries = judged.withColumn("run_no", F.lit(run_no)).join(counts, "file_id", "left")
-        entries = entries.fillna(0, ["rows_loaded"])
-        entries.write.mode("overwrite").parquet(self._folder("ledger", run_no))
-        log.info("%s: run %d committed", self.path, run_no)
+        entries.fillna(0, ["rows_loaded"]).write.parquet(storage.child(folder, _LEDGER))
+        log.info("%s: run %d committed with %d new files", self.path, run_no, file_count)
 
     def ledger(self) -> DataFrame:
         """One row per file seen: its status, the file it is a copy of, its run and its records."""
-        return self.spark.read.schema(_LEDGER_SCHEMA).parquet(*self._runs())
+        return self.spark.read.schema(_LEDGER_SCHEMA).parquet(*self._ledger_parts())
 
     def records(self) -> DataFrame:
         """The records of all committed runs."""
-        folders = [self._folder("records", run_no + 1) for run_no in range(len(self._runs()))]
-        if not folders:
+        runs = [storage.parent_of(part) for part in self._ledger_parts()]
+        if not runs:
             raise MissingInputError(f"no files have been loaded into {self.path}")
-        return self.spark.read.parquet(*folders)
+        return self.spark.read.parquet(*[storage.child(run, _RECORDS) for run in runs])
 
-    def _runs(self) -> list[str]:
-        return storage.finished_folders(self.spark, storage.child(self.path, "ledger", "run-*"))
+    @property
+    def _runs(self) -> Versions:
+        return Versions(self.spark, self.path)
 
-    def _folder(self, kind: str, run_no: int) -> str:
-        return storage.child(self.path, kind, f"run-{run_no:08d}")
+    def _ledger_parts(self) -> list[str]:
+        return self._runs.committed(_LEDGER)
 
 
 def _unseen(files: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -61,6 +61,11 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.check_headers(load_table(spark, data_dir, DELIVERIES))
 
 
+def track_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header layout of each feed and since when it is in use, to notice schema drift."""
+    return inspection.header_layouts(load_table(spark, data_dir, DELIVERIES))
+
+
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's inferred column types, and where inference would strip zeros from codes."""
     return inspection.infer_types(load_table(spark, data_dir, DELIVERIES))

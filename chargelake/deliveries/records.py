@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from chargelake.functions import csv_text
-from chargelake.functions.text import quoted
+from chargelake.functions.text import blank_to_null, quoted
 from chargelake.register import schemas
 
 NATIONAL_FEED = "national"
@@ -24,7 +24,12 @@ def with_records(files: DataFrame) -> DataFrame:
 
 def record_fields(record: Column) -> Column:
     """The text of each field of one record of a file."""
-    return F.transform(_by_feed(csv_text.split_fields, record), csv_text.unquote)
+    return _by_feed(csv_text.split_fields, record)
+
+
+def record_values(record: Column) -> Column:
+    """The fields of a data record, with null for the empty ones."""
+    return F.transform(record_fields(record), blank_to_null)
 
 
 def file_header() -> Column:
@@ -43,23 +48,20 @@ def data_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
     A header is looked at once per file. There is no shuffle, and ``files`` may be a stream.
     """
     wanted = [name.lower() for name in names]
-    places = F.array(*[F.array_position("lower_header", name) for name in wanted])
+    places = F.array(*[F.array_position("lower_header", name) - 1 for name in wanted])
     layout = {
         "places": places.cast("array<int>"),
         "expected_fields": F.size("header"),
         "has_other_columns": F.size(F.array_except("lower_header", F.lit(wanted))) > 0,
     }
     below_header = F.slice("records", 2, F.array_size("records"))
-    values = [
-        f"nullif(get(fields, places[{index}] - 1), '') AS {quoted(name)}"
-        for index, name in enumerate(names)
-    ]
+    values = [f"get(fields, get(places, {n})) AS {quoted(name)}" for n, name in enumerate(names)]
     return (
         with_records(files)
         .withColumn("lower_header", F.transform("header", lambda name: F.lower(name)))
         .withColumns(layout)
         .select("*", F.posexplode(below_header).alias("place", "record_text"))
-        .withColumn("fields", record_fields(F.col("record_text")))
+        .withColumn("fields", record_values(F.col("record_text")))
         .selectExpr(
             *[quoted(name) for name in files.columns if name != "csv_text"],
             "header",

@@ -30,6 +30,12 @@ def fill_missing_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.fill_cities(national, communes)
 
 
+def misplaced_listings(spark: SparkSession, data_dir: str, beyond_km: float = 25.0) -> DataFrame:
+    """The national listings that stand over 25 km from the commune whose code they carry."""
+    national, communes = (load_table(spark, data_dir, name) for name in (NATIONAL, COMMUNES))
+    return reach.far_from_commune(national, communes, beyond_km)
+
+
 def nearest_fast_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each commune is from fast charging, and how much of it lies within 10 km."""
     listings = load_listings(spark, data_dir, STATION_ID, COORDINATES, POWER)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.geo import is_finite
+from chargelake.functions.geo import distance_km, is_finite
 from chargelake.functions.text import blank_to_null
 from chargelake.operators.nearest import nearest_candidates, pairs_within
 from chargelake.register.listings import (
@@ -14,7 +14,7 @@ from chargelake.register.listings import (
     with_coordinates,
     with_power,
 )
-from chargelake.register.schemas import CITY, COMMUNE_CODE, POINT_ID, STATION_ID
+from chargelake.register.schemas import CITY, COMMUNE_CODE, POINT_ID, PUBLISHER, STATION_ID
 from chargelake.sources.scratch import checkpointed
 
 REACH_KM = 10.0
@@ -22,30 +22,44 @@ REACH_KM = 10.0
 
 def fill_cities(national: DataFrame, communes: DataFrame) -> DataFrame:
     """For each listing without a city: the commune of its code, else the nearest within reach."""
-    known = communes.select(COMMUNE_CODE, "nom_commune", _centre().alias("origin"))
-    has_code = F.col("nom_commune").isNotNull()
-    position = F.when(~has_code & in_country(), F.struct("lon", "lat")).alias("position")
+    commune = F.struct(COMMUNE_CODE, "nom_commune").alias("commune")
+    known = communes.select(COMMUNE_CODE, commune, _centre().alias("origin"))
+    to_locate = F.col("commune").isNull() & in_country()
     cityless = checkpointed(
         with_coordinates(national.where(blank_to_null(F.col(CITY)).isNull()))
         .join(known, COMMUNE_CODE, "left")
-        .select(POINT_ID, COMMUNE_CODE, "nom_commune", position)
+        .select(POINT_ID, "commune", F.when(to_locate, F.struct("lon", "lat")).alias("position"))
     )
-    centres = known.dropna().groupBy("origin")
-    centres = centres.agg(F.min(F.struct(COMMUNE_CODE, "nom_commune")).alias("commune"))
-    nearest = (
-        pairs_within(centres, cityless.select("position").dropna().distinct(), REACH_KM, COUNTRY)
-        .groupBy("position")
-        .agg(F.min(F.struct("distance_km", "commune")).alias("nearest"))
+    # Most rows need no search. Left in the join, their null positions would all meet in one task.
+    by_code = cityless.where("position IS NULL")
+    searched = cityless.where("position IS NOT NULL").drop("commune")
+    by_position = searched.join(_nearest_communes(searched, known), "position", "left")
+
+    found_by = (
+        F.when(F.col("commune").isNull(), "none")
+        .when(F.col("position").isNull(), "code")
+        .otherwise("position")
     )
-    is_near = F.col("nearest").isNotNull()
-    commune = F.when(has_code, F.struct(COMMUNE_CODE, "nom_commune"))
-    commune = commune.otherwise(F.col("nearest.commune"))
-    return cityless.join(nearest, "position", "left").select(
+    return by_code.unionByName(by_position, allowMissingColumns=True).select(
         POINT_ID,
-        F.when(has_code, "code").when(is_near, "position").otherwise("none").alias("found_by"),
-        commune[COMMUNE_CODE].alias("filled_code"),
-        commune["nom_commune"].alias("filled_city"),
-        "nearest.distance_km",
+        found_by.alias("found_by"),
+        F.col("commune")[COMMUNE_CODE].alias("filled_code"),
+        F.col("commune")["nom_commune"].alias("filled_city"),
+        "distance_km",
+    )
+
+
+def far_from_commune(national: DataFrame, communes: DataFrame, beyond_km: float) -> DataFrame:
+    """The listings whose valid position lies over ``beyond_km`` from their commune's centre.
+
+    Either the code or the position of such a listing is wrong, though each is valid on its own.
+    """
+    return (
+        located(national)
+        .join(communes, COMMUNE_CODE)
+        .withColumn("distance_km", distance_km(_centre(), F.struct("lon", "lat")))
+        .where(F.col("distance_km") > beyond_km)
+        .select(POINT_ID, PUBLISHER, COMMUNE_CODE, "nom_commune", "lon", "lat", "distance_km")
     )
 
 
@@ -79,6 +93,17 @@ def fast_charging_reach(listings: DataFrame, communes: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_communes(searched: DataFrame, known: DataFrame) -> DataFrame:
+    """Per ``position`` with a centre in reach: the nearest ``commune`` and its ``distance_km``."""
+    centres = known.dropna(subset="origin").groupBy("origin").agg(F.min("commune").alias("commune"))
+    return (
+        pairs_within(centres, searched.select("position").distinct(), REACH_KM, COUNTRY)
+        .groupBy("position")
+        .agg(F.min(F.struct("distance_km", "commune")).alias("nearest"))
+        .select("position", "nearest.*")
+    )
+
+
 def _centre() -> Column:
     lon, lat = F.col("centre_lon"), F.col("centre_lat")
     return F.when(is_finite(lon) & is_finite(lat), F.struct(lon.alias("lon"), lat.alias("lat")))

@@ -46,6 +46,14 @@ LEFT JOIN communes ON communes.code_insee_commune = cityless.code_insee_commune
 LEFT JOIN nearest USING (lon, lat)
 """
 
+MISPLACED_LISTINGS = f"""
+SELECT id_pdc_itinerance, publisher_id, code_insee_commune, nom_commune, lon, lat,
+    {_TO_CENTRE} AS distance_km
+FROM (SELECT * FROM {sql.positioned("stations")} WHERE {sql.IN_COUNTRY})
+JOIN communes USING (code_insee_commune)
+WHERE distance_km > 25
+"""
+
 NEAREST_FAST_STATION = f"""
 WITH fast AS MATERIALIZED (
     SELECT id_station_itinerance AS id, lon, lat FROM {sql.LISTINGS}

@@ -13,9 +13,9 @@ from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.errors import LakeError
 from chargelake.functions.text import fold_case
 from chargelake.models.features import flag, kind_of_place, modified_before
+from chargelake.operators.ranking import most_rows_first
 from chargelake.register.listings import with_power
 from chargelake.register.schemas import OPERATOR, POINT_ID, SITE_TYPE
 from chargelake.sources.scratch import checkpointed
@@ -69,17 +69,19 @@ def _traits() -> dict[str, Column]:
 
 
 def _fit(examples: DataFrame, traits: list[str]) -> PipelineModel | None:
-    """The model learnt from counted examples, or None if there are none."""
-    found = examples.select(SITE_TYPE).distinct().take(MAX_SITE_TYPES + 1)
-    labels = sorted(row[SITE_TYPE] for row in found)
+    """The model learnt from counted examples, or None if there are none.
+
+    Should publishers put free text in the column, only its commonest values become answers.
+    """
+    per_type = examples.groupBy(SITE_TYPE).agg(F.sum("count").alias("count"))
+    commonest = per_type.orderBy(*most_rows_first(SITE_TYPE)).take(MAX_SITE_TYPES)
+    labels = sorted(row[SITE_TYPE] for row in commonest)
     if not labels:
         return None
-    if len(labels) > MAX_SITE_TYPES:
-        raise LakeError(f"{SITE_TYPE} has over {MAX_SITE_TYPES} values, so it is no category")
-    numbered = StringIndexerModel.from_labels(labels, SITE_TYPE, "label").transform(examples)
+    indexer = StringIndexerModel.from_labels(labels, SITE_TYPE, "label", handleInvalid="skip")
     stages = [
         FeatureHasher(inputCols=traits, outputCol="features", numFeatures=_HASHED_FEATURES),
         NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(numbered)
+    return Pipeline(stages=stages).fit(indexer.transform(examples))

@@ -91,7 +91,8 @@ def _mean(zone: Row) -> Centre:
 def _gain(zone: Row, lon_scale: float) -> float:
     """How much a zone's squared error would fall if its centre moved to its mean."""
     lon, lat = _mean(zone)
-    return zone.row_count * ((lon_scale * (lon - zone.centre_lon)) ** 2 + (lat - zone.centre_lat) ** 2)
+    squared_move = (lon_scale * (lon - zone.centre_lon)) ** 2 + (lat - zone.centre_lat) ** 2
+    return zone.row_count * squared_move
 
 
 def _farthest_positions(assigned: DataFrame, how_many: int) -> list[Centre]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargelake.errors import SchemaError
+from chargelake.functions.text import quoted
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
@@ -58,3 +59,14 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     computed = rows.withColumn("computed", values)
     return computed.select("*", F.inline(F.array("computed"))).drop("computed")
+
+
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for a row's values in the named columns, null equal to null.
+
+    The chance that any two of a trillion different rows share both is below one in 10 ** 14.
+    """
+    values = [quoted(name) for name in columns]
+    # The hash skips nulls, so which values are null has to go in as well.
+    terms = ", ".join([*values, *[f"isnull({value})" for value in values]])
+    return [F.expr(f"xxhash64({seed}, {terms})") for seed in (1, 2)]

@@ -24,7 +24,7 @@ from chargelake.plans.maintenance import repair_day_first_dates, rewrite_by_mont
 from chargelake.plans.silver import run_silver
 from chargelake.plans.trial import trial_lake
 from chargelake.register.listings import with_coordinates
-from chargelake.register.merge import load_registers, merge_registers
+from chargelake.register.merge import load_registers, merge_registers, merge_registers_by_point
 from chargelake.register.schemas import (
     CITY,
     COMMUNE_CODE,
@@ -70,6 +70,11 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_registers(*load_registers(spark, data_dir))
 
 
+def merge_by_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both registers merged by point id, so that no Paris point is lost or counted from both."""
+    return merge_registers_by_point(*load_registers(spark, data_dir))
+
+
 def split_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longitude and latitude in each national row's coordinate text."""
     return with_coordinates(load_table(spark, data_dir, NATIONAL).select(POINT_ID, COORDINATES))
@@ -124,5 +129,6 @@ def compact_to_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land_national(spark: SparkSession, data_dir: str) -> Landing:
-    national = as_fed(load_table(spark, data_dir, NATIONAL))
+    national = blank_empty_text(load_table(spark, data_dir, NATIONAL))
+    national = blank_placeholder_dates(national, [SERVICE_DATE])
     return land_by_day(national, new_folder(spark, "by-day"), EDITION_DATE)

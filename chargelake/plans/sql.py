@@ -10,7 +10,12 @@ def silver_rows(run_date: str = sql.RUN_DATE) -> str:
     return f"(SELECT * EXCLUDE (source_table, year, month, day), year, month, day FROM {rows})"
 
 
-_LANDED_NATIONAL = sql.filed(sql.FED_NATIONAL)
+_LANDED_NATIONAL = sql.filed(
+    f"""(
+    SELECT * REPLACE ({sql.cleaned("date_mise_en_service")} AS date_mise_en_service)
+    FROM {sql.without_empty_text("stations")}
+)"""
+)
 _DAY_FIRST = sql.date_from("date_mise_en_service", r"^(\d\d)/(\d\d)/(\d{4})$", (3, 2, 1))
 
 LANDED_DAYS = f"""(
@@ -32,6 +37,15 @@ QUALIFY place <= 10
 
 MERGE_SOURCES = f"SELECT * EXCLUDE (source_table) FROM {sql.merged('stations', 'paris_stations')}"
 
+_NOT_LISTED_BY_CITY = f"""CASE WHEN {sql.has_id("id_pdc_itinerance")}
+    THEN NOT EXISTS (FROM paris_stations p WHERE p.id_pdc_itinerance = stations.id_pdc_itinerance)
+    ELSE {sql.STAYS_IN_MERGE} END"""
+
+MERGE_BY_POINT = f"""
+SELECT * EXCLUDE (source_table)
+FROM {sql.merged("stations", "paris_stations", stays=_NOT_LISTED_BY_CITY)}
+"""
+
 SPLIT_COORDINATES = f"""
 SELECT id_pdc_itinerance, coordonneesxy, lon, lat FROM {sql.positioned("stations")}
 """

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.casts import to_int
 from chargelake.functions.text import blank_to_null, fold_case, name_key
+from chargelake.operators.ranking import count_by
 from chargelake.register.listings import has_id, real_id
 from chargelake.register.merge import is_replaced
 from chargelake.register.schemas import CITY, COMMUNE_CODE, OPERATOR, POINT_ID, STATION_ID
+from chargelake.sources.scratch import stored
 
 COMPARED_COLUMNS = (STATION_ID, OPERATOR, COMMUNE_CODE, CITY)
 
@@ -55,10 +57,15 @@ def miscounted_stations(national: DataFrame) -> DataFrame:
 
 
 def listing_conflicts(national: DataFrame) -> DataFrame:
-    """Per point and column in which its listings differ beyond case and outer spaces: how so."""
+    """Per point and column in which its listings differ beyond case and outer spaces: how so.
+
+    Most points are listed once. A count over the id column alone rules those out first.
+    """
+    listing_counts = count_by(national.where(has_id(POINT_ID)), POINT_ID)
+    relisted = stored(listing_counts.where("count > 1").select(POINT_ID), "relisted-points")
     values = [fold_case(F.col(name)).alias(name) for name in COMPARED_COLUMNS]
     return (
-        national.where(has_id(POINT_ID))
+        national.join(relisted, POINT_ID, "left_semi")
         .select(POINT_ID, *values)
         .unpivot(POINT_ID, None, "column_name", "value")
         .dropna(subset="value")

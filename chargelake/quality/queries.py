@@ -11,7 +11,7 @@ from chargelake.operators.frames import union_labelled
 from chargelake.operators.partitioning import date_outcomes
 from chargelake.operators.profiling import frequent_values, profile
 from chargelake.operators.sampling import sample_per_group
-from chargelake.quality import consistency, validation
+from chargelake.quality import consistency, power_repair, validation
 from chargelake.register.merge import load_listings, load_registers, merge_inputs
 from chargelake.register.schemas import (
     CITY,
@@ -62,6 +62,11 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_losses(*merge_inputs(*load_registers(spark, data_dir)))
 
 
+def repair_nominal_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kW behind each national power text, watts, units and decimal commas included."""
+    return power_repair.power_readings(load_table(spark, data_dir, NATIONAL))
+
+
 def paris_overlap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge points that the merge's rule for Paris replaces, loses or counts twice."""
     return consistency.paris_overlap(*load_registers(spark, data_dir))

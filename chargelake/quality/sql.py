@@ -148,3 +148,20 @@ CONFLICTING_LISTINGS = " UNION ALL ".join(
     GROUP BY id_pdc_itinerance HAVING value_count > 1"""
     for name in ("id_station_itinerance", "nom_operateur", "code_insee_commune", CITY)
 )
+
+REPAIR_NOMINAL_POWER = r"""
+SELECT puissance_nominale, row_count,
+    CASE WHEN is_plain THEN plain WHEN is_repaired THEN repaired END AS kw,
+    CASE WHEN coalesce(written, '') = '' THEN 'missing' WHEN is_plain THEN 'plain'
+        WHEN is_repaired AND is_watts THEN 'watts' WHEN is_repaired THEN 'rewritten'
+        ELSE 'unusable' END AS reading
+FROM (
+    SELECT *, lower(trim(puissance_nominale)) AS written, TRY_CAST(written AS DOUBLE) AS plain,
+        CASE WHEN regexp_full_match(written, '\d+([.,]\d+)? *(k?w)?')
+            THEN replace(rtrim(written, 'kw '), ',', '.')::DOUBLE END AS number,
+        written NOT LIKE '%kw' AND (written LIKE '%w' OR number > 1000) AS is_watts,
+        IF(is_watts, number / 1000, number) AS repaired,
+        plain > 0 AND plain <= 1000 AS is_plain, repaired > 0 AND repaired <= 1000 AS is_repaired
+    FROM (SELECT puissance_nominale, count(*) AS row_count FROM stations GROUP BY 1)
+)
+"""

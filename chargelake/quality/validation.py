@@ -3,49 +3,40 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chargelake.functions.dates import is_undated, lenient_date
-from chargelake.functions.text import blank_to_null, joined_labels, quoted
+from chargelake.functions.text import blank_to_null, joined_labels
+from chargelake.operators.frames import fingerprint
 from chargelake.register.listings import EARLIEST_SERVICE_DATE, in_country, with_coordinates
 from chargelake.register.schemas import CITY, PUBLISHER, SERVICE_DATE
-from chargelake.sources.quarantine import write_with_quarantine
+from chargelake.sources.quarantine import Verdicts, write_with_quarantine
 
 log = logging.getLogger(__name__)
 
 
-def with_faults(listings: DataFrame, run_date: date) -> DataFrame:
-    """Add ``faults``: what keeps a merged row from being published, joined by commas."""
-    date_text = F.col(SERVICE_DATE)
-    is_plausible = lenient_date(date_text).between(EARLIEST_SERVICE_DATE, run_date).eqNullSafe(True)
-    faults = {
-        "no_city": F.col(CITY).isNull(),
-        "bad_date": date_text.isNotNull() & ~is_plausible,
-        "bad_position": ~in_country(),
-    }
-    return with_coordinates(listings).withColumn("faults", joined_labels(faults))
-
-
-def quarantine_faulty(listings: DataFrame, path: str, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """Store merged rows below ``path`` as accepted or quarantined, and return both read back."""
-    judged = with_faults(listings, run_date)
-    accepted, quarantined = write_with_quarantine(judged, F.col("faults") != "", path)
-    log.info("%s: quarantined for %s", path, fault_counts(quarantined))
-    return accepted.drop("faults"), quarantined
-
+def quarantine_faulty(listings: DataFrame, path: str, run_date: date) -> Verdicts:
+    """Store merged rows below ``path`` as accepted or quarantined, and return both read back.
 
-def fault_counts(quarantined: DataFrame) -> dict[str, int]:
-    """How many rows have each fault; a row with several counts for each."""
-    faults = quarantined.select(F.explode(F.split("faults", ",")).alias("fault"))
-    return dict(sorted(faults.groupBy("fault").count().collect()))
+    Quarantined rows have their ``faults``, joined by commas. The one pass that writes the rows
+    also counts each fault for the log.
+    """
+    faults, seen = _faults(run_date), Observation()
+    counts = [F.count_if(F.col("faults").contains(name)).alias(name) for name in faults]
+    judged = with_coordinates(listings).withColumn("faults", joined_labels(faults))
+    verdicts = write_with_quarantine(judged.observe(seen, *counts), F.col("faults") != "", path)
+    log.info("%s: quarantined for %s", path, seen.get)
+    return Verdicts(verdicts.accepted.drop("faults"), verdicts.quarantined)
 
 
 def publisher_scorecard(national: DataFrame) -> DataFrame:
-    """Per publisher: its rows, and those repeated, undated, unparsed, cityless or unlocated."""
-    # Grouping whole rows spreads even the largest publisher over all tasks.
-    distinct = national.groupBy(*map(quoted, national.columns)).agg(F.count("*").alias("copies"))
-    copies, date_text = F.col("copies"), F.col(SERVICE_DATE)
+    """Per publisher: its rows, and those repeated, undated, unparsed, cityless or unlocated.
+
+    Repeats are found by grouping the rows' fingerprints. That shuffles a tenth of the bytes that
+    whole rows would, and spreads even the largest publisher over all tasks.
+    """
+    copies, date_text = F.col("count"), F.col(SERVICE_DATE)
     flaws = {
         "undated_rows": is_undated(date_text),
         "unparsed_rows": ~is_undated(date_text) & lenient_date(date_text).isNull(),
@@ -53,11 +44,25 @@ def publisher_scorecard(national: DataFrame) -> DataFrame:
         "unlocated_rows": ~in_country(),
     }
     return (
-        with_coordinates(distinct)
+        with_coordinates(national)
+        .withColumns(flaws)
+        .groupBy(PUBLISHER, *fingerprint(national.columns), *flaws)
+        .count()
         .groupBy(PUBLISHER)
         .agg(
             F.sum(copies).alias("row_count"),
             F.sum(copies - 1).alias("repeated_rows"),
-            *[F.sum(F.when(flaw, copies).otherwise(0)).alias(name) for name, flaw in flaws.items()],
+            *[F.sum(copies * F.col(name).cast("int")).alias(name) for name in flaws],
         )
     )
+
+
+def _faults(run_date: date) -> dict[str, Column]:
+    """What keeps a merged row from being published, in the order in which it is reported."""
+    date_text = F.col(SERVICE_DATE)
+    is_plausible = lenient_date(date_text).between(EARLIEST_SERVICE_DATE, run_date).eqNullSafe(True)
+    return {
+        "no_city": F.col(CITY).isNull(),
+        "bad_date": date_text.isNotNull() & ~is_plausible,
+        "bad_position": ~in_country(),
+    }

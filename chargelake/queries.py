@@ -1,4 +1,4 @@
-"""Every ready-made query by name. Each takes a session and a data folder and returns a DataFrame."""
+"""Every ready-made query by name. Each takes a session and a data folder."""
 
 import importlib
 import inspect

@@ -51,11 +51,15 @@ def located(listings: DataFrame) -> DataFrame:
     return with_computed(listings, lon=lon, lat=lat).where(in_country()).drop(COORDINATES)
 
 
+def valid_kw(number: Column) -> Column:
+    """A power in kW if it is above 0 and at most 1000, else null."""
+    return F.when((number > 0) & (number <= MAX_KW), number)
+
+
 def with_power(listings: DataFrame) -> DataFrame:
-    """Add ``kw``: the nominal power if it is a number above 0 and at most 1000, else null."""
+    """Add ``kw``: the nominal power if it is a valid number, else null."""
     power = convert(F.col(POWER), listings.schema[POWER].dataType, DoubleType())
-    kw = F.col("kw")
-    return with_computed(listings, kw=power).withColumn("kw", F.when((kw > 0) & (kw <= MAX_KW), kw))
+    return with_computed(listings, kw=power).withColumn("kw", valid_kw(F.col("kw")))
 
 
 def in_service(listings: DataFrame, until: date, since: date = EARLIEST_SERVICE_DATE) -> DataFrame:

@@ -7,7 +7,8 @@ from chargelake.errors import SchemaError
 from chargelake.operators.alignment import shared_columns, union_aligned
 from chargelake.operators.cleaning import blank_empty_text
 from chargelake.operators.frames import require_columns
-from chargelake.register.schemas import CITY, COMMUNE_CODE, NATIONAL, PARIS, SOURCE_TABLE
+from chargelake.register.listings import has_id
+from chargelake.register.schemas import CITY, COMMUNE_CODE, NATIONAL, PARIS, POINT_ID, SOURCE_TABLE
 from chargelake.sources.tables import load_table
 
 # The name and commune code of the city that keeps a register of its own.
@@ -36,6 +37,18 @@ def merge_registers(national: DataFrame, paris: DataFrame) -> DataFrame:
     return union_aligned(*merge_inputs(national, paris))
 
 
+def merge_registers_by_point(national: DataFrame, paris: DataFrame) -> DataFrame:
+    """Like ``merge_registers``, but a national row gives way only if the city lists its point.
+
+    Going by commune code loses the Paris points that the city does not list, and doubles those
+    filed under a district's code. Here the code decides only for rows without a point id.
+    """
+    outside_paris, city_rows = merge_inputs(national, paris)
+    city_points = paris.select(POINT_ID).distinct()
+    identified = national.where(has_id(POINT_ID)).join(city_points, POINT_ID, "left_anti")
+    return union_aligned(outside_paris.where(~has_id(POINT_ID)).unionByName(identified), city_rows)
+
+
 def merged_listings(national: DataFrame, paris: DataFrame, *columns: str) -> DataFrame:
     """The merged rows as reports see them: empty text is null and ``source_table`` is known.
 

@@ -30,7 +30,9 @@ def cleaned(text: str) -> str:
 
 def date_from(text: str, pattern: str, groups: tuple[int, int, int] = (1, 2, 3)) -> str:
     """The real date whose year, month and day are the given groups of a pattern."""
-    year, month, day = (f"TRY_CAST(regexp_extract({text}, '{pattern}', {g}) AS INT)" for g in groups)
+    year, month, day = (
+        f"TRY_CAST(regexp_extract({text}, '{pattern}', {group}) AS INT)" for group in groups
+    )
     return f"CASE WHEN {year} BETWEEN 1 AND 9999 THEN TRY(make_date({year}, {month}, {day})) END"
 
 
@@ -54,16 +56,18 @@ def name_key(name: str) -> str:
 def distance_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
     return f"""2 * 6371 * asin(sqrt(
         pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)
+        + cos(radians({lat_a})) * cos(radians({lat_b}))
+            * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)
     ))"""
 
 
 def filed(rows: str, undated: str = RUN_DATE) -> str:
     """A relation with the day that each row is filed under."""
+    filed_under = filing_date("date_mise_en_service", undated)
     return f"""(
         SELECT *, year(partition_date)::INT AS year, month(partition_date)::INT AS month,
             day(partition_date)::INT AS day
-        FROM (SELECT *, {filing_date("date_mise_en_service", undated)} AS partition_date FROM {rows})
+        FROM (SELECT *, {filed_under} AS partition_date FROM {rows})
     )"""
 
 
@@ -89,7 +93,7 @@ CONVERSIONS = {
 }
 
 
-def merged(national: str, paris: str, more_columns: str = "") -> str:
+def merged(national: str, paris: str, more_columns: str = "", stays: str = STAYS_IN_MERGE) -> str:
     """The merge of two relations, with the source of each row."""
     shared = """id_pdc_itinerance, id_station_itinerance, nom_operateur, nom_station,
         implantation_station, adresse_station, code_insee_commune, coordonneesxy, nbre_pdc,
@@ -98,7 +102,7 @@ def merged(national: str, paris: str, more_columns: str = "") -> str:
     converted = ", ".join(f"{value} AS {name}" for name, value in CONVERSIONS.items())
     return f"""(
         SELECT 'stations' AS source_table, {shared}, consolidated_commune {more_columns}
-        FROM (SELECT * REPLACE ({converted}) FROM {national} WHERE {STAYS_IN_MERGE})
+        FROM (SELECT * REPLACE ({converted}) FROM {national} WHERE {stays})
         UNION ALL
         SELECT 'paris_stations', {shared}, 'Paris' {more_columns} FROM {paris}
     )"""
@@ -110,7 +114,9 @@ def positioned(rows: str) -> str:
 
 
 def without_empty_text(rows: str) -> str:
-    return rf"""(SELECT CASE WHEN COLUMNS(*)::VARCHAR <> '' THEN COLUMNS(*) END AS "\0" FROM {rows})"""
+    return rf"""(
+        SELECT CASE WHEN COLUMNS(*)::VARCHAR <> '' THEN COLUMNS(*) END AS "\0" FROM {rows}
+    )"""
 
 
 CLEANED_NATIONAL = f"""(

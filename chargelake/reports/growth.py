@@ -12,7 +12,7 @@ from chargelake.sources.scratch import checkpointed
 
 
 def monthly_growth(listings: DataFrame, run_date: date) -> DataFrame:
-    """Per month from the first with a listing: those added, the total, and its growth on the year."""
+    """Per month from the first with a listing: those added, the total and its yearly growth."""
     months = 12 * (run_date.year - EARLIEST_SERVICE_DATE.year) + run_date.month
     calendar = listings.sparkSession.range(months, numPartitions=1).select(
         F.add_months(F.lit(EARLIEST_SERVICE_DATE), F.col("id").cast("int")).alias("month_start"),
@@ -51,4 +51,5 @@ def yearly_city_ranks(listings: DataFrame, run_date: date) -> DataFrame:
         .withColumn("running_total", F.sum("added").over(in_order))
     )
     ranked = with_ranks(checkpointed(totals), within=["year"], city_rank="running_total")
-    return ranked.withColumn("places_gained", F.lag("city_rank").over(in_order) - F.col("city_rank"))
+    rank_before = F.lag("city_rank").over(in_order)
+    return ranked.withColumn("places_gained", rank_before - F.col("city_rank"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chargelake.errors import MissingInputError
 from chargelake.operators.latest import greatest_per_key
 from chargelake.sources import storage
+from chargelake.sources.versions import Versions
 
 _FULL, _DELTA = "full", "delta"
 
@@ -16,78 +17,79 @@ _FULL, _DELTA = "full", "delta"
 class KeyedTable:
     """Parquet folders that hold, for each non-null key, the greatest row in the given order.
 
-    A merge writes only its own winners, as a numbered delta, so it costs what the load does and
-    not what the table does. Once the deltas reach ``delta_share`` of the last full copy, or
-    ``max_deltas`` in number, the next merge writes a new full copy instead.
+    A merge writes only its own winners, as a delta, so it costs what the load does and not what
+    the table does. Once the deltas reach ``delta_share`` of the last full copy, or ``max_deltas``
+    in number, they are folded into a new full copy.
 
-    Nothing is changed in place and a folder counts only once committed, so readers never see half
-    a merge. Since the greatest row wins, loads may come twice and in any order. There must be
-    one writer at a time.
+    Since the greatest row wins, loads may come twice and in any order.
     """
 
     spark: SparkSession
     path: str
     key: str
     order: Sequence[str]
-    delta_share: float = 0.1
+    delta_share: float = 0.5
     max_deltas: int = 200
 
-    def version(self) -> int:
-        """The number of merges committed so far."""
+    def version(self) -> str | None:
+        """The name of the last committed merge, or None for a table that has had none."""
         folders = self._live_folders()
-        return _version_of(folders[-1]) if folders else 0
+        return storage.name_of(storage.parent_of(folders[-1])) if folders else None
+
+    def next_version(self) -> str:
+        """The name that the next merge will get."""
+        return storage.name_of(self._versions.next_folder())
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        folders = self._live_folders()
-        if not folders:
-            raise MissingInputError(f"no table has been stored at {self.path}")
-        return self._resolve(folders)
+        """The current row of every key. Keys that no delta touches are not regrouped."""
+        full, deltas = self._stored_rows()
+        if deltas is None:
+            return full
+        touched = deltas.select(self.key)
+        contested = full.join(touched, self.key, "left_semi").unionByName(deltas)
+        return full.join(touched, self.key, "left_anti").unionByName(self._winners(contested))
+
+    def contenders(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the given keys. A key may have several; its greatest is current."""
+        full, deltas = self._stored_rows()
+        rows = full if deltas is None else full.unionByName(deltas)
+        return rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
 
     def merge(self, load: DataFrame) -> None:
         """Insert the load's new keys and replace the stored rows that its rows are greater than."""
-        folders = self._live_folders()
-        if folders and self._full_copy_is_due(folders):
-            kind, rows = _FULL, self._resolve(folders, load)
-        else:
-            kind, rows = _DELTA if folders else _FULL, self._winners(load)
-        version = _version_of(folders[-1]) + 1 if folders else 1
-        rows.write.mode("overwrite").parquet(storage.child(self.path, f"{version:010d}-{kind}"))
+        folder, is_first = self._versions.next_folder(), self.version() is None
+        self._winners(load).write.parquet(storage.child(folder, _FULL if is_first else _DELTA))
+        if self._full_copy_is_due():
+            self.read().write.parquet(storage.child(folder, _FULL))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to expire."""
         live = self._live_folders()
-        return [folder for folder in self._folders() if folder < live[0]]
+        return [folder for folder in self._versions.committed("*") if folder < live[0]]
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, [self.key], self.order)
 
-    def _resolve(self, folders: list[str], load: DataFrame | None = None) -> DataFrame:
-        """The full copy overlaid by later rows. Keys that those do not touch are not regrouped."""
-        full = self.spark.read.parquet(folders[0])
-        if len(folders) == 1 and load is None:
-            return full
-        later = self.spark.read.schema(full.schema).parquet(*folders[1:])
-        if load is not None:
-            later = later.unionByName(load)
-        touched = later.select(self.key).distinct()
-        contested = full.join(touched, self.key, "left_semi").unionByName(later)
-        return full.join(touched, self.key, "left_anti").unionByName(self._winners(contested))
+    def _stored_rows(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the last full copy, and those of the deltas after it if there are any."""
+        folders = self._live_folders()
+        if not folders:
+            raise MissingInputError(f"no table has been stored at {self.path}")
+        full, deltas = self.spark.read.parquet(folders[0]), folders[1:]
+        return full, self.spark.read.schema(full.schema).parquet(*deltas) if deltas else None
 
-    def _full_copy_is_due(self, folders: list[str]) -> bool:
-        full_bytes, *delta_bytes = (storage.size_in_bytes(self.spark, f) for f in folders)
+    def _full_copy_is_due(self) -> bool:
+        sizes = (storage.size_in_bytes(self.spark, folder) for folder in self._live_folders())
+        full_bytes, *delta_bytes = sizes
         too_large = sum(delta_bytes) > self.delta_share * full_bytes
         return too_large or len(delta_bytes) >= self.max_deltas
 
-    def _folders(self) -> list[str]:
-        return storage.finished_folders(self.spark, storage.child(self.path, "[0-9]*"))
-
     def _live_folders(self) -> list[str]:
         """The last full copy and the deltas after it."""
-        folders = self._folders()
+        folders = self._versions.committed("*")
         copies = [place for place, folder in enumerate(folders) if folder.endswith(_FULL)]
         return folders[copies[-1] :] if copies else []
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.rsplit("/", 1)[1].split("-")[0])

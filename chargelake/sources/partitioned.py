@@ -1,6 +1,6 @@
-"""Snappy Parquet folders partitioned by year, month and day."""
+"""Snappy Parquet folders partitioned by year, month and day, and catalog tables over them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -18,45 +18,47 @@ ROWS_PER_FILE = 5_000_000
 
 # A partitioned write pays per file, not per byte, so even a small one should use every core.
 SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-# A task that reads a few files of one day each can keep a file open for each, and need not sort.
-_SKIP_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
+# A task whose rows fall into few partitions can keep a file open for each, and need not sort.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
 
 
-def write_partitioned(
+def overwrite_folder(
     rows: DataFrame,
-    levels: Sequence[str],
-    save: Callable[[DataFrameWriter], None],
+    path: str,
+    levels: Sequence[str] = DAY_LEVELS,
+    table: str | None = None,
     regroup: bool = True,
 ) -> int:
-    """Run a partitioned overwrite, finished by ``save``, and return the rows it wrote.
+    """Replace a whole partitioned folder by ``rows`` and return how many were written.
+
+    A path that holds anything but such partitions is refused. With ``table``, the folder also
+    replaces that external table in the session's catalog, be it in memory or a Hive metastore.
 
     Rows are regrouped first: a small partition becomes one file, and a huge one, such as the run
     date that takes all undated rows, is split among many tasks. Rows read from files that are
     partitioned the same way can do without ``regroup``, and so without any shuffle.
     """
-    if regroup:
-        rows = rows.hint("rebalance", *levels)
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
-    writer = writer.mode("overwrite").partitionBy(*levels).option("maxRecordsPerFile", ROWS_PER_FILE)
-    with session_settings(rows.sparkSession, SPREAD_SMALL_WRITES if regroup else _SKIP_SORT):
-        save(writer.options(compression="snappy", partitionOverwriteMode="static"))
-    return written.get["rows"]
-
-
-def overwrite_folder(rows: DataFrame, path: str, levels: Sequence[str] = DAY_LEVELS) -> int:
-    """Replace the whole folder by ``rows`` and return how many were written."""
-    row_count = write_partitioned(rows, levels, lambda writer: writer.save(path))
+    spark, written = rows.sparkSession, Observation()
+    storage.require_only_partitions(spark, path, levels[0])
+    grouped = rows.hint("rebalance", *levels) if regroup else rows
+    counted = grouped.observe(written, F.count("*").alias("rows"))
+    writer = _overwriter(counted, levels).options(path=path, partitionOverwriteMode="static")
+    with session_settings(spark, SPREAD_SMALL_WRITES if regroup else WRITE_UNSORTED):
+        if table is None:
+            writer.save()
+        else:
+            writer.saveAsTable(table)
+    row_count = written.get["rows"]
     if row_count == 0:
         empty_null_partition(rows, path, levels)
     return row_count
 
 
-def overwrite_partitions(rows: DataFrame, path: str, levels: Sequence[str] = DAY_LEVELS) -> int:
-    """Replace only the partitions that ``rows`` fall into; all other files stay untouched."""
-    return write_partitioned(
-        rows, levels, lambda writer: writer.option("partitionOverwriteMode", "dynamic").save(path)
-    )
+def overwrite_partitions(rows: DataFrame, path: str) -> None:
+    """Replace only the day partitions that ``rows`` fall into; all other files stay untouched."""
+    writer = _overwriter(rows.hint("rebalance", *DAY_LEVELS), DAY_LEVELS)
+    with session_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+        writer.save(path, partitionOverwriteMode="dynamic")
 
 
 def empty_null_partition(like: DataFrame, path: str, levels: Sequence[str] = DAY_LEVELS) -> None:
@@ -108,3 +110,8 @@ def verify_folder(
     if found != expected_rows:
         raise VerificationError(f"{path} holds {found} rows instead of {expected_rows}")
     return partitions.orderBy(*levels)
+
+
+def _overwriter(rows: DataFrame, levels: Sequence[str]) -> DataFrameWriter:
+    writer = rows.write.format("parquet").mode("overwrite").partitionBy(*levels)
+    return writer.options(compression="snappy", maxRecordsPerFile=ROWS_PER_FILE)

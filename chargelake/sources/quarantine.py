@@ -1,22 +1,37 @@
 """Sorting rows into an accepted folder and a quarantine folder."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargelake.session import session_settings
+from chargelake.sources import storage
+from chargelake.sources.partitioned import WRITE_UNSORTED
+
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
-def write_with_quarantine(rows: DataFrame, is_faulty: Column, path: str) -> tuple[DataFrame, DataFrame]:
-    """Replace ``verdict=accepted`` and ``verdict=quarantined`` below ``path``; read both back.
+class Verdicts(NamedTuple):
+    """The rows of both folders, as read back."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
+def write_with_quarantine(rows: DataFrame, is_faulty: Column, path: str) -> Verdicts:
+    """Write ``verdict=accepted`` and ``verdict=quarantined`` below the new folder ``path``.
 
     One pass and one commit write both folders, so every row is in exactly one of them.
     """
+    spark = rows.sparkSession
+    storage.require_new(spark, path)
     judged = rows.withColumn("verdict", F.when(is_faulty, QUARANTINED).otherwise(ACCEPTED))
-    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict").parquet(path)
-    written = rows.sparkSession.read.schema(judged.schema).parquet(path)
-    accepted, quarantined = (
-        written.where(F.col("verdict") == verdict).drop("verdict")
-        for verdict in (ACCEPTED, QUARANTINED)
+    with session_settings(spark, WRITE_UNSORTED):
+        judged.write.partitionBy("verdict").parquet(path)
+
+    both = spark.read.schema(judged.schema).parquet(path)
+    return Verdicts(
+        accepted=both.where(F.col("verdict") == ACCEPTED).drop("verdict"),
+        quarantined=both.where(F.col("verdict") == QUARANTINED).drop("verdict"),
     )
-    return accepted, quarantined

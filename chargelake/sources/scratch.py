@@ -3,9 +3,10 @@
 What is written there outlives any executor, so a job that loses one goes on from the last cut.
 """
 
-import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,11 +18,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-process session may do without a setting."""
+    """The session's checkpoint folder. Only a session on one machine may do without a setting."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not context.master.startswith("local"):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="chargelake-"))
     return context.getCheckpointDir()
@@ -48,9 +49,25 @@ def checkpointed_with(rows: DataFrame, total: Column) -> tuple[DataFrame, Any]:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as a scratch table and read it back.
 
-    Unlike a checkpoint, the table is columnar and tells the optimiser its true size, which keeps
-    the size estimates of a loop of joins from compounding.
+    Unlike a checkpoint, the table is columnar and tells the optimiser its true size. Spark then
+    broadcasts it if, and only if, it is small, and estimates in a loop of joins do not compound.
     """
-    path = new_folder(rows.sparkSession, label)
+    return written(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def stored_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a large table: the folder made for it is removed after the block."""
+    own_folder = new_folder(rows.sparkSession, label)
+    table = written(rows, own_folder)
+    try:
+        yield table
+    finally:
+        file_system, location = storage.locate(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and read it back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from chargelake.errors import ConfigurationError, MissingInputError
@@ -14,21 +15,36 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def name_of(path: str) -> str:
+    """The last part of a path."""
+    return path.rpartition("/")[2]
+
+
+def parent_of(path: str) -> str:
+    """The folder that a path lies in."""
+    return path.rpartition("/")[0]
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that serves a path, and the path as a Hadoop ``Path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, in order of name."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob pattern and whose write was committed, in order of name."""
-    markers = matching(spark, child(pattern, SUCCESS_MARKER))
-    return [marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers]
+    return [parent_of(marker) for marker in matching(spark, child(pattern, SUCCESS_MARKER))]
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``MissingInputError``, naming ``what`` was expected, if nothing lies at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.globStatus(location):
         raise MissingInputError(f"{what} not found at {path}")
 
@@ -42,43 +58,47 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
 
 def require_new(spark: SparkSession, path: str) -> None:
     """Refuse an output path at which something lies already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         raise ConfigurationError(f"output {path} exists already")
 
 
+def require_only_partitions(spark: SparkSession, path: str, level: str) -> None:
+    """Refuse to replace anything but a folder of ``level=`` partitions and Spark's own markers."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    for name in (entry.getPath().getName() for entry in entries):
+        if not name.startswith((f"{level}=", "_", ".")):
+            raise ConfigurationError(f"will not replace {path}: {name} is no partition of the lake")
+
+
 def mean_file_bytes(spark: SparkSession, path: str) -> float:
     """The mean size of the files below a folder; 0 if there are none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     summary = file_system.getContentSummary(location)
     return summary.getLength() / max(summary.getFileCount(), 1)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
     """Create a small marker file. It fails if the file is there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(note.encode())
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
     """The note in a marker file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode()
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

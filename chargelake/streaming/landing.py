@@ -30,7 +30,7 @@ def land_changes(changes: DataFrame, target: StreamTarget) -> RunningStream:
     """
     cleaned = blank_placeholder_dates(changes.dropDuplicates(["change_id"]))
     filed = with_partition_date(cleaned, SERVICE_DATE, F.col("received_at").cast("date"))
-    # A stream with state cannot rebalance. Ids are unique by now, so ranges of them split a hot day.
+    # A stream with state cannot rebalance. Ids are unique by now, so their ranges split a hot day.
     id_range = F.floor(F.col("change_id") / _CHANGES_PER_WRITER)
     return target.append(filed.repartition(*DAY_LEVELS, id_range), DAY_LEVELS)
 

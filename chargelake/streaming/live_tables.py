@@ -26,7 +26,10 @@ def keep_current_points(changes: DataFrame, target: StreamTarget) -> RunningStre
 
 
 def keep_hourly_date_audit(changes: DataFrame, target: StreamTarget) -> RunningStream:
-    """Count, per hour in which changes were made, the late ones and the badly dated others."""
+    """Count, per hour in which changes were made, the late ones and the badly dated others.
+
+    Each batch stores only the hours that it changed.
+    """
     made_at, date_text = F.col(LAST_MODIFIED), F.col(SERVICE_DATE)
     verdict = (
         F.when(seconds_between(made_at, F.col("received_at")) > LATE_AFTER_SECONDS, "late")
@@ -36,7 +39,8 @@ def keep_hourly_date_audit(changes: DataFrame, target: StreamTarget) -> RunningS
         .otherwise("fine")
     )
     hours = (
-        changes.select("change_id", hour_start(made_at).alias("hour_start"), verdict.alias("verdict"))
+        changes.withColumns({"hour_start": hour_start(made_at), "verdict": verdict})
+        .select("change_id", "hour_start", "verdict")
         .dropDuplicates(["change_id"])
         .groupBy("hour_start")
         .agg(
@@ -46,4 +50,5 @@ def keep_hourly_date_audit(changes: DataFrame, target: StreamTarget) -> RunningS
             F.count_if(F.col("verdict") == "missing").alias("missing_dates"),
         )
     )
-    return target.publish(hours)
+    # An hour's counts only grow, so its greatest row is its latest.
+    return target.upsert(hours, "hour_start", ["on_time_count", "late_count"])

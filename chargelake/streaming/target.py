@@ -11,6 +11,7 @@ from chargelake.sources.keyed_table import KeyedTable
 from chargelake.sources.partitioned import SPREAD_SMALL_WRITES
 from chargelake.sources.scratch import new_folder
 from chargelake.sources.storage import child
+from chargelake.sources.versions import Versions
 
 # No row is ever too late, so state is never dropped. It is kept on disk and saved as changes only.
 STATE_ON_DISK = {
@@ -60,25 +61,22 @@ class StreamTarget:
             self._start(spark, writer), lambda: spark.read.schema(rows.schema).parquet(self.output)
         )
 
-    def publish(
-        self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> RunningStream:
-        """Replace the output after each batch by the aggregate ``totals``, put through ``finish``.
+    def publish(self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> RunningStream:
+        """After each batch, store the aggregate ``totals`` put through ``finish`` as a new version.
 
-        The totals live in the stream's state, so a batch that is run again writes the same.
+        Readers of the version before are not disturbed. The totals live in the stream's state, so
+        a batch that is run again publishes the same.
         """
-
-        def replace_output(batch: DataFrame, _: int) -> None:
-            finish(batch).write.mode("overwrite").parquet(self.output)
-
-        spark = totals.sparkSession
-        writer = totals.writeStream.outputMode("complete").foreachBatch(replace_output)
-        return RunningStream(self._start(spark, writer), lambda: spark.read.parquet(self.output))
+        versions = Versions(totals.sparkSession, self.output)
+        writer = totals.writeStream.outputMode("complete")
+        writer = writer.foreachBatch(lambda batch, _: versions.add(finish(batch)))
+        return RunningStream(self._start(totals.sparkSession, writer), versions.latest)
 
     def upsert(self, rows: DataFrame, key: str, order: Sequence[str]) -> RunningStream:
-        """Merge each batch into a ``KeyedTable``, to which a batch run again makes no difference."""
+        """Merge new or updated rows into a ``KeyedTable``, where a repeated batch does no harm."""
         table = KeyedTable(rows.sparkSession, self.output, key, order)
-        writer = rows.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
+        writer = rows.writeStream.outputMode("update")
+        writer = writer.foreachBatch(lambda batch, _: table.merge(batch))
         return RunningStream(self._start(rows.sparkSession, writer), table.read)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

@@ -15,12 +15,15 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session whose time zone has daylight saving, on which no result may depend."""
+    """A local session that runs a failed task again, as a cluster does.
+
+    Its time zone has daylight saving, on which no result may depend.
+    """
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "chargelake tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'}",
             "spark.sql.session.timeZone": "Europe/Paris",

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -63,16 +64,24 @@ def _texts(values: str) -> list[str | None]:
 
 
 _FLAGS = _texts("true|FALSE|t |Y|no|1|0|oui|2")
-_NOTES = _texts(' padded |a,b;c|say "hi"|"|two\nlines|cr\r\nlf|back\\|\\"|#hash|🔌 é|' + "long " * 9000)
+_NOTES = _texts(
+    ' padded |a,b;c|say "hi"|"|two\nlines|cr\r\nlf|back\\|\\"|#hash|🔌 é|' + "long " * 9000
+)
 # The clocks in Paris skipped the hour of the second moment.
-_MOMENTS = [datetime(2024, 1, 1), datetime(2025, 3, 30, 2, 30), datetime(2025, 6, 1, 8, 0, 0, 123456)]
+_MOMENTS = [
+    datetime(2024, 1, 1),
+    datetime(2025, 3, 30, 2, 30),
+    datetime(2025, 6, 1, 8, 0, 0, 123456),
+]
 
 _VALUES = {
     "id_pdc_itinerance": _texts("Non concerné|p1|P1 ") + [f"P{n}" for n in range(40)] + ["P0"] * 20,
     "id_station_itinerance": _texts("Non concerné|é|😀|￮") + [f"S{n}" for n in range(300)],
     "nom_operateur": _texts("Volta|VOLTA |Élan|élan|Elan| "),
     "nom_station": _texts('Gare Nord|"Gare Nord", niveau 2|Paris | Rue Sud|12'),
-    "adresse_station": _texts("1 rue Haute, 75001 Paris|1 R. HAUTE; PARIS 1|2 place Basse\n01000 A"),
+    "adresse_station": _texts(
+        "1 rue Haute, 75001 Paris|1 R. HAUTE; PARIS 1|2 place Basse\n01000 A"
+    ),
     "implantation_station": _texts("Voirie|Parking public"),
     "code_insee_commune": _texts("75056|75056|75056 |75101|01004|1004| 1004|2A004|69123|99999| "),
     "consolidated_commune": _texts(
@@ -85,7 +94,9 @@ _VALUES = {
         "|[NaN, Infinity]|[x, y]|[844003.5, 6995374.5]|[2e0, 4.5e1]"
     ),
     "nbre_pdc": _texts("1|2| 2|1.0|-3.9|+4|deux|99999999999|2147483647"),
-    "puissance_nominale": _texts("7.4|22| 22 |22.0|49.9|50|150|1000|1000.1|0|-5|7,4|22 kW|NaN|1e2"),
+    "puissance_nominale": _texts(
+        "7.4|22| 22 |22.0|49.9|50|150|1000|1000.1|0|-5|7,4|22 kW|NaN|1e2|500W|2000 kW"
+    ),
     "prise_type_2": _FLAGS,
     "prise_type_combo_ccs": _FLAGS,
     "gratuit": _FLAGS,
@@ -94,7 +105,9 @@ _VALUES = {
         "|2025-06-18|2000-01-01|21-03-01|1582-10-10|0001-01-01| 0001-01-01|0000-00-00|2023-02-29"
         "|12024-01-01|15/11/2024|01/03/2020|31/02/2020|inconnue"
     ),
-    "date_maj": _texts("2024|2024-7|2024-7-6|2024-07-06T08:30:00Z|06/07/2024|0001-01-01|2024-02-30"),
+    "date_maj": _texts(
+        "2024|2024-7|2024-7-6|2024-07-06T08:30:00Z|06/07/2024|0001-01-01|2024-02-30"
+    ),
     "observations": _NOTES,
     "last_modified": [None, *_MOMENTS],
     "publisher_id": [1, 1, 1, 2, 2, 3, 2**40],
@@ -163,7 +176,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             received_at=made_at + delay,
             nom_operateur=chance.choice([None, "Volta"]),
             puissance_nominale=chance.choice(["22", "22", "22", None]),
-            consolidated_commune=chance.choice(["Paris", "Paris", "Paris", None, "", "0001", "New"]),
+            consolidated_commune=chance.choice(["Paris"] * 3 + [None, "", "0001", "New"]),
         )
 
     def delivery(file_id: int, feed: str, text: str | None) -> dict:
@@ -180,7 +193,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         repeated = rows + chance.choices(rows[:10], k=len(rows) // 4)
         return chance.sample(repeated, len(repeated))
 
-    deliveries = [(feed, text) for feed in ("national", "paris", "other") for text in _FILE_TEXTS] * 2
+    deliveries = list(product(("national", "paris", "other"), _FILE_TEXTS)) * 2
     return {
         "stations": with_repeats([draw("stations") for _ in range(300)]),
         "paris_stations": with_repeats([draw("paris_stations") for _ in range(40)]),

@@ -45,7 +45,8 @@ def test_a_day_in_the_life_of_a_lake(run, config_file, tmp_path, capsys):
     landed = tmp_path / "lake/bronze/stations"
     assert (landed / "year=2025/month=7/day=1").is_dir()
     assert run("repair", landed) == run("compact", landed, tmp_path / "months") == 0
-    assert {folder.name for folder in tmp_path.glob("months/year=*")} == {"year=2019", "year=2020", "year=2025"}
+    years = {folder.name for folder in tmp_path.glob("months/year=*")}
+    assert years == {"year=2019", "year=2020", "year=2025"}
 
 
 def test_a_failure_gives_a_message_and_a_status(run, config_file, capsys):
@@ -64,7 +65,8 @@ def test_queries_are_listed_shown_and_saved(run, spark, small_data, tmp_path, ca
 @pytest.mark.parametrize("command", ["load-files", "upsert", "stream files", "stream ranking"])
 def test_incremental_jobs_write_their_output(run, awkward_data, tmp_path, command):
     progress = ["--checkpoint", tmp_path / "checkpoint"] if "stream" in command else []
-    assert run(*command.split(), "--data", awkward_data, "--output", tmp_path / "out", *progress) == 0
+    places = ["--data", awkward_data, "--output", tmp_path / "out", *progress]
+    assert run(*command.split(), *places) == 0
     assert list(tmp_path.glob("out/**/*.parquet"))
 
 
@@ -76,7 +78,9 @@ def test_the_environment_supplies_the_secrets():
     assert isinstance(config.run_date, date) and "hunter2" not in repr(config)
 
 
-@pytest.mark.parametrize("text", ["", "root = ", 'root = "x"\ntypo = 1', 'root = "x"\nrun_date = "no"'])
+@pytest.mark.parametrize(
+    "text", ["", "root = ", 'root = "x"\ntypo = 1', 'root = "x"\nrun_date = "no"']
+)
 def test_a_bad_configuration_is_refused(tmp_path, text):
     (tmp_path / "lake.toml").write_text(text)
     with pytest.raises(ConfigurationError):

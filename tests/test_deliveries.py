@@ -2,8 +2,9 @@
 
 import csv
 import io
+import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pytest
@@ -33,7 +34,8 @@ def named_records(files: list[dict]):
 
 
 def whole_number(text: str | None, bits: int = 32) -> int | None:
-    fits = re.fullmatch(r"[+-]?[0-9]+", text or "") and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+    bound = 2 ** (bits - 1)
+    fits = re.fullmatch(r"[+-]?[0-9]+", text or "") and -bound <= int(text) < bound
     return int(text) if fits else None
 
 
@@ -54,7 +56,8 @@ def files(any_data) -> list[dict]:
 
 
 @pytest.mark.parametrize(
-    ("query", "feed"), [(queries.read_national_files, "national"), (queries.read_paris_files, "paris")]
+    ("query", "feed"),
+    [(queries.read_national_files, "national"), (queries.read_paris_files, "paris")],
 )
 def test_files_are_read_by_their_own_headers(spark, any_data, files, query, feed):
     result = query(spark, any_data)
@@ -105,6 +108,22 @@ def test_headers_are_checked_for_required_columns(spark, any_data, files):
     assert_same_rows(queries.check_file_headers(spark, any_data), map(check, files))
 
 
+def test_header_layouts_are_told_apart_by_order_and_case(spark, any_data, files):
+    users = defaultdict(list)
+    for file in files:
+        users[file["feed"], tuple(parse(file)[0])].append(file)
+    expected = {
+        layout: [len(sent), len({file["publisher_id"] for file in sent}), min(times), max(times)]
+        for layout, sent in users.items()
+        for times in [[file["received_at"] for file in sent]]
+    }
+    found = {
+        (feed, tuple(json.loads(header or "[]"))): usage
+        for feed, header, *usage in queries.track_header_layouts(spark, any_data).collect()
+    }
+    assert found == expected
+
+
 def test_the_narrowest_fitting_type_is_inferred(spark, any_data, files):
     readers = {
         "int": whole_number,
@@ -156,7 +175,7 @@ def test_streamed_files_land_by_feed_and_day(spark, any_data, files):
 
 def deliveries(spark, *files: tuple[int, int, str]):
     rows = [
-        {"file_id": file_id, "feed": "national", "received_at": datetime(2025, 7, day), "csv_text": text}
+        dict(file_id=file_id, feed="national", received_at=datetime(2025, 7, day), csv_text=text)
         for file_id, day, text in files
     ]
     return made_up.frame(spark, "station_files", rows)
@@ -177,7 +196,7 @@ def test_a_run_that_stops_before_its_ledger_is_redone_cleanly(spark, tmp_path, m
     write = DataFrameWriter.parquet
 
     def fail_on_ledger(writer, path):
-        if "/ledger/" in path:
+        if path.endswith("/ledger"):
             raise ConnectionError
         write(writer, path)
 

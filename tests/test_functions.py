@@ -1,6 +1,9 @@
 """Column expressions on clean and malformed text, with ANSI mode on and off."""
 
+import csv
+import io
 import math
+import random
 from datetime import date, datetime
 
 import pytest
@@ -69,7 +72,11 @@ def test_booleans(check):
 
 
 def test_dates_may_be_partial_and_ignore_a_time(check):
-    accepted = {"2024": date(2024, 1, 1), " 2024-7 ": date(2024, 7, 1), "2024-7-6T8": date(2024, 7, 6)}
+    accepted = {
+        "2024": date(2024, 1, 1),
+        " 2024-7 ": date(2024, 7, 1),
+        "2024-7-6T8": date(2024, 7, 6),
+    }
     refused = ["06/07/2024", "2024-07-06x", "2024-02-30", "0000-00-00", "24-07-06"]
     check(lambda value: casts.text_as(value, DateType()), accepted | dict.fromkeys(refused))
 
@@ -83,7 +90,8 @@ def test_each_coordinate_is_null_on_its_own(check):
 
 def test_name_key_ignores_case_accents_form_and_punctuation(check):
     spellings = ["Saint-Évry", "SAINT EVRY ", "saint-Évry"]
-    check(text.name_key, dict.fromkeys(spellings, "saintevry") | {"Œil 2": "œil2", "--": ""})
+    others = {"Œil 2": "œil2", "--": "", "ﬁ": "ﬁ", "한": "\u1112\u1161\u11ab"}
+    check(text.name_key, dict.fromkeys(spellings, "saintevry") | others)
 
 
 def test_records_end_at_line_ends_outside_quotes(check):
@@ -101,11 +109,26 @@ def test_records_end_at_line_ends_outside_quotes(check):
 
 def test_fields_keep_empty_ones_and_lose_their_quotes(check):
     check(
-        lambda value: F.transform(csv_text.split_fields(value, ","), csv_text.unquote),
+        lambda value: csv_text.split_fields(value, ","),
         {",,": ["", "", ""], '"a,""b""", c\\,""': ['a,"b"', " c\\", ""], '""""': ['"']},
     )
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_whatever_a_csv_writer_writes_is_read_back(spark, quoting):
+    chance, written = random.Random(11), io.StringIO()
+
+    def field() -> str:
+        return "".join(chance.choices('a;"\r\n\\ é', k=chance.randrange(5)))
+
+    records = [[field() for _ in range(chance.randint(1, 4))] for _ in range(2_000)]
+    csv.writer(written, delimiter=";", quoting=quoting).writerows(records)
+    file = literal_rows(spark, [(written.getvalue(),)], "text string")
+    found = file.select(F.explode(csv_text.split_records(F.col("text"), ";")).alias("record"))
+    fields = found.select(csv_text.split_fields(F.col("record"), ";"))
+    assert [row[0] for row in fields.collect()] == records
+
+
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     times = [(datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 30, 1, 29, 59, 500_000))]
     start, end = F.col("start"), F.col("end")

@@ -77,7 +77,8 @@ def test_answers_depend_on_neither_held_out_labels_nor_partitioning(
     spark, small_data, model, target, decoy
 ):
     def answers(listings) -> Counter:
-        return Counter((point, answer) for point, _, answer in rows_of(model(listings, TRAINING_CUTOFF)))
+        answered = rows_of(model(listings, TRAINING_CUTOFF))
+        return Counter((point, answer) for point, _, answer in answered)
 
     national = load_table(spark, small_data, "stations")
     hidden = F.when(F.col("last_modified") < TRAINING_CUTOFF, F.col(target)).otherwise(decoy)
@@ -85,7 +86,8 @@ def test_answers_depend_on_neither_held_out_labels_nor_partitioning(
 
 
 @pytest.mark.parametrize(
-    ("model", "only_answer"), [(site_type.predict_site_types, "Voirie"), (power.estimate_power, 22.0)]
+    ("model", "only_answer"),
+    [(site_type.predict_site_types, "Voirie"), (power.estimate_power, 22.0)],
 )
 def test_one_example_is_enough_and_none_gives_null(spark, model, only_answer):
     example = {
@@ -96,3 +98,12 @@ def test_one_example_is_enough_and_none_gives_null(spark, model, only_answer):
     for examples, answer in (([example], only_answer), ([], None)):
         national = made_up.frame(spark, "stations", [*examples, {"nom_station": "Never seen"}])
         assert rows_of(model(national, TRAINING_CUTOFF)) == [(None, None, answer)]
+
+
+def test_free_text_among_the_site_types_does_not_stop_the_model(spark):
+    labels = ["Voirie"] * 50 + [f"Note {number}" for number in range(site_type.MAX_SITE_TYPES + 9)]
+    old = {"last_modified": datetime(2024, 1, 1)}
+    examples = [old | {"implantation_station": label, "nom_station": label} for label in labels]
+    national = made_up.frame(spark, "stations", [*examples, {"nom_station": "Voirie"}])
+    predicted = site_type.predict_site_types(national, TRAINING_CUTOFF)
+    assert rows_of(predicted) == [(None, None, "Voirie")]

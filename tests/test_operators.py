@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chargelake.errors import SchemaError
 from chargelake.operators import alignment, cleaning
 from chargelake.operators.components import connected_components
-from chargelake.operators.frames import literal_rows
+from chargelake.operators.frames import fingerprint, literal_rows
 from chargelake.operators.latest import greatest_per_key
 from chargelake.operators.medians import exact_medians
 from chargelake.operators.partitioning import with_partition_date
@@ -67,7 +67,8 @@ def test_filing_names_a_missing_date_column(spark):
 
 
 def test_union_keeps_the_first_order_the_second_types_and_all_rows(spark):
-    first = literal_rows(spark, [("x", "1", 1.9, "a")] * 2, "n string, f string, d double, Z string")
+    repeated = [("x", "1", 1.9, "a")] * 2
+    first = literal_rows(spark, repeated, "n string, f string, d double, Z string")
     second = literal_rows(spark, [("b", True, 7, 2)], "z string, f boolean, n int, d bigint")
     united = alignment.union_aligned(first, second)
     assert united.dtypes == [("n", "int"), ("f", "boolean"), ("d", "bigint")]
@@ -85,6 +86,12 @@ def test_tables_of_equal_types_lose_nothing(spark):
     assert alignment.conversion_losses(spark.range(3), spark.range(3)).isEmpty()
 
 
+def test_fingerprints_tell_apart_where_nulls_and_value_boundaries_lie(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None)]
+    table = literal_rows(spark, rows * 2, "x string, y string")
+    assert table.select(*fingerprint(table.columns)).distinct().count() == len(rows)
+
+
 def test_ranks_are_shared_by_ties_and_counted_within_groups(spark):
     counts = [("a", 5), ("a", 5), ("a", 2), ("a", 0), (None, 1), (None, 9)]
     ranked = with_ranks(literal_rows(spark, counts, "g string, n bigint"), ["g"], place="n")
@@ -144,8 +151,8 @@ def test_components_of_a_long_chain_a_large_star_and_a_random_graph(spark):
     star = [(2_000, node) for node in range(2_001, 3_000)]
     scattered = [tuple(chance.sample(range(4_000, 5_000), 2)) for _ in range(600)]
     links = chain + star + scattered + chain[:5]
-    members = defaultdict(set)
-    for node, component in connected_components(literal_rows(spark, links, "a int, b int")).collect():
+    members, table = defaultdict(set), literal_rows(spark, links, "a int, b int")
+    for node, component in connected_components(table).collect():
         members[component].add(node)
     nodes = {node for link in links for node in link}
     assert sorted(map(sorted, members.values())) == groups_of(nodes, links)

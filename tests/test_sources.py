@@ -16,11 +16,13 @@ from chargelake.operators.cleaning import blank_empty_text
 from chargelake.operators.frames import literal_rows
 from chargelake.operators.partitioning import filed_under
 from chargelake.session import session_settings
-from chargelake.sources import delimited, partitioned, scratch
+from chargelake.sources import delimited, partitioned, scratch, storage
 from chargelake.sources.database import Database, overwrite_table, read_table
 from chargelake.sources.delimited import read_delimited, write_delimited
 from chargelake.sources.keyed_table import KeyedTable
+from chargelake.sources.quarantine import write_with_quarantine
 from chargelake.sources.tables import load_table
+from chargelake.sources.versions import Versions
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 both_readers = pytest.mark.parametrize("split_files", [False, True], ids=["whole", "split"])
@@ -102,7 +104,8 @@ def test_database_round_trip_keeps_what_sql_types_cannot_hold(spark, database):
         ("", 2.35, date(21, 3, 1), None, None),
         (None, None, None, None, None),
     ] * 2
-    table = literal_rows(spark, rows, "note string, lon double, day date, at timestamp_ntz, ok boolean")
+    schema = "note string, lon double, day date, at timestamp_ntz, ok boolean"
+    table = literal_rows(spark, rows, schema)
     for _ in range(2):
         assert overwrite_table(table, database, "things") == len(rows)
     read = read_table(spark, database, "things")
@@ -175,6 +178,15 @@ def test_an_overwritten_folder_holds_just_the_new_rows(spark, tmp_path, days):
     assert_same_rows(read, rows_of(rows))
 
 
+def test_a_folder_that_holds_something_else_is_never_replaced(spark, tmp_path):
+    notes, rows = Path(text_file(tmp_path, "keep me", "notes.txt")), filed(spark, None)
+    with pytest.raises(ConfigurationError, match="notes.txt"):
+        partitioned.overwrite_folder(rows, str(tmp_path))
+    with pytest.raises(ConfigurationError, match="exists already"):
+        write_with_quarantine(rows, F.lit(True), str(tmp_path))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_hot_day_is_written_by_many_tasks_and_a_small_day_by_one(spark, tmp_path):
     day = F.date_add(F.lit(date(2025, 1, 1)), F.expr("INT(IF(id % 50 = 0, 1 + id % 3, 0))"))
     rows = filed_under(spark.range(0, 200_000, 1, 8).withColumn("note", F.sha1(F.bin("id"))), day)
@@ -202,31 +214,53 @@ def test_verification_fails_on_a_wrong_count(spark):
     ("settings", "kinds"),
     [
         ({"delta_share": 100.0}, "full delta delta delta"),
-        ({"delta_share": 0.0}, "full delta full delta"),
-        ({"delta_share": 100.0, "max_deltas": 2}, "full delta delta full"),
+        ({"delta_share": 0.0}, "full delta full delta full delta full"),
+        ({"delta_share": 100.0, "max_deltas": 2}, "full delta delta full delta"),
     ],
 )
 def test_a_keyed_table_keeps_the_greatest_rows_through_compaction(spark, tmp_path, settings, kinds):
     table = KeyedTable(spark, str(tmp_path), "key", ["at"], **settings)
-    loads = [[("a", 1), ("b", 5), ("z", 0)], [("a", 2), ("b", 4), ("c", 1)], [], [("a", 2), ("a", 1)]]
-    for load in loads:
+    first, second = [("a", 1), ("b", 5), ("z", 0)], [("a", 2), ("b", 4), ("c", 1)]
+    for load in (first, second, [], [("a", 2), ("a", 1)]):
         table.merge(literal_rows(spark, load, "key string, at int"))
     assert_same_rows(table.read(), [("a", 2), ("b", 5), ("c", 1), ("z", 0)])
-    assert [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())] == kinds.split()
+    assert [folder.name for folder in sorted(tmp_path.glob("*/*"))] == kinds.split()
     assert len(table.superseded_folders()) == len(kinds.rpartition("full")[0].split())
 
 
+def write_without_commit(rows, folder: Path) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(str(folder))
+
+
 def test_a_keyed_table_ignores_a_merge_that_was_not_committed(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key", ["at"])
-    unfinished = literal_rows(spark, [("lost", 9)], "key string, at int").write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(str(tmp_path / "0000000001-full"))
+    lost = literal_rows(spark, [("lost", 9)], "key string, at int")
+    write_without_commit(lost, tmp_path / table.next_version() / "full")
     with pytest.raises(MissingInputError):
         table.read()
     table.merge(literal_rows(spark, [("a", 1)], "key string, at int"))
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_a_new_version_disturbs_no_reader_and_an_unfinished_one_is_skipped(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    versions.add(spark.range(1))
+    earlier = versions.latest()
+    write_without_commit(spark.range(2), Path(versions.next_folder()))
+    assert versions.latest().count() == 1
+    versions.add(spark.range(3))
+    assert (earlier.count(), versions.latest().count()) == (1, 3)
+
+
+def test_a_table_stored_for_now_takes_only_its_own_folder_with_it(spark):
+    kept = scratch.stored(spark.range(2), "numbers")
+    with scratch.stored_for_now(spark.range(3), "numbers") as passing:
+        assert passing.count() == 3
+    assert storage.matching(spark, storage.parent_of(passing.inputFiles()[0])) == []
+    assert kept.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -68,7 +68,8 @@ def test_each_delivered_record_lands_once_in_its_feeds_folder(spark, awkward_dat
 
 def test_a_stream_with_an_interval_follows_new_files(spark, tmp_path):
     data = made_up.write_data_folder(tmp_path / "data", paris_stations=[{}])
-    target = StreamTarget(str(tmp_path / "output"), str(tmp_path / "checkpoint"), "100 milliseconds")
+    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+    target = StreamTarget(output, checkpoint, interval="100 milliseconds")
     sources = [stream_table(spark, data, table) for table in (NATIONAL, PARIS)]
     stream = live_tables.keep_city_ranking(*sources, target)
     try:
