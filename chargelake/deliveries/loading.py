@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from chargelake.deliveries.records import landing_records
 from chargelake.errors import MissingInputError
 from chargelake.functions.text import blank_to_null
+from chargelake.operators.frames import join_null_safe
 from chargelake.sources import storage
-from chargelake.sources.scratch import checkpointed, checkpointed_with, written
+from chargelake.sources.scratch import checkpointed, written
 from chargelake.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -38,18 +39,21 @@ class FileLoader:
     def load(self, files: DataFrame) -> None:
         """Land the records of the files not seen before, leaving out empty and resent ones."""
         ledger, run_no = self.ledger(), len(self._ledger_parts()) + 1
-        unseen, file_count = checkpointed_with(_unseen(files, ledger), F.count("*"))
-        if file_count == 0:
+        since = _first_unseen_arrival(files, ledger)
+        if since is None:
             log.info("%s: no new files", self.path)
             return
+        # This filter reaches the scan, so the texts that earlier runs loaded are not read again.
+        recent = files.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
+        unseen = checkpointed(_unseen(recent, ledger))
         judged, folder = checkpointed(_judge(unseen, ledger)), self._runs.next_folder()
-        to_load = files.join(judged.where(F.col("status") == LOADED), "file_id", "left_semi")
+        to_load = recent.join(judged.where(F.col("status") == LOADED), "file_id", "left_semi")
         landed = written(landing_records(to_load), storage.child(folder, _RECORDS))
 
         counts = landed.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
         entries = judged.withColumn("run_no", F.lit(run_no)).join(counts, "file_id", "left")
         entries.fillna(0, ["rows_loaded"]).write.parquet(storage.child(folder, _LEDGER))
-        log.info("%s: run %d committed with %d new files", self.path, run_no, file_count)
+        log.info("%s: run %d committed", self.path, run_no)
 
     def ledger(self) -> DataFrame:
         """One row per file seen: its status, the file it is a copy of, its run and its records."""
@@ -70,6 +74,12 @@ class FileLoader:
         return self._runs.committed(_LEDGER)
 
 
+def _first_unseen_arrival(files: DataFrame, ledger: DataFrame) -> str | None:
+    """When the earliest file not in the ledger arrived, as text that no time zone can shift."""
+    unseen = files.join(ledger, "file_id", "left_anti")
+    return unseen.agg(F.min("received_at").cast("string")).first()[0]
+
+
 def _unseen(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The files not in the ledger, with a digest in place of their text; null if that is empty."""
     digest = F.sha2(blank_to_null(F.col("csv_text")), 256).alias("digest")
@@ -87,8 +97,9 @@ def _judge(unseen: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     earliest = F.min(F.struct("is_new", "received_at", "file_id"))["file_id"]
     originals = contenders.groupBy("feed", "digest").agg(earliest.alias("original"))
-    is_copy = F.col("original") != F.col("file_id")
-    status = F.when(F.col("digest").isNull(), EMPTY).when(is_copy, RESENT).otherwise(LOADED)
-    return unseen.join(originals, ["feed", "digest"], "left").select(
+    is_empty = F.col("digest").isNull()
+    is_copy = ~is_empty & (F.col("original") != F.col("file_id"))
+    status = F.when(is_empty, EMPTY).when(is_copy, RESENT).otherwise(LOADED)
+    return join_null_safe(unseen, originals, ["feed", "digest"]).select(
         *unseen.columns, status.alias("status"), F.when(is_copy, F.col("original")).alias("copy_of")
     )

@@ -15,6 +15,7 @@ from chargelake.operators.grid import Grid
 from chargelake.operators.latest import greatest_per_key
 from chargelake.register.listings import COUNTRY, has_id
 from chargelake.register.schemas import ADDRESS, COORDINATES, STATION_ID, STATION_NAME
+from chargelake.sources.scratch import stored
 
 # Evidence that must agree, and the confidence it gives. A name alone is not enough. Neighbours on
 # a site share address and position, so those two count only where a name is missing.
@@ -67,14 +68,16 @@ def match_stations(paris: DataFrame, national: DataFrame) -> DataFrame:
     unnamed, always = F.when(F.col("name").isNull(), True), F.lit(True)
     known = _evidence(national).withColumns({"national_unnamed": unnamed, "paris_unnamed": always})
     sought = _evidence(paris).withColumns({"national_unnamed": always, "paris_unnamed": unnamed})
-    national_keys = (
+    sought_keys = stored(_match_keys(sought, steps=[-1, 0, 1]), "sought-keys")
+    found_keys = stored(
         _match_keys(known, steps=[0])
         .groupBy("key")
         .agg(F.min(STATION_ID).alias("first"), F.max(STATION_ID).alias("last"))
+        .join(sought_keys.select("key").distinct(), "key", "left_semi"),
+        "found-keys",
     )
     per_rule = (
-        _match_keys(sought, steps=[-1, 0, 1])
-        .join(national_keys, "key")
+        sought_keys.join(found_keys, "key")
         .groupBy(STATION_ID, "confidence")
         .agg(F.min("first").alias("national_station"), F.max("last").alias("rival"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.geo import distance_km, is_finite
 from chargelake.functions.text import blank_to_null
+from chargelake.operators.frames import join_null_safe
 from chargelake.operators.nearest import nearest_candidates, pairs_within
 from chargelake.register.listings import (
     COUNTRY,
@@ -30,10 +31,10 @@ def fill_cities(national: DataFrame, communes: DataFrame) -> DataFrame:
         .join(known, COMMUNE_CODE, "left")
         .select(POINT_ID, "commune", F.when(to_locate, F.struct("lon", "lat")).alias("position"))
     )
-    # Most rows need no search. Left in the join, their null positions would all meet in one task.
+    # Most rows need no search, and stay out of the join's shuffle.
     by_code = cityless.where("position IS NULL")
     searched = cityless.where("position IS NOT NULL").drop("commune")
-    by_position = searched.join(_nearest_communes(searched, known), "position", "left")
+    by_position = join_null_safe(searched, _nearest_communes(searched, known), ["position"], "left")
 
     found_by = (
         F.when(F.col("commune").isNull(), "none")

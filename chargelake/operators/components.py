@@ -12,6 +12,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargelake.operators.frames import join_null_safe
 from chargelake.sources.scratch import stored
 
 
@@ -50,15 +51,13 @@ def _with_leaders(links: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("offer")["node"], F.count("*") == 1)
     )
-    return (
-        links.join(choices.toDF("a", "choice_a", "a_is_leaf"), "a")
-        .join(choices.toDF("b", "choice_b", "b_is_leaf"), "b")
-        .selectExpr(
-            "a",
-            "b",
-            "IF(a_is_leaf, choice_b, choice_a) AS leader_a",
-            "IF(b_is_leaf, choice_a, choice_b) AS leader_b",
-        )
+    for end in "ab":
+        links = join_null_safe(links, choices.toDF(end, f"choice_{end}", f"{end}_is_leaf"), [end])
+    return links.selectExpr(
+        "a",
+        "b",
+        "IF(a_is_leaf, choice_b, choice_a) AS leader_a",
+        "IF(b_is_leaf, choice_a, choice_b) AS leader_b",
     )
 
 

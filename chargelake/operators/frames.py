@@ -36,7 +36,12 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on equal keys in which null equals null."""
+    """An inner or left join on equal keys in which null equals null.
+
+    Use it also to join rows with an aggregate by the same keys if a key may be hot. Adaptive
+    execution splits a skewed join only where both sides come straight from a shuffle, and a plain
+    join would reuse the aggregate's partitioning instead.
+    """
     renamed = {key: f"right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargelake.operators.frames import join_null_safe
+from chargelake.operators.frames import fingerprint, join_null_safe
 
 
 def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
@@ -16,7 +16,7 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
     cannot be told apart by a hash, so their lowest tickets are drawn directly: among n copies,
     the i-th lowest exceeds the one before by an exponential variate divided by n - i + 1.
     """
-    content, copies = F.xxhash64(F.to_json(F.struct(*rows.columns)), F.lit(seed)), F.col("copies")
+    content, copies = F.xxhash64(*fingerprint(rows.columns), F.lit(seed)), F.col("copies")
     entrants = (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))

@@ -9,6 +9,7 @@ from chargelake.operators.cleaning import blank_empty_text
 from chargelake.operators.frames import require_columns
 from chargelake.register.listings import has_id
 from chargelake.register.schemas import CITY, COMMUNE_CODE, NATIONAL, PARIS, POINT_ID, SOURCE_TABLE
+from chargelake.sources.scratch import stored
 from chargelake.sources.tables import load_table
 
 # The name and commune code of the city that keeps a register of its own.
@@ -44,7 +45,7 @@ def merge_registers_by_point(national: DataFrame, paris: DataFrame) -> DataFrame
     filed under a district's code. Here the code decides only for rows without a point id.
     """
     outside_paris, city_rows = merge_inputs(national, paris)
-    city_points = paris.select(POINT_ID).distinct()
+    city_points = stored(paris.select(POINT_ID).distinct(), "city-points")
     identified = national.where(has_id(POINT_ID)).join(city_points, POINT_ID, "left_anti")
     return union_aligned(outside_paris.where(~has_id(POINT_ID)).unionByName(identified), city_rows)
 

@@ -15,8 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM only interprets longer methods, so Spark should split the code for very wide rows.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression quadruples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

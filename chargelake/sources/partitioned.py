@@ -42,7 +42,8 @@ def overwrite_folder(
     storage.require_only_partitions(spark, path, levels[0])
     grouped = rows.hint("rebalance", *levels) if regroup else rows
     counted = grouped.observe(written, F.count("*").alias("rows"))
-    writer = _overwriter(counted, levels).options(path=path, partitionOverwriteMode="static")
+    writer = _writer(counted, levels).mode("overwrite")
+    writer = writer.options(path=path, partitionOverwriteMode="static")
     with session_settings(spark, SPREAD_SMALL_WRITES if regroup else WRITE_UNSORTED):
         if table is None:
             writer.save()
@@ -50,21 +51,20 @@ def overwrite_folder(
             writer.saveAsTable(table)
     row_count = written.get["rows"]
     if row_count == 0:
-        empty_null_partition(rows, path, levels)
+        replace_null_partition(rows.limit(0), path, levels)
     return row_count
 
 
-def overwrite_partitions(rows: DataFrame, path: str) -> None:
-    """Replace only the day partitions that ``rows`` fall into; all other files stay untouched."""
-    writer = _overwriter(rows.hint("rebalance", *DAY_LEVELS), DAY_LEVELS)
+def append_by_day(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to their day partitions as new files; all other files stay untouched."""
     with session_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
-        writer.save(path, partitionOverwriteMode="dynamic")
+        _writer(rows.hint("rebalance", *DAY_LEVELS), DAY_LEVELS).mode("append").save(path)
 
 
-def empty_null_partition(like: DataFrame, path: str, levels: Sequence[str] = DAY_LEVELS) -> None:
-    """Make the null partition one file without rows, which keeps the folder's schema readable."""
+def replace_null_partition(rows: DataFrame, path: str, levels: Sequence[str] = DAY_LEVELS) -> None:
+    """Make ``rows`` the null partition. Even without rows it gets a file, which has the schema."""
     partition = storage.child(path, *[f"{level}={NULL_PARTITION}" for level in levels])
-    like.drop(*levels).where(F.lit(False)).write.mode("overwrite").parquet(partition)
+    rows.drop(*levels).write.mode("overwrite").parquet(partition, compression="snappy")
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -112,6 +112,6 @@ def verify_folder(
     return partitions.orderBy(*levels)
 
 
-def _overwriter(rows: DataFrame, levels: Sequence[str]) -> DataFrameWriter:
-    writer = rows.write.format("parquet").mode("overwrite").partitionBy(*levels)
+def _writer(rows: DataFrame, levels: Sequence[str]) -> DataFrameWriter:
+    writer = rows.write.format("parquet").partitionBy(*levels)
     return writer.options(compression="snappy", maxRecordsPerFile=ROWS_PER_FILE)

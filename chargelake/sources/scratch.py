@@ -49,8 +49,8 @@ def checkpointed_with(rows: DataFrame, total: Column) -> tuple[DataFrame, Any]:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as a scratch table and read it back.
 
-    Unlike a checkpoint, the table is columnar and tells the optimiser its true size. Spark then
-    broadcasts it if, and only if, it is small, and estimates in a loop of joins do not compound.
+    Unlike a checkpoint, the table is columnar and tells the optimiser its true size. In a join,
+    Spark broadcasts it if it is small, and otherwise can split the other side's hot keys.
     """
     return written(rows, new_folder(rows.sparkSession, label))
 

@@ -130,7 +130,7 @@ def test_a_hot_series_is_cut_evenly_even_in_a_burst(spark):
     pieces = Series(["key"], ["at", "id"], rows_per_piece=5_000).split(rows)
     assert pieces.count() == 300_000
     assert pieces.groupBy("key", PIECE).count().agg(F.max("count")).first()[0] < 12_000
-    assert pieces.where("key >= 0").select(PIECE).distinct().count() == 1
+    assert pieces.where("key >= 0").select(f"{PIECE}.number").distinct().count() == 1
 
 
 @pytest.mark.parametrize("rows_per_piece", [16, 10_000])
