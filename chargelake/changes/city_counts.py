@@ -1,12 +1,12 @@
-"""A stored count of live points per city, adjusted by each load of changes and never recounted."""
+"""A stored count of live points per city, which each load of changes adjusts without a recount."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.changes.current import PRECEDENCE, point_table
-from chargelake.operators.frames import literal_rows
+from chargelake.changes.current import PRECEDENCE, live_points, point_table
+from chargelake.operators.ranking import count_by
 from chargelake.register.schemas import CITY, POINT_ID
 from chargelake.sources.keyed_table import KeyedTable
 from chargelake.sources.storage import child
@@ -17,8 +17,8 @@ from chargelake.sources.versions import Versions
 class CityCounts:
     """The ``count`` of each city, stored below ``path`` with the table of points it derives from.
 
-    Counts are filed under the version of that table, and written just before it advances. If a
-    job stops in between, they are not yet in force and the next one writes them again.
+    Counts are filed under the version of that table, so the two cannot drift apart. Only where a
+    version has none, as after the first load or a stop, are its points counted afresh.
     """
 
     spark: SparkSession
@@ -26,29 +26,38 @@ class CityCounts:
 
     def read(self) -> DataFrame:
         """The cities that have live points now. Points without a city name count nowhere."""
-        version = self._points.version()
-        if version is None:
-            return literal_rows(self.spark, [], f"{CITY} string, count bigint")
-        return self._counts(version).latest()
+        if self._points.version() and self._counts.committed():
+            return self._counts.latest()
+        return count_by(live_points(self._points.read()).where(F.col(CITY) != ""), CITY)
 
     def apply(self, states: DataFrame) -> None:
-        """Merge point states, moving each point they touch from its old city to its new one.
+        """Merge point states into the table, and store the counts that result."""
+        adjusted = self._adjusted_by(states) if self._points.version() else None
+        self._points.merge(states)
+        self._counts.add(self.read() if adjusted is None else adjusted)
+
+    @property
+    def _points(self) -> KeyedTable:
+        return point_table(self.spark, child(self.path, "points"))
+
+    @property
+    def _counts(self) -> Versions:
+        return Versions(self.spark, child(self.path, "counts", self._points.version()))
+
+    def _adjusted_by(self, states: DataFrame) -> DataFrame:
+        """The counts with each point that the states touch moved from its old city to its new one.
 
         A state that does not win moves its point from a city to the same city, which is why late
         and repeated loads change nothing.
         """
-        points = self._points
-        contenders = states.withColumn("is_stored", F.lit(False))
-        if points.version() is not None:
-            stored = points.contenders(states).withColumn("is_stored", F.lit(True))
-            contenders = contenders.unionByName(stored)
-
+        stored = self._points.contenders(states).withColumn("is_stored", F.lit(True))
+        contenders = states.withColumn("is_stored", F.lit(False)).unionByName(stored)
         state = F.struct(*PRECEDENCE, CITY, "is_deleted")
         before, after = F.max(F.when(F.col("is_stored"), state)), F.max(state)
         moves = contenders.groupBy(POINT_ID).agg(
             F.array(_counted(before, -1), _counted(after, 1)).alias("moves")
         )
-        counts = (
+        return (
             self.read()
             .unionByName(moves.select(F.inline("moves")))
             .where(F.col(CITY) != "")
@@ -56,15 +65,6 @@ class CityCounts:
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") > 0)
         )
-        self._counts(points.next_version()).add(counts)
-        points.merge(states)
-
-    @property
-    def _points(self) -> KeyedTable:
-        return point_table(self.spark, child(self.path, "points"))
-
-    def _counts(self, version: str) -> Versions:
-        return Versions(self.spark, child(self.path, "counts", version))
 
 
 def _counted(state: Column, sign: int) -> Column:

@@ -22,19 +22,19 @@ from chargelake.register.schemas import (
 )
 from chargelake.sources.quarantine import write_with_quarantine
 from chargelake.sources.scratch import new_folder
-from chargelake.sources.tables import load_table
+from chargelake.sources.tables import load_table, load_table_on_all_cores
 
 
 def read_national_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every comma-separated file as one table, whatever each file's column order."""
-    files = load_table(spark, data_dir, DELIVERIES)
+    files = _files_to_parse(spark, data_dir)
     names = [POINT_ID, STATION_NAME, COMMUNE_CODE, CITY, COORDINATES, SERVICE_DATE, "observations"]
     return records.read_feed(files, records.NATIONAL_FEED, NATIONAL_SCHEMA, names)
 
 
 def read_paris_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every semicolon-separated file, in the city register's declared types."""
-    files = load_table(spark, data_dir, DELIVERIES)
+    files = _files_to_parse(spark, data_dir)
     names = [
         "id_pdc_local",
         COMMUNE_CODE,
@@ -51,7 +51,7 @@ def read_paris_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the well-formed records, and list those set aside for too few or too many fields."""
-    parsed = records.landing_records(load_table(spark, data_dir, DELIVERIES))
+    parsed = records.landing_records(_files_to_parse(spark, data_dir))
     _, ragged = write_with_quarantine(parsed, records.is_ragged(), new_folder(spark, "records"))
     return ragged.select("file_id", "record_no", "expected_fields", "found_fields")
 
@@ -68,7 +68,7 @@ def track_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's inferred column types, and where inference would strip zeros from codes."""
-    return inspection.infer_types(load_table(spark, data_dir, DELIVERIES))
+    return inspection.infer_types(_files_to_parse(spark, data_dir))
 
 
 def load_new_files_once(
@@ -80,3 +80,7 @@ def load_new_files_once(
     loader.load(files.where(F.col("received_at") < cutoff))
     loader.load(files)
     return loader.ledger().select("file_id", "status", "copy_of", "run_no", "rows_loaded")
+
+
+def _files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table_on_all_cores(spark, data_dir, DELIVERIES, "file_id")

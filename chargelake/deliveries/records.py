@@ -47,12 +47,12 @@ def data_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A header is looked at once per file. There is no shuffle, and ``files`` may be a stream.
     """
-    wanted = [name.lower() for name in names]
-    places = F.array(*[F.array_position("lower_header", name) - 1 for name in wanted])
+    wanted = F.lit([name.lower() for name in names])
+    places = F.transform(wanted, lambda name: F.array_position("lower_header", name) - 1)
     layout = {
         "places": places.cast("array<int>"),
         "expected_fields": F.size("header"),
-        "has_other_columns": F.size(F.array_except("lower_header", F.lit(wanted))) > 0,
+        "has_other_columns": F.size(F.array_except("lower_header", wanted)) > 0,
     }
     below_header = F.slice("records", 2, F.array_size("records"))
     values = [f"get(fields, get(places, {n})) AS {quoted(name)}" for n, name in enumerate(names)]

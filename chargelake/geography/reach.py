@@ -16,7 +16,7 @@ from chargelake.register.listings import (
     with_power,
 )
 from chargelake.register.schemas import CITY, COMMUNE_CODE, POINT_ID, PUBLISHER, STATION_ID
-from chargelake.sources.scratch import checkpointed
+from chargelake.sources.scratch import checkpointed, checkpointed_with
 
 REACH_KM = 10.0
 
@@ -75,22 +75,25 @@ def fast_charging_reach(listings: DataFrame, communes: DataFrame) -> DataFrame:
     centres = centred.select("origin").dropna().distinct()
     nearest = F.min(F.struct("distance_km", F.isnull(STATION_ID), STATION_ID)).alias("nearest")
 
-    served = checkpointed(
+    served = (
         pairs_within(centres, sites, REACH_KM, COUNTRY)
         .groupBy("origin")
         .agg(nearest, F.sum("fast_rows").alias("in_reach"))
     )
-    found, remote = served, centres.join(served, "origin", "left_anti")
-    if not remote.isEmpty():
+    is_remote = F.col("origin").isNotNull() & F.col("in_reach").isNull()
+    found, remote_count = checkpointed_with(
+        centred.join(served, "origin", "left"), F.count_if(is_remote)
+    )
+    if remote_count:
+        remote = found.where(is_remote).select("origin").distinct()
         beyond_reach = nearest_candidates(remote, sites, COUNTRY).groupBy("origin").agg(nearest)
-        found = served.unionByName(beyond_reach, allowMissingColumns=True)
-
-    in_reach = F.when(F.col("origin").isNotNull(), F.coalesce("in_reach", F.lit(0)))
-    return centred.join(found, "origin", "left").select(
+        found = found.join(beyond_reach.toDF("origin", "beyond_reach"), "origin", "left")
+        found = found.withColumn("nearest", F.coalesce("nearest", "beyond_reach"))
+    return found.select(
         COMMUNE_CODE,
         f"nearest.{STATION_ID}",
         "nearest.distance_km",
-        in_reach.alias("fast_rows_10km"),
+        F.when(is_remote, 0).otherwise(F.col("in_reach")).alias("fast_rows_10km"),
     )
 
 

@@ -43,7 +43,7 @@ def join_null_safe(
     join would reuse the aggregate's partitioning instead.
     """
     renamed = {key: f"right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equal = [F.expr(f"{quoted(key)} <=> {quoted(other)}") for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 

@@ -36,10 +36,6 @@ class KeyedTable:
         folders = self._live_folders()
         return storage.name_of(storage.parent_of(folders[-1])) if folders else None
 
-    def next_version(self) -> str:
-        """The name that the next merge will get."""
-        return storage.name_of(self._versions.next_folder())
-
     def read(self) -> DataFrame:
         """The current row of every key. Keys that no delta touches are not regrouped."""
         full, deltas = self._stored_rows()

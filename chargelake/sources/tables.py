@@ -5,11 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from chargelake.sources import storage
 
 BYTES_PER_BATCH = 64 * 2**30
+# The usual size of a Parquet row group, the least that a scan can give to a task.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table of the data folder."""
-    return spark.read.parquet(storage.child(data_dir, f"{name}.parquet"))
+    path = _table_path(data_dir, name)
+    storage.require(spark, path, f"table {name}")
+    return spark.read.parquet(path)
+
+
+def load_table_on_all_cores(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """A whole table whose rows are costly to work on, with a unique ``key``.
+
+    One with too few bytes to give every core a row group is shuffled; a larger one is not.
+    """
+    rows, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = storage.size_in_bytes(spark, _table_path(data_dir, name)) < cores * ROW_GROUP_BYTES
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def stream_table(
@@ -17,6 +31,10 @@ def stream_table(
 ) -> DataFrame:
     """A table of the data folder as a stream of its files, those added later included."""
     # A stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = storage.child(data_dir, f"{{{name}}}.parquet")
+    pattern = _table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(load_table(spark, data_dir, name).schema)
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return storage.child(data_dir, f"{name}.parquet")

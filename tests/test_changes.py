@@ -7,6 +7,7 @@ from chargelake.changes.city_counts import CityCounts
 from chargelake.register.schemas import CITY
 from chargelake.sources.keyed_table import KeyedTable
 from chargelake.sources.tables import load_table
+from chargelake.sources.versions import Versions
 from tests.compare import assert_matches_sql
 
 COUNTS_AFTER = f"""
@@ -46,12 +47,13 @@ def test_loads_may_come_twice_and_in_any_order(spark, awkward_data, national, ch
     assert_matches_sql(current.live_points(points.read()), awkward_data, sql.UPSERT_STATION_CHANGES)
 
 
+def stop(*_):
+    raise ConnectionError
+
+
 def test_city_counts_survive_a_stop_and_a_repeated_load(
     spark, awkward_data, national, changes, tmp_path, monkeypatch
 ):
-    def stop(*_):
-        raise ConnectionError
-
     counts, states = CityCounts(spark, str(tmp_path)), current.changed_states(changes, [CITY])
     counts.apply(current.listed_states(national, [CITY]))
     before = sorted(counts.read().collect())
@@ -63,3 +65,15 @@ def test_city_counts_survive_a_stop_and_a_repeated_load(
     for _ in range(2):
         counts.apply(states)
         assert_matches_sql(counts.read(), awkward_data, COUNTS_AFTER)
+
+
+def test_city_counts_follow_points_that_were_merged_before_a_stop(
+    spark, awkward_data, national, changes, tmp_path, monkeypatch
+):
+    counts, states = CityCounts(spark, str(tmp_path)), current.changed_states(changes, [CITY])
+    counts.apply(current.listed_states(national, [CITY]))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Versions, "add", stop)
+        counts.apply(states.where("is_deleted"))
+    counts.apply(states.where("NOT is_deleted"))
+    assert_matches_sql(counts.read(), awkward_data, COUNTS_AFTER)

@@ -40,7 +40,9 @@ def operators_of(plan: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", BUDGETS)
-def test_queries_keep_to_their_scans_and_shuffles(spark, small_data, name):
+def test_queries_keep_to_their_scans_and_shuffles(spark, small_data, monkeypatch, name):
+    # Plan as for large tables: none is small enough to be spread or broadcast.
+    monkeypatch.setattr("chargelake.sources.tables.ROW_GROUP_BYTES", 1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(all_queries()[name](spark, small_data))
     operators, (scans, shuffles) = operators_of(plan), BUDGETS[name]
@@ -49,6 +51,11 @@ def test_queries_keep_to_their_scans_and_shuffles(spark, small_data, name):
     assert not re.search("Python|Cartesian|Broadcast", " ".join(operators))
 
 
+def test_a_small_table_of_files_is_parsed_on_all_cores(spark, small_data):
+    parsed = all_queries()["read_national_files"](spark, small_data)
+    assert parsed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_the_ranking_reads_only_the_columns_it_needs(spark, small_data):
     plan = plan_of(all_queries()["city_ranking"](spark, small_data))
     national, paris = re.findall(r"ReadSchema: struct<(.*)>", plan)

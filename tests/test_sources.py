@@ -236,7 +236,7 @@ def write_without_commit(rows, folder: Path) -> None:
 def test_a_keyed_table_ignores_a_merge_that_was_not_committed(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key", ["at"])
     lost = literal_rows(spark, [("lost", 9)], "key string, at int")
-    write_without_commit(lost, tmp_path / table.next_version() / "full")
+    write_without_commit(lost, tmp_path / "0000000001" / "full")
     with pytest.raises(MissingInputError):
         table.read()
     table.merge(literal_rows(spark, [("a", 1)], "key string, at int"))
