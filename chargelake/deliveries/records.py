@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from chargelake.functions import csv_text
 from chargelake.functions.text import blank_to_null, quoted
@@ -77,15 +77,9 @@ def data_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def read_feed(files: DataFrame, feed: str, schema: StructType, names: Sequence[str]) -> DataFrame:
     """The named columns of one feed's records, in their declared types, behind the ``file_id``."""
-    records = data_records(files.where(F.col("feed") == feed), names).selectExpr("file_id", *names)
-    types = {name: schema[name].dataType for name in names}
-    return records.withColumns(
-        {
-            name: csv_text.field_as(F.col(name), kind)
-            for name, kind in types.items()
-            if kind != StringType()
-        }
-    )
+    records = data_records(files.where(F.col("feed") == feed), names)
+    values = [csv_text.field_as(F.col(name), schema[name].dataType).alias(name) for name in names]
+    return records.select("file_id", *values)
 
 
 def landing_records(files: DataFrame) -> DataFrame:

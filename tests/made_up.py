@@ -65,7 +65,8 @@ def _texts(values: str) -> list[str | None]:
 
 _FLAGS = _texts("true|FALSE|t |Y|no|1|0|oui|2")
 _NOTES = _texts(
-    ' padded |a,b;c|say "hi"|"|two\nlines|cr\r\nlf|back\\|\\"|#hash|🔌 é|' + "long " * 9000
+    ' padded |a,b;c|say "hi"|"|two\nlines|cr\r\nlf|back\\|\\"|#hash|🔌 é|lone\rcr|nul\0|￿|'
+    + "long " * 9000
 )
 # The clocks in Paris skipped the hour of the second moment.
 _MOMENTS = [
