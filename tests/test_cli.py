@@ -1,5 +1,6 @@
 """The command line and its configuration file."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -8,9 +9,11 @@ import pytest
 from chargelake import cli
 from chargelake.config import load_config
 from chargelake.errors import ConfigurationError
+from chargelake.queries import all_queries
 from tests import made_up
 
 EXAMPLE = Path(__file__).parents[1] / "lake.example.toml"
+CATALOGUE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
 @pytest.fixture
@@ -62,6 +65,15 @@ def test_queries_are_listed_shown_and_saved(run, spark, small_data, tmp_path, ca
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 
+def test_a_missing_table_gives_a_message_and_a_status(run, tmp_path, capsys):
+    assert run("query", "top_ten_cities", "--data", tmp_path) == 1
+    assert "table stations not found" in capsys.readouterr().err
+
+
+def test_the_catalogue_describes_every_query():
+    assert re.findall(r"^\| `(\w+)`", CATALOGUE.read_text(), re.MULTILINE) == list(all_queries())
+
+
 @pytest.mark.parametrize("command", ["load-files", "upsert", "stream files", "stream ranking"])
 def test_incremental_jobs_write_their_output(run, awkward_data, tmp_path, command):
     progress = ["--checkpoint", tmp_path / "checkpoint"] if "stream" in command else []
