@@ -46,12 +46,12 @@ class FileLoader:
         # This filter reaches the scan, so the texts that earlier runs loaded are not read again.
         recent = files.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
         unseen = checkpointed(_unseen(recent, ledger))
-        judged, folder = checkpointed(_judge(unseen, ledger)), self._runs.next_folder()
-        to_load = recent.join(judged.where(F.col("status") == LOADED), "file_id", "left_semi")
+        arrivals, folder = checkpointed(_with_status(unseen, ledger)), self._runs.next_folder()
+        to_load = recent.join(arrivals.where(F.col("status") == LOADED), "file_id", "left_semi")
         landed = written(landing_records(to_load), storage.child(folder, _RECORDS))
 
         counts = landed.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
-        entries = judged.withColumn("run_no", F.lit(run_no)).join(counts, "file_id", "left")
+        entries = arrivals.withColumn("run_no", F.lit(run_no)).join(counts, "file_id", "left")
         entries.fillna(0, ["rows_loaded"]).write.parquet(storage.child(folder, _LEDGER))
         log.info("%s: run %d committed", self.path, run_no)
 
@@ -89,7 +89,7 @@ def _unseen(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return seen.where(F.col("run_no").isNull()).drop("run_no")
 
 
-def _judge(unseen: DataFrame, ledger: DataFrame) -> DataFrame:
+def _with_status(unseen: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``status`` and ``copy_of``. A text's original is the file loaded, else the earliest."""
     loaded = ledger.where(F.col("status") == LOADED).select(*unseen.columns)
     contenders = loaded.withColumn("is_new", F.lit(False)).unionByName(

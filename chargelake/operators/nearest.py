@@ -41,10 +41,13 @@ def nearest_candidates(
     grids. Each origin descends through them and keeps only the cells whose box comes at least as
     close as some known target, until no cell holds more than ``leaf_positions``.
     """
-    origin = F.col("origin")
-    known_km = F.min(distance_km(origin, F.col("example"))).over(Window.partitionBy(origin))
+    origin, per_origin = F.col("origin"), Window.partitionBy("origin_hash", "origin")
+    known_km = F.min(distance_km(origin, F.col("example"))).over(per_origin)
     may_hold_nearest = box_gap_km(box_at(origin), F.col("box")) <= known_km + SLACK_KM
 
+    # Origins are few bytes but much work, so Spark must not merge their partitions.
+    cores = origins.sparkSession.sparkContext.defaultParallelism
+    origins = origins.withColumn("origin_hash", F.hash(origin)).repartition(cores, "origin_hash")
     searched, next_cells = origins, _COARSEST.cells_over(area)
     for grid, cells in _pyramid(targets, leaf_positions):
         searched = (
@@ -54,7 +57,7 @@ def nearest_candidates(
             .where("is_open")
         )
         next_cells = finer_cells("cell")
-    return _measured(searched.select(*origins.columns, "cell"), targets, grid)
+    return _measured(searched.select(*origins.columns, "cell"), targets, grid).drop("origin_hash")
 
 
 def _pyramid(targets: DataFrame, leaf_positions: int) -> Iterator[tuple[Grid, DataFrame]]:

@@ -71,11 +71,11 @@ def _linked_cells(
     for depth in range(_MAX_DEPTH + 1):
         placed = spots.select(grid.finer(depth).cell("position").alias("part"), "position")
         few = few_positions if depth < _MAX_DEPTH else math.inf
-        judged = checkpointed(_judge(parts, placed, link_km, few))
-        links = links.union(judged.where("verdict = 'linked'").select("a", "b"))
-        links = links.union(_compare(judged.where("verdict = 'compare'"), placed, link_km))
+        verdicts = checkpointed(_with_verdict(parts, placed, link_km, few))
+        links = links.union(verdicts.where("verdict = 'linked'").select("a", "b"))
+        links = links.union(_compare(verdicts.where("verdict = 'compare'"), placed, link_km))
 
-        undecided = judged.where("verdict = 'divide'")
+        undecided = verdicts.where("verdict = 'divide'")
         if undecided.isEmpty():
             break
         links = checkpointed(links.distinct())
@@ -87,7 +87,7 @@ def _linked_cells(
     return links
 
 
-def _judge(parts: DataFrame, placed: DataFrame, link_km: float, few: float) -> DataFrame:
+def _with_verdict(parts: DataFrame, placed: DataFrame, link_km: float, few: float) -> DataFrame:
     """The pairs of parts that may be linked, with a ``verdict`` from their summaries alone."""
     verdict = (
         F.when(distance_km(F.col("example_a"), F.col("example_b")) <= link_km, "linked")

@@ -24,8 +24,8 @@ def quarantine_faulty(listings: DataFrame, path: str, run_date: date) -> Verdict
     """
     faults, seen = _faults(run_date), Observation()
     counts = [F.count_if(F.col("faults").contains(name)).alias(name) for name in faults]
-    judged = with_coordinates(listings).withColumn("faults", joined_labels(faults))
-    verdicts = write_with_quarantine(judged.observe(seen, *counts), F.col("faults") != "", path)
+    checked = with_coordinates(listings).withColumn("faults", joined_labels(faults))
+    verdicts = write_with_quarantine(checked.observe(seen, *counts), F.col("faults") != "", path)
     log.info("%s: quarantined for %s", path, seen.get)
     return Verdicts(verdicts.accepted.drop("faults"), verdicts.quarantined)
 

@@ -16,8 +16,12 @@ from chargelake.sources.scratch import checkpointed_with
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ROWS_PER_FILE = 5_000_000
 
-# A partitioned write pays per file, not per byte, so even a small one should use every core.
-SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+SPREAD_SMALL_WRITES = {
+    # A partitioned write pays per file, not per byte, so even a small one should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # By default all small input files weigh about the same, and one task gets the largest days.
+    "spark.sql.files.openCostInBytes": "128k",
+}
 # A task whose rows fall into few partitions can keep a file open for each, and need not sort.
 WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
 
@@ -44,7 +48,7 @@ def overwrite_folder(
     counted = grouped.observe(written, F.count("*").alias("rows"))
     writer = _writer(counted, levels).mode("overwrite")
     writer = writer.options(path=path, partitionOverwriteMode="static")
-    with session_settings(spark, SPREAD_SMALL_WRITES if regroup else WRITE_UNSORTED):
+    with session_settings(spark, SPREAD_SMALL_WRITES | ({} if regroup else WRITE_UNSORTED)):
         if table is None:
             writer.save()
         else:

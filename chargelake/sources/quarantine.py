@@ -26,11 +26,11 @@ def write_with_quarantine(rows: DataFrame, is_faulty: Column, path: str) -> Verd
     """
     spark = rows.sparkSession
     storage.require_new(spark, path)
-    judged = rows.withColumn("verdict", F.when(is_faulty, QUARANTINED).otherwise(ACCEPTED))
+    marked = rows.withColumn("verdict", F.when(is_faulty, QUARANTINED).otherwise(ACCEPTED))
     with session_settings(spark, WRITE_UNSORTED):
-        judged.write.partitionBy("verdict").parquet(path)
+        marked.write.partitionBy("verdict").parquet(path)
 
-    both = spark.read.schema(judged.schema).parquet(path)
+    both = spark.read.schema(marked.schema).parquet(path)
     return Verdicts(
         accepted=both.where(F.col("verdict") == ACCEPTED).drop("verdict"),
         quarantined=both.where(F.col("verdict") == QUARANTINED).drop("verdict"),
