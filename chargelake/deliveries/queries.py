@@ -13,6 +13,8 @@ from chargelake.register.schemas import (
     COMMUNE_CODE,
     COORDINATES,
     DELIVERIES,
+    NATIONAL_BLOCKS,
+    NATIONAL_DELIMITER,
     NATIONAL_SCHEMA,
     PARIS_SCHEMA,
     POINT_ID,
@@ -20,6 +22,7 @@ from chargelake.register.schemas import (
     SERVICE_DATE,
     STATION_NAME,
 )
+from chargelake.sources.delimited import read_blocks
 from chargelake.sources.quarantine import write_with_quarantine
 from chargelake.sources.scratch import new_folder
 from chargelake.sources.tables import load_table, load_table_on_all_cores
@@ -32,6 +35,13 @@ def read_national_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.read_feed(files, records.NATIONAL_FEED, NATIONAL_SCHEMA, names)
 
 
+def read_national_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the national file that is stored in blocks, typed and with any fault."""
+    table = load_table_on_all_cores(spark, data_dir, NATIONAL_BLOCKS, "block_id")
+    blocks = table.select(F.lit(NATIONAL_BLOCKS), "block_id", "block_text")
+    return read_blocks(blocks.toDF("file", "start", "text"), NATIONAL_DELIMITER, NATIONAL_SCHEMA)
+
+
 def read_paris_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every semicolon-separated file, in the city register's declared types."""
     files = _files_to_parse(spark, data_dir)

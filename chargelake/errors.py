@@ -19,3 +19,7 @@ class SchemaError(LakeError):
 
 class VerificationError(LakeError):
     """What was read back differs from what was written."""
+
+
+class MalformedFileError(LakeError):
+    """A file cannot be cut into records without losing some of them."""

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     IntegerType,
     IntegralType,
     StringType,
+    TimestampNTZType,
 )
 
 from chargelake.functions.text import first_match
@@ -22,13 +23,15 @@ from chargelake.functions.text import first_match
 _INTEGER = r"([+-]?\d++)(?:\.\d*+)?"
 _NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:[+-]?inf(?:inity)?|nan)"
 _DATE = r"(?!0000)\d{4}(?:-\d{1,2}(?:-\d{1,2}(?s:[T ].*)?)?)?"
+_ZONED_TIME = r"\d:\d\d(?:\.\d*+)?+\s*+[^\d\s:]"
 
 
 def text_as(text: Column, target: DataType) -> Column:
     """Trimmed text as a value of ``target``, or null if it is none.
 
     Integers drop a fraction; numbers take neither a decimal comma nor a unit; booleans are
-    t/true/y/yes/1 and f/false/n/no/0 in any case; dates are yyyy[-m[-d]], ignoring a time.
+    t/true/y/yes/1 and f/false/n/no/0 in any case; dates are yyyy[-m[-d]], ignoring a time;
+    a timestamp with a zone is converted to UTC.
     """
     type_name = target.simpleString()
     match target:
@@ -38,6 +41,10 @@ def text_as(text: Column, target: DataType) -> Column:
             return F.when(text.rlike(_whole_text(_NUMBER)), text.try_cast(type_name))
         case DateType():
             return F.when(text.rlike(_whole_text(_DATE)), text.try_cast(type_name))
+        case TimestampNTZType():
+            micros = F.unix_micros(text.try_cast("timestamp_ltz"))
+            in_utc = F.timestamp_add("microsecond", micros, F.lit("1970-01-01").cast(type_name))
+            return F.when(text.rlike(_ZONED_TIME), in_utc).otherwise(text.try_cast(type_name))
     return text.try_cast(type_name)
 
 

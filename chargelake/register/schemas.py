@@ -24,6 +24,7 @@ PARIS = "paris_stations"
 CHANGES = "station_changes"
 DELIVERIES = "station_files"
 COMMUNES = "communes"
+NATIONAL_BLOCKS = "national_file"
 
 # Columns that the jobs rely on.
 POINT_ID = "id_pdc_itinerance"
@@ -36,6 +37,7 @@ COMMUNE_CODE = "code_insee_commune"
 CITY = "consolidated_commune"
 COORDINATES = "coordonneesxy"
 POWER = "puissance_nominale"
+TARIFF = "tarification"
 SERVICE_DATE = "date_mise_en_service"
 LAST_MODIFIED = "last_modified"
 PUBLISHER = "publisher_id"

@@ -31,6 +31,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, in order of name."""
     file_system, location = locate(spark, pattern)
@@ -51,32 +57,24 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse an output folder that is, holds or lies in the input folder, however it is spelled."""
-    first, second = (child(_qualified(spark, path), "") for path in (source, target))
+    first, second = (child(qualified(spark, path), "") for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ConfigurationError(f"output {target} would overwrite or pollute input {source}")
 
 
 def require_new(spark: SparkSession, path: str) -> None:
     """Refuse an output path at which something lies already."""
-    file_system, location = locate(spark, path)
-    if file_system.exists(location):
+    if exists(spark, path):
         raise ConfigurationError(f"output {path} exists already")
 
 
-def require_only_partitions(spark: SparkSession, path: str, level: str) -> None:
-    """Refuse to replace anything but a folder of ``level=`` partitions and Spark's own markers."""
+def require_only(spark: SparkSession, path: str, prefix: str) -> None:
+    """Refuse to replace a folder unless it holds only ``prefix`` names and Spark's own markers."""
     file_system, location = locate(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     for name in (entry.getPath().getName() for entry in entries):
-        if not name.startswith((f"{level}=", "_", ".")):
-            raise ConfigurationError(f"will not replace {path}: {name} is no partition of the lake")
-
-
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The mean size of the files below a folder; 0 if there are none."""
-    file_system, location = locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+        if not name.startswith((prefix, "_", ".")):
+            raise ConfigurationError(f"will not replace {path}: {name} is no output of this job")
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -85,10 +83,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
-    """Create a small marker file. It fails if the file is there already."""
+def write_marker(spark: SparkSession, path: str, note: str = "", renew: bool = False) -> None:
+    """Create a small marker file. Unless asked to ``renew`` it, one that is there is an error."""
     file_system, location = locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location, renew)) as stream:
         stream.write(note.encode())
 
 
@@ -99,6 +97,7 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full with its scheme, so that it means the same on every machine."""
     file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
