@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,8 @@ from chargelake.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PLACE = "stored_place"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may do without a setting."""
@@ -55,6 +58,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return written(rows, new_folder(rows.sparkSession, label))
 
 
+def stored_in_order(rows: DataFrame, label: str) -> list[DataFrame]:
+    """Like ``stored``, for sorted rows: their ranges in order, each as one sorted partition."""
+    table = stored(rows.withColumn(_PLACE, F.monotonically_increasing_id()), label)
+    firsts = table.groupBy("_metadata.file_path").agg(F.min(_PLACE)).collect()
+    ranges = (
+        table.where(F.col("_metadata.file_path") == path)
+        for path, _ in sorted(firsts, key=itemgetter(1))
+    )
+    in_order = [part.coalesce(1).sortWithinPartitions(_PLACE).drop(_PLACE) for part in ranges]
+    return in_order or [table.drop(_PLACE)]
+
+
 @contextmanager
 def stored_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``stored``, for a large table: the folder made for it is removed after the block."""

@@ -1,100 +1,26 @@
-"""Round trips through files, databases, partitioned folders and keyed tables."""
+"""Round trips through databases, partitioned folders and keyed tables."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from chargelake.errors import ConfigurationError, MissingInputError, SchemaError, VerificationError
-from chargelake.operators.cleaning import blank_empty_text
+from chargelake.errors import ConfigurationError, MissingInputError, VerificationError
 from chargelake.operators.frames import literal_rows
 from chargelake.operators.partitioning import filed_under
 from chargelake.session import session_settings
-from chargelake.sources import delimited, partitioned, scratch, storage
-from chargelake.sources.database import Database, overwrite_table, read_table
-from chargelake.sources.delimited import read_delimited, write_delimited
+from chargelake.sources import partitioned, scratch, storage
+from chargelake.sources.database import ROW_NUMBER, Database, overwrite_table, read_table
 from chargelake.sources.keyed_table import KeyedTable
 from chargelake.sources.quarantine import write_with_quarantine
-from chargelake.sources.tables import load_table
 from chargelake.sources.versions import Versions
-from tests.compare import assert_same_rows, plan_of, rows_of
-
-both_readers = pytest.mark.parametrize("split_files", [False, True], ids=["whole", "split"])
-
-
-def text_file(folder: Path, text: str, name: str = "delivery.csv") -> str:
-    (folder / name).write_bytes(text.encode())
-    return str(folder / name)
-
-
-@both_readers
-@pytest.mark.parametrize(("table", "delimiter"), [("stations", ","), ("paris_stations", ";")])
-def test_delimited_round_trip(spark, awkward_data, tmp_path, table, delimiter, split_files):
-    rows, path = load_table(spark, awkward_data, table), str(tmp_path / "export")
-    write_delimited(rows.repartition(2), path, delimiter)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        read = read_delimited(spark, path, delimiter, rows.schema, split_files)
-        assert read.dtypes == rows.dtypes
-        assert_same_rows(read, rows_of(blank_empty_text(rows)))
-
-
-@both_readers
-def test_the_header_decides_the_columns_and_the_schema_their_types(spark, tmp_path, split_files):
-    path = text_file(tmp_path, '﻿extra;CODE;n\r\n"a\nb";01004;7\r\n\r\n"";2A004;seven\r\n')
-    schema = StructType.fromDDL("n int, code string, absent date")
-    read = read_delimited(spark, path, ";", schema, split_files)
-    assert read.dtypes == [("extra", "string"), ("code", "string"), ("n", "int")]
-    assert_same_rows(read, [("a\nb", "01004", 7), (None, "2A004", None)])
-
-
-def test_types_are_inferred_without_a_schema(spark, tmp_path):
-    read = read_delimited(spark, text_file(tmp_path, "code,kw,free\n01004,7.4,true\n"), ",")
-    assert rows_of(read) == [(1004, 7.4, True)]
-
-
-def test_a_record_may_span_many_splits_of_a_file(spark, tmp_path):
-    notes = [("\n".join(['a,""b""', "", "n,note"] * lines)) for lines in range(1, 12)]
-    records = "".join(f'{number},"{note}"\n' for number, note in enumerate(notes))
-    path, schema = text_file(tmp_path, "n,note\n" + records), StructType.fromDDL("n int")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
-        read = read_delimited(spark, path, ",", schema, split_files=True)
-        assert_same_rows(read, enumerate(note.replace('""', '"') for note in notes))
-
-
-@pytest.mark.parametrize(("large_file_bytes", "is_split"), [(100, True), (10_000, False)])
-def test_only_large_files_are_split(spark, tmp_path, monkeypatch, large_file_bytes, is_split):
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", large_file_bytes)
-    read = read_delimited(spark, text_file(tmp_path, "n\n" + "1\n" * 500), ",")
-    assert ("Scan text" in plan_of(read)) == is_split
-    assert read.count() == 500
-
-
-def test_splitting_refuses_a_stray_quote_rather_than_merge_records(spark, tmp_path):
-    path = text_file(tmp_path, 'n,note\n1,5" plug\n2,x\n3,6" plug\n')
-    with pytest.raises(PySparkException, match="stray quote"):
-        read_delimited(spark, path, ",", StructType.fromDDL("n int"), split_files=True).collect()
-
-
-@both_readers
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, split_files):
-    text_file(tmp_path, "a,b\n1,2\n", "first.csv")
-    text_file(tmp_path, "b,a\n2,1\n", "second.csv")
-    read = read_delimited(spark, str(tmp_path), ",", StructType.fromDDL("a int"), split_files)
-    with pytest.raises(Exception, match="header"):
-        read.collect()
-
-
-def test_a_missing_file_or_a_wrong_delimiter_fails_clearly(spark, tmp_path):
-    with pytest.raises(MissingInputError, match="absent.csv"):
-        read_delimited(spark, str(tmp_path / "absent.csv"), ",")
-    with pytest.raises(SchemaError, match="delimiter"):
-        read_delimited(spark, text_file(tmp_path, "a;b\n"), ",", StructType.fromDDL("a int"))
+from tests.compare import assert_same_rows, rows_of
 
 
 def test_database_round_trip_keeps_what_sql_types_cannot_hold(spark, database):
@@ -113,21 +39,65 @@ def test_database_round_trip_keeps_what_sql_types_cannot_hold(spark, database):
     assert_same_rows(read, rows)
 
 
-def test_even_a_table_of_equal_rows_is_read_in_equal_shares(spark, database):
-    overwrite_table(spark.range(3_000).select(F.lit(1).alias("same")), database, "things")
-    shares = read_table(spark, database, "things").groupBy(F.spark_partition_id()).count()
-    assert [row["count"] for row in shares.collect()] == pytest.approx([1_000] * 3, rel=0.15)
+def shares_of(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_even_a_table_of_equal_rows_is_read_in_equal_ranges_of_its_key(spark, database):
+    uneven = spark.range(0, 9_000, 1, 7).where("id < 2000 OR id >= 8000")
+    overwrite_table(uneven.select(F.lit(1).alias("same")), database, "things")
+    assert shares_of(read_table(spark, database, "things")) == [1_000] * 3
+    keys = spark.read.jdbc(database.url, "things").select(ROW_NUMBER)
+    assert_same_rows(keys, [(number,) for number in range(3_000)])
+    with pytest.raises(Exception, match="duplicate key"):
+        keys.limit(1).write.mode("append").jdbc(database.url, "things")
 
 
-@pytest.mark.parametrize(("split_column", "partitions"), [(None, 1), ("n", 3), ("day", 3)])
-def test_a_table_written_by_others_is_read_whole(spark, database, split_column, partitions):
-    rows = [(n, date(2025, 1, n)) for n in range(1, 30)] + [(None, None)]
-    literal_rows(spark, rows, "n int, day date").write.jdbc(database.url, "theirs")
+@pytest.mark.parametrize("split_column", [None, "n", "day", "at"])
+def test_a_skewed_table_of_others_is_read_whole_and_evenly(spark, database, split_column):
+    moments = {n**3: datetime(2000, 1, 1) + timedelta(days=n * n, seconds=n) for n in range(115)}
+    rows = [(int(n < 999), n, at.date(), at) for n, at in moments.items()] + [(None,) * 4] * 5
+    table = literal_rows(spark, rows, "publisher int, n int, day date, at timestamp_ntz")
+    table.write.jdbc(database.url, "theirs")
     read = read_table(spark, database, "theirs", split_column)
-    assert read.rdd.getNumPartitions() == partitions
+    assert shares_of(read) == [40] * 3
     assert_same_rows(read, rows)
 
 
+@pytest.mark.parametrize(
+    ("schema", "rows"), [("a string", [("x",)]), ("n int", []), ("n int", [(None,), (1,), (1,)])]
+)
+def test_a_table_that_cannot_be_divided_is_still_read_whole(spark, database, schema, rows):
+    literal_rows(spark, rows, schema).write.jdbc(database.url, "theirs")
+    assert_same_rows(read_table(spark, database, "theirs"), rows)
+
+
+def test_mysql_swaps_both_tables_in_one_statement():
+    mysql = Database("jdbc:mysql://db.example/lake")
+    swap, drop = mysql.swap_statements("t_loading", "t", target_exists=True)
+    replaced = drop.removeprefix("DROP TABLE ")
+    assert swap == f"RENAME TABLE t TO {replaced}, t_loading TO t" and replaced.startswith("t_")
+    assert mysql.swap_statements("t_loading", "t", False) == ["RENAME TABLE t_loading TO t"]
+    assert mysql.ranked_values("t", "a`b") == (
+        "SELECT v, ROW_NUMBER() OVER (ORDER BY v) n"
+        " FROM (SELECT `a``b` v FROM t WHERE `a``b` IS NOT NULL) known"
+    )
+
+
+@pytest.mark.parametrize(
+    ("product", "rename"),
+    [("postgresql", "ALTER TABLE new RENAME TO t"), ("sqlserver", "EXEC sp_rename new, t")],
+)
+def test_other_databases_drop_and_rename_in_a_transaction(product, rename):
+    other = Database(f"jdbc:{product}://db.example")
+    assert other.swap_statements("new", "t", target_exists=True) == ["DROP TABLE t", rename]
+
+
+def test_an_error_other_than_a_missing_table_stops_the_swap(spark, database):
+    with pytest.raises(Py4JJavaError, match="executeQuery"):
+        overwrite_table(spark.range(1), database, "select")
+
+
 @pytest.mark.parametrize("faulty_writes", [1, 99])
 def test_rows_doubled_by_a_retried_task_are_noticed(spark, database, monkeypatch, faulty_writes):
     overwrite_table(spark.range(1), database, "things")
@@ -179,7 +149,8 @@ def test_an_overwritten_folder_holds_just_the_new_rows(spark, tmp_path, days):
 
 
 def test_a_folder_that_holds_something_else_is_never_replaced(spark, tmp_path):
-    notes, rows = Path(text_file(tmp_path, "keep me", "notes.txt")), filed(spark, None)
+    notes, rows = tmp_path / "notes.txt", filed(spark, None)
+    notes.write_text("keep me")
     with pytest.raises(ConfigurationError, match="notes.txt"):
         partitioned.overwrite_folder(rows, str(tmp_path))
     with pytest.raises(ConfigurationError, match="exists already"):
@@ -253,6 +224,20 @@ def test_a_new_version_disturbs_no_reader_and_an_unfinished_one_is_skipped(spark
     assert (earlier.count(), versions.latest().count()) == (1, 3)
 
 
+def test_a_merge_lists_no_old_versions_unless_the_pointer_is_lost(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "key", ["at"], delta_share=100.0, max_deltas=2)
+    loads = [literal_rows(spark, [("a", at)], "key string, at int") for at in range(4)]
+    for load in loads[:2]:
+        table.merge(load)
+    with monkeypatch.context() as patch:
+        patch.delattr(storage, "matching")
+        for load in loads[2:]:
+            table.merge(load)
+        assert rows_of(table.read()) == [("a", 3)]
+    storage.write_marker(spark, str(tmp_path / "_recent"), renew=True)
+    assert rows_of(table.read()) == [("a", 3)]
+
+
 def test_a_table_stored_for_now_takes_only_its_own_folder_with_it(spark):
     kept = scratch.stored(spark.range(2), "numbers")
     with scratch.stored_for_now(spark.range(3), "numbers") as passing:
