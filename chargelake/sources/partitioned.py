@@ -15,6 +15,8 @@ from chargelake.sources.scratch import checkpointed_with
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ROWS_PER_FILE = 5_000_000
+SMALL_FILE_BYTES = 32 * 2**20
+FROM_SMALL_FILE = "from_small_file"
 
 SPREAD_SMALL_WRITES = {
     # A partitioned write pays per file, not per byte, so even a small one should use every core.
@@ -27,11 +29,7 @@ WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
 
 
 def overwrite_folder(
-    rows: DataFrame,
-    path: str,
-    levels: Sequence[str] = DAY_LEVELS,
-    table: str | None = None,
-    regroup: bool = True,
+    rows: DataFrame, path: str, levels: Sequence[str] = DAY_LEVELS, table: str | None = None
 ) -> int:
     """Replace a whole partitioned folder by ``rows`` and return how many were written.
 
@@ -39,26 +37,35 @@ def overwrite_folder(
     replaces that external table in the session's catalog, be it in memory or a Hive metastore.
 
     Rows are regrouped first: a small partition becomes one file, and a huge one, such as the run
-    date that takes all undated rows, is split among many tasks. Rows read from files that are
-    partitioned the same way can do without ``regroup``, and so without any shuffle.
+    date that takes all undated rows, is split among many tasks. Of rows ``with_file_size``, only
+    those from small files are; a large file is already a good one and is copied with no shuffle.
     """
     spark, written = rows.sparkSession, Observation()
-    storage.require_only_partitions(spark, path, levels[0])
-    grouped = rows.hint("rebalance", *levels) if regroup else rows
+    storage.require_only(spark, path, f"{levels[0]}=")
+    grouped, settings = rows.hint("rebalance", *levels), SPREAD_SMALL_WRITES
+    if FROM_SMALL_FILE in rows.columns:
+        small = rows.where(F.col(FROM_SMALL_FILE)).hint("rebalance", *levels)
+        grouped = small.union(rows.where(~F.col(FROM_SMALL_FILE))).drop(FROM_SMALL_FILE)
+        settings = SPREAD_SMALL_WRITES | WRITE_UNSORTED
     counted = grouped.observe(written, F.count("*").alias("rows"))
     writer = _writer(counted, levels).mode("overwrite")
     writer = writer.options(path=path, partitionOverwriteMode="static")
-    with session_settings(spark, SPREAD_SMALL_WRITES | ({} if regroup else WRITE_UNSORTED)):
+    with session_settings(spark, settings):
         if table is None:
             writer.save()
         else:
             writer.saveAsTable(table)
     row_count = written.get["rows"]
     if row_count == 0:
-        replace_null_partition(rows.limit(0), path, levels)
+        replace_null_partition(grouped.limit(0), path, levels)
     return row_count
 
 
+def with_file_size(landed: DataFrame) -> DataFrame:
+    """Note for ``overwrite_folder`` whether each row of a folder of days is from a small file."""
+    return landed.withColumn(FROM_SMALL_FILE, F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+
+
 def append_by_day(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to their day partitions as new files; all other files stay untouched."""
     with session_settings(rows.sparkSession, SPREAD_SMALL_WRITES):

@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from chargelake.plans.bronze import land_by_day
 from chargelake.sources.database import overwrite_table, read_table
-from chargelake.sources.partitioned import overwrite_folder, read_folder
+from chargelake.sources.partitioned import FROM_SMALL_FILE, overwrite_folder, read_folder
 from tests.compare import assert_same_rows
 
 ROW_COUNT = 900
@@ -36,7 +37,8 @@ def test_landing_holds_each_row_once(flaky_rows, tmp_path):
 
 def test_files_and_counts_of_a_failed_writer_are_discarded(spark, flaky_rows, tmp_path):
     levels = ["date_mise_en_service"]
-    assert overwrite_folder(flaky_rows, str(tmp_path), levels, regroup=False) == ROW_COUNT
+    unshuffled = flaky_rows.withColumn(FROM_SMALL_FILE, F.lit(False))
+    assert overwrite_folder(unshuffled, str(tmp_path), levels) == ROW_COUNT
     assert_same_rows(read_folder(spark, str(tmp_path)).select("id"), EVERY_ID)
 
 
