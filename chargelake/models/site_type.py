@@ -1,47 +1,36 @@
 """The site type of a listing, by naive Bayes over its other traits.
 
-The model is made of counts. It takes one pass to learn, its size does not depend on the number of
-rows, and it comes out the same however they are partitioned.
+The model is a table of counts, learnt in one pass and applied by a join. It holds every label,
+however many there are, and comes out the same however the rows are partitioned.
 """
 
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.functions.text import fold_case
 from chargelake.models.features import flag, kind_of_place, modified_before
-from chargelake.operators.ranking import most_rows_first
+from chargelake.operators.frames import join_null_safe
+from chargelake.operators.latest import greatest_per_key
 from chargelake.register.listings import with_power
 from chargelake.register.schemas import OPERATOR, POINT_ID, SITE_TYPE
-from chargelake.sources.scratch import checkpointed
+from chargelake.sources.scratch import checkpointed, stored
 
 log = logging.getLogger(__name__)
 
-# Together these bound the model that every task receives to 64 MB.
-MAX_SITE_TYPES = 256
-_HASHED_FEATURES = 2**15
-
 _SMOOTHING = 0.05
 
 
 def predict_site_types(national: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the typed listings older than ``cutoff``; give all others a ``predicted_type``."""
-    traits = _traits()
     is_example = (modified_before(cutoff) & _is_typed()).alias("is_example")
-    listings = with_power(national).select(
-        POINT_ID, SITE_TYPE, is_example, *[trait.alias(name) for name, trait in traits.items()]
-    )
-    examples = checkpointed(listings.where("is_example").groupBy(SITE_TYPE, *traits).count())
-    others, model = listings.where("NOT is_example"), _fit(examples, list(traits))
-    if model is None:
-        predicted = others.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        predicted = model.transform(others)
+    listings = with_power(national).select(POINT_ID, SITE_TYPE, is_example, _traits())
+    examples = stored(listings.where("is_example").groupBy(SITE_TYPE, "traits").count(), "examples")
+    others = checkpointed(listings.where("NOT is_example"))
+    answers = _likeliest_types(others.select("traits").distinct(), examples)
+    predicted = join_null_safe(others, answers, ["traits"], "left")
     predicted = checkpointed(predicted.select(POINT_ID, SITE_TYPE, "predicted_type"))
     log.info("site type: accuracy %s on the typed rows left out", accuracy(predicted))
     return predicted
@@ -57,31 +46,43 @@ def _is_typed() -> Column:
     return (F.col(SITE_TYPE) != "").eqNullSafe(True)
 
 
-def _traits() -> dict[str, Column]:
-    return {
+def _traits() -> Column:
+    """A hash of each trait's name and value; a missing value is one of its own."""
+    traits = {
         "place": kind_of_place(),
         "operator": fold_case(F.col(OPERATOR)),
-        "power": F.floor(2 * F.log2("kw")).cast("string"),
+        "power": F.floor(2 * F.log2("kw")),
         "hours": fold_case(F.col("horaires")),
         "access": fold_case(F.col("condition_acces")),
         "is_free": flag("gratuit"),
     }
+    hashes = [F.xxhash64(F.lit(name), value) for name, value in traits.items()]
+    return F.array(hashes).alias("traits")
 
 
-def _fit(examples: DataFrame, traits: list[str]) -> PipelineModel | None:
-    """The model learnt from counted examples, or None if there are none.
+def _likeliest_types(profiles: DataFrame, examples: DataFrame) -> DataFrame:
+    """The ``predicted_type`` for each distinct array of ``traits``, given counted examples.
 
-    Should publishers put free text in the column, only its commonest values become answers.
+    A type's log likelihood is its ``floor``, reached when no trait was ever seen with it, plus a
+    ``gain`` for each trait that was. Of the types without any gain, only the highest floor can win.
     """
-    per_type = examples.groupBy(SITE_TYPE).agg(F.sum("count").alias("count"))
-    commonest = per_type.orderBy(*most_rows_first(SITE_TYPE)).take(MAX_SITE_TYPES)
-    labels = sorted(row[SITE_TYPE] for row in commonest)
-    if not labels:
-        return None
-    indexer = StringIndexerModel.from_labels(labels, SITE_TYPE, "label", handleInvalid="skip")
-    stages = [
-        FeatureHasher(inputCols=traits, outputCol="features", numFeatures=_HASHED_FEATURES),
-        NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(examples))
+    seen = examples.select(SITE_TYPE, "count", F.posexplode("traits").alias("place", "trait"))
+    variety = sorted(seen.groupBy("place").agg(F.count_distinct("trait")).collect())
+    rows = F.sum("count")
+    floor = F.log(rows) - sum(F.log(rows + _SMOOTHING * values) for _, values in variety)
+    floors = examples.groupBy(SITE_TYPE).agg(_in_millionths(floor).alias("floor"))
+    gain = _in_millionths(F.log1p(rows / _SMOOTHING)).alias("gain")
+    gains = seen.groupBy("trait", SITE_TYPE).agg(gain).join(floors, SITE_TYPE)
+    # Every profile also gets a null trait, which brings in the type with the highest floor.
+    fallback = floors.orderBy(F.desc("floor"), F.desc(SITE_TYPE)).limit(1)
+    model = stored(gains.unionByName(fallback.withColumn("gain", F.lit(0)), True), "site-types")
+    traits = profiles.withColumn("trait", F.expr("explode(array_append(traits, bigint(NULL)))"))
+    likelihood = (F.max("floor") + F.sum("gain")).alias("likelihood")
+    scored = join_null_safe(traits, model, ["trait"]).groupBy("traits", SITE_TYPE).agg(likelihood)
+    best = greatest_per_key(scored, ["traits"], ["likelihood"])
+    return best.select("traits", F.col(SITE_TYPE).alias("predicted_type"))
+
+
+def _in_millionths(value: Column) -> Column:
+    """As a whole number, so that a sum does not depend on its order."""
+    return F.round(value * 1e6).cast("long")

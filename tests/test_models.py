@@ -101,9 +101,16 @@ def test_one_example_is_enough_and_none_gives_null(spark, model, only_answer):
 
 
 def test_free_text_among_the_site_types_does_not_stop_the_model(spark):
-    labels = ["Voirie"] * 50 + [f"Note {number}" for number in range(site_type.MAX_SITE_TYPES + 9)]
+    labels = ["Voirie"] * 50 + [f"Note {number}" for number in range(265)]
     old = {"last_modified": datetime(2024, 1, 1)}
     examples = [old | {"implantation_station": label, "nom_station": label} for label in labels]
     national = made_up.frame(spark, "stations", [*examples, {"nom_station": "Voirie"}])
     predicted = site_type.predict_site_types(national, TRAINING_CUTOFF)
     assert rows_of(predicted) == [(None, None, "Voirie")]
+
+
+def test_each_of_600_site_types_can_be_predicted(spark):
+    rows = [{"implantation_station": f"Type {n}", "nom_operateur": f"Op {n}"} for n in range(600)]
+    examples = [row | {"last_modified": datetime(2024, 1, 1)} for row in rows + rows[:50] * 3]
+    national = made_up.frame(spark, "stations", examples + rows)
+    assert site_type.accuracy(site_type.predict_site_types(national, TRAINING_CUTOFF)) == 1
