@@ -8,30 +8,45 @@ that very many stations share costs no more than a rare one, and no pairs of sta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.text import fold_accents
+from chargelake.functions.text import first_match, fold_accents
 from chargelake.geography.positions import with_repaired_position
 from chargelake.operators.cleaning import blank_empty_text
 from chargelake.operators.grid import Grid
 from chargelake.operators.latest import greatest_per_key
 from chargelake.register.listings import COUNTRY, has_id
+from chargelake.register.merge import PARIS_CODE
 from chargelake.register.schemas import ADDRESS, COORDINATES, STATION_ID, STATION_NAME
 from chargelake.sources.scratch import stored
 
-# Evidence that must agree, and the confidence it gives. A name alone is not enough. Neighbours on
-# a site share address and position, so those two count only where a name is missing.
+# The parts of a description that may be missing. A rule can ask that one side lacks one.
+_OPTIONAL = ("name", "position", "department")
+_SIDES = ("paris", "national")
+
+# Ways for two stations to be in one town. Only where neither position nor department can be
+# compared is the town taken on trust.
+_SAME_TOWN = [
+    ("area",),
+    ("department",),
+    *((f"{one}_lacks_position", f"{other}_lacks_department") for one in _SIDES for other in _SIDES),
+]
+
+# Evidence that must agree, and the confidence it gives. A name alone is not enough; its gist is the
+# name without small words. Neighbours on a site share address and position, so those two count only
+# where a name is missing.
 RULES = {
     ("name", "address", "spot"): 1.0,
     ("name", "address", "block"): 0.97,
-    ("name", "address"): 0.93,
+    **{("name", "address", *town): 0.93 for town in _SAME_TOWN},
     ("name", "spot"): 0.9,
+    ("gist", "address", "block"): 0.85,
     ("name", "block"): 0.8,
-    ("name", "street"): 0.7,
-    ("address", "spot", "national_unnamed"): 0.6,
-    ("address", "spot", "paris_unnamed"): 0.6,
+    ("gist", "spot"): 0.75,
+    **{("name", "street", *town): 0.7 for town in _SAME_TOWN},
+    **{("address", "spot", f"{side}_lacks_name"): 0.6 for side in _SIDES},
 }
 
-# Two positions agree on a spot or block if they lie in the same or adjacent cells of this size.
-CELL_KM = {"spot": 0.015, "block": 0.06}
+# Two positions agree on one of these if they lie in the same or adjacent cells of its size.
+CELL_KM = {"spot": 0.015, "block": 0.06, "area": 1.0}
 
 # The share of its confidence that a match keeps if several stations fit equally well.
 AMBIGUITY_FACTOR = 0.5
@@ -57,17 +72,20 @@ ABBREVIATIONS = {
     "ste": "sainte",
 }
 
+# French articles and prepositions, which one register may write and the other leave out.
+SMALL_WORDS = ("a", "au", "aux", "d", "de", "des", "du", "en", "et", "l", "la", "le", "les", "sur")
+
 # What surrounds the name proper: a network's prefix before a bar, and details after a comma.
 _AROUND_NAME = r"(?s)^[^|]*+\||,.*"
 # What follows the street: the postal code and the town.
 _AFTER_STREET = r"(?s)(?<=\p{L})[\s.]*?(?:[,;\n]|\d{5}\b).*"
+_POSTAL_CODE = r"(?<=[\s,;])(\d\d)\d{3}\b"
+_ENDS_IN_PARIS = r"(?i)[,;\n]\s*paris\b"
 
 
 def match_stations(paris: DataFrame, national: DataFrame) -> DataFrame:
     """Per city station: the ``national_station`` that is the same, if any, and a ``score``."""
-    unnamed, always = F.when(F.col("name").isNull(), True), F.lit(True)
-    known = _evidence(national).withColumns({"national_unnamed": unnamed, "paris_unnamed": always})
-    sought = _evidence(paris).withColumns({"national_unnamed": always, "paris_unnamed": unnamed})
+    known, sought = _evidence(national, "national"), _evidence(paris, "paris")
     sought_keys = stored(_match_keys(sought, steps=[-1, 0, 1]), "sought-keys")
     found_keys = stored(
         _match_keys(known, steps=[0])
@@ -89,7 +107,7 @@ def match_stations(paris: DataFrame, national: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(register: DataFrame) -> DataFrame:
+def _evidence(register: DataFrame, own_side: str) -> DataFrame:
     """Each way that a station is described, with its texts and position in a comparable form."""
     described = register.where(has_id(STATION_ID))
     described = described.select(STATION_ID, STATION_NAME, ADDRESS, COORDINATES).distinct()
@@ -99,12 +117,25 @@ def _evidence(register: DataFrame) -> DataFrame:
             STATION_ID,
             _spaced_words(STATION_NAME, without=_AROUND_NAME).alias("name"),
             _spaced_words(ADDRESS, without=_AFTER_STREET).alias("address"),
-            F.struct("lon", "lat").alias("position"),
+            F.when(F.isnotnull("lon"), F.struct("lon", "lat")).alias("position"),
+            _department(F.col(ADDRESS)).alias("department"),
         )
-        .withColumns({text: _run_together(F.col(text)) for text in ("name", "address")})
+        .withColumn("gist", F.regexp_replace("name", f" (?:{'|'.join(SMALL_WORDS)}) ", ""))
+        .withColumns({text: _run_together(F.col(text)) for text in ("name", "gist", "address")})
         .withColumn("street", F.regexp_replace("address", r"^\d+", ""))
     )
-    return blank_empty_text(comparable)
+    # What the other side lacks is for that side to say.
+    lacking = {
+        f"{side}_lacks_{part}": F.when(F.isnull(part) | (side != own_side), True)
+        for side in _SIDES
+        for part in _OPTIONAL
+    }
+    return blank_empty_text(comparable).withColumns(lacking)
+
+
+def _department(address: Column) -> Column:
+    in_paris = F.when(address.rlike(_ENDS_IN_PARIS), PARIS_CODE[:2])
+    return F.coalesce(first_match(address, _POSTAL_CODE), in_paris)
 
 
 def _spaced_words(column: str, without: str) -> Column:
