@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelake.operators.frames import fingerprint, join_null_safe
+from chargelake.sources.scratch import stored
 
 
 def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
@@ -15,29 +16,34 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
     Each row gets an exponentially distributed ticket and the lowest tickets win. Equal rows
     cannot be told apart by a hash, so their lowest tickets are drawn directly: among n copies,
     the i-th lowest exceeds the one before by an exponential variate divided by n - i + 1.
+
+    The draw is made on fingerprints, and only the winners' other columns are fetched.
     """
-    content, copies = F.xxhash64(*fingerprint(rows.columns), F.lit(seed)), F.col("copies")
+    marked = rows.withColumn("content", F.struct(*fingerprint(rows.columns)))
+    copies = F.col("copies")
     entrants = (
-        rows.groupBy(*rows.columns)
+        marked.groupBy(key, "content")
         .agg(F.count("*").alias("copies"))
-        .withColumn("content", content)
+        .withColumn("luck", F.xxhash64("content", F.lit(seed)))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
     )
     ticket = F.aggregate(
         F.sequence(F.lit(1), "copy_no"),
         F.lit(0.0),
-        lambda lower, i: lower + _exponential(F.xxhash64("content", i)) / (copies - i + 1),
+        lambda lower, i: lower + _exponential(F.xxhash64("luck", i)) / (copies - i + 1),
     )
     # Spark applies this bound in every task before the shuffle, so a huge group sends few rows.
     draw_no = F.row_number().over(Window.partitionBy(key).orderBy("ticket", "content"))
     drawn = (
         entrants.withColumn("ticket", ticket)
-        .select(*rows.columns, draw_no.alias("draw_no"))
+        .select("content", draw_no.alias("draw_no"))
         .where(F.col("draw_no") <= size)
     )
+    drawn = stored(drawn, "drawn")
+    winners = marked.join(drawn, "content", "left_semi").distinct().join(drawn, "content")
     sizes = rows.groupBy(key).agg(F.count("*").alias("group_rows"))
     weight = F.col("group_rows") / F.least("group_rows", F.lit(size))
-    return join_null_safe(drawn, sizes, [key]).withColumn("weight", weight)
+    return join_null_safe(winners.drop("content"), sizes, [key]).withColumn("weight", weight)
 
 
 def _exponential(random_bits: Column) -> Column:

@@ -33,8 +33,8 @@ class KeyedTable:
 
     def version(self) -> str | None:
         """The name of the last committed merge, or None for a table that has had none."""
-        folders = self._live_folders()
-        return storage.name_of(storage.parent_of(folders[-1])) if folders else None
+        newest = next(self._versions.newest_first(_FULL, _DELTA), None)
+        return newest and storage.name_of(storage.parent_of(newest))
 
     def read(self) -> DataFrame:
         """The current row of every key. Keys that no delta touches are not regrouped."""
@@ -60,8 +60,7 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to expire."""
-        live = self._live_folders()
-        return [folder for folder in self._versions.committed("*") if folder < live[0]]
+        return self._versions.committed("*")[: -len(self._live_folders())]
 
     @property
     def _versions(self) -> Versions:
@@ -86,6 +85,9 @@ class KeyedTable:
 
     def _live_folders(self) -> list[str]:
         """The last full copy and the deltas after it."""
-        folders = self._versions.committed("*")
-        copies = [place for place, folder in enumerate(folders) if folder.endswith(_FULL)]
-        return folders[copies[-1] :] if copies else []
+        folders = []
+        for folder in self._versions.newest_first(_FULL, _DELTA):
+            folders.append(folder)
+            if folder.endswith(_FULL):
+                return folders[::-1]
+        return []

@@ -1,5 +1,6 @@
 """Numbered Parquet folders that are written once and never changed or removed."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from chargelake.errors import MissingInputError
 from chargelake.sources import storage
 
 _NUMBERED = "[0-9]*"
+_POINTER = "_recent"
 
 
 @dataclass(frozen=True)
@@ -16,6 +18,9 @@ class Versions:
 
     A folder counts only once its write is committed, and a write that stopped keeps its number.
     Readers therefore never see half a version, and a second try has nothing to clear away.
+
+    A pointer to a recent number spares listing all versions. It is only a hint: newer ones are
+    found by counting on from it, and without it the folder is listed.
     """
 
     spark: SparkSession
@@ -27,10 +32,17 @@ class Versions:
 
     def latest(self) -> DataFrame:
         """The rows of the newest committed version."""
-        folders = self.committed()
-        if not folders:
+        folder = next(self.newest_first(""), None)
+        if folder is None:
             raise MissingInputError(f"nothing has been stored at {self.path}")
-        return self.spark.read.parquet(folders[-1])
+        return self.spark.read.parquet(folder)
+
+    def newest_first(self, *parts: str) -> Iterator[str]:
+        """The committed ``parts`` of each version, looked for only as far as they are wanted."""
+        for number in range(self._last_number(), 0, -1):
+            for folder in (storage.child(self._folder(number), part) for part in parts):
+                if storage.exists(self.spark, storage.child(folder, storage.SUCCESS_MARKER)):
+                    yield folder
 
     def committed(self, *parts: str) -> list[str]:
         """The committed version folders, or those named by ``parts`` below them, oldest first."""
@@ -38,6 +50,24 @@ class Versions:
 
     def next_folder(self) -> str:
         """The folder for the next version, which nothing has written to yet."""
-        used = storage.matching(self.spark, storage.child(self.path, _NUMBERED))
-        number = int(storage.name_of(used[-1])) + 1 if used else 1
+        last = self._last_number()
+        if last:
+            storage.write_marker(self.spark, self._pointer, str(last), renew=True)
+        return self._folder(last + 1)
+
+    @property
+    def _pointer(self) -> str:
+        return storage.child(self.path, _POINTER)
+
+    def _folder(self, number: int) -> str:
         return storage.child(self.path, f"{number:010d}")
+
+    def _last_number(self) -> int:
+        has_pointer = storage.exists(self.spark, self._pointer)
+        number = int(has_pointer and storage.read_marker(self.spark, self._pointer) or 0)
+        if not storage.exists(self.spark, self._folder(number)):
+            used = storage.matching(self.spark, storage.child(self.path, _NUMBERED))
+            return int(storage.name_of(used[-1])) if used else 0
+        while storage.exists(self.spark, self._folder(number + 1)):
+            number += 1
+        return number

@@ -1,5 +1,6 @@
 """Streams that append: delivered files and changes to bronze, and the merged sources to silver."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from chargelake.register.merge import merged_listings
 from chargelake.register.schemas import SERVICE_DATE
 from chargelake.streaming.target import RunningStream, StreamTarget
 
-_CHANGES_PER_WRITER = 2**22
+_CORES_PER_DAY_WRITER = 8
 
 
 def ingest_files(files: DataFrame, target: StreamTarget, run_date: date) -> RunningStream:
@@ -23,16 +24,21 @@ def ingest_files(files: DataFrame, target: StreamTarget, run_date: date) -> Runn
     return target.append(filed.hint("rebalance", *levels), levels)
 
 
-def land_changes(changes: DataFrame, target: StreamTarget) -> RunningStream:
+def land_changes(
+    changes: DataFrame, target: StreamTarget, writers_per_day: int | None = None
+) -> RunningStream:
     """Land each change once, cleaned, by commissioning day or else the day it was received.
 
     A repeat may come any time later, so there is no watermark and every id seen stays in state.
+    A stream with state cannot rebalance, so each day is dealt to ``writers_per_day`` tasks, by
+    default one for every eight cores. That is also the most files that a batch adds to a day.
     """
     cleaned = blank_placeholder_dates(changes.dropDuplicates(["change_id"]))
     filed = with_partition_date(cleaned, SERVICE_DATE, F.col("received_at").cast("date"))
-    # A stream with state cannot rebalance. Ids are unique by now, so their ranges split a hot day.
-    id_range = F.floor(F.col("change_id") / _CHANGES_PER_WRITER)
-    return target.append(filed.repartition(*DAY_LEVELS, id_range), DAY_LEVELS)
+    cores = changes.sparkSession.sparkContext.defaultParallelism
+    writers = writers_per_day or math.ceil(cores / _CORES_PER_DAY_WRITER)
+    writer = F.pmod(F.xxhash64("change_id"), writers)
+    return target.append(filed.repartition(*DAY_LEVELS, writer), DAY_LEVELS)
 
 
 def merge_streams(national: DataFrame, paris: DataFrame, target: StreamTarget) -> RunningStream:

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from chargelake.operators import sampling
 from chargelake.plans.bronze import land_by_day
 from chargelake.queries import all_queries
 from chargelake.session import session_settings
@@ -72,3 +73,11 @@ def test_a_date_range_prunes_partitions(spark, awkward_data, tmp_path):
     plan = plan_of(read_date_range(spark, str(tmp_path), date(2024, 11, 15), date(2025, 2, 14)))
     assert re.search(r"PartitionFilters: \[.*make_date", plan)
     assert "Filter" not in operators_of(plan)
+
+
+def test_a_sample_is_drawn_without_shuffling_the_rows(spark, small_data, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sampling, "stored", lambda rows, _: plans.append(plan_of(rows)) or rows)
+    all_queries()["audit_sample_per_publisher"](spark, small_data)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans[0])
+    assert shuffled and not any("coordonneesxy" in columns for columns in shuffled)

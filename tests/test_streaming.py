@@ -80,3 +80,13 @@ def test_a_stream_with_an_interval_follows_new_files(spark, tmp_path):
         assert_same_rows(stream.read(), [("Lyon", 2, 1), ("Paris", 1, 2)])
     finally:
         stream.query.stop()
+
+
+@pytest.mark.parametrize("spacing", [1, 10**12])
+def test_the_files_of_a_day_do_not_depend_on_how_ids_are_spaced(spark, tmp_path, spacing):
+    rows = [{"change_id": n * spacing, "date_mise_en_service": "2025-01-01"} for n in range(200)]
+    data = made_up.write_data_folder(tmp_path / "data", station_changes=rows)
+    target = StreamTarget(str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    stream = landing.land_changes(stream_table(spark, data, CHANGES), target, writers_per_day=2)
+    assert stream.result().count() == 200
+    assert len(list(tmp_path.glob("output/*/*/*/*.parquet"))) <= 2
