@@ -1,41 +1,19 @@
-"""What the operators need from a cluster: their code on every executor, and shared storage."""
+"""What the operators need from a cluster: shared storage, and work for every core."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, closing, contextmanager
-from pathlib import Path
-from weakref import WeakSet
+from contextlib import ExitStack, contextmanager
 
 from pyarrow import fs
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.session import session_settings
 from chargelake.sources import storage
-from chargelake.sources.scratch import new_folder, stored_for_now
+from chargelake.sources.scratch import stored_for_now
 from chargelake.sources.tables import ROW_GROUP_BYTES
 
 Store = Callable[[DataFrame, str], DataFrame]
 
 _DROP_SHUFFLES_WHEN_DONE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package, also those that start later. It is sent only once."""
-    if spark.sparkContext in _supplied:
-        return
-    package, packed = Path(__file__).resolve().parents[1], io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, package.name)}.zip"
-    file_system, location = storage.locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(packed.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
 
 
 @contextmanager
@@ -59,12 +37,6 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * ROW_GROUP_BYTES else rows
 
 
-def full_path(spark: SparkSession, path: str) -> str:
-    """A path with its scheme, so that it means the same on every machine."""
-    file_system, location = storage.locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """For use inside a task: the file system of a full path, and the path within it."""
     if path.startswith(("file:", "/")):

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from chargelake.errors import ConfigurationError
 from chargelake.llm.arrays import unite
 from chargelake.llm.rows import document_key, text_of, unused_name
-from chargelake.llm.runtime import ship_package, working_tables
+from chargelake.llm.runtime import working_tables
 from chargelake.operators.components import connected_components
 from chargelake.operators.frames import with_group_totals
+from chargelake.shipping import ship_package
 from chargelake.sources.scratch import stored
 
 SEED = 42

@@ -28,9 +28,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargelake.errors import VerificationError
 from chargelake.llm.rows import column, text_of
-from chargelake.llm.runtime import full_path, open_store, ship_package, working_tables
+from chargelake.llm.runtime import open_store, working_tables
 from chargelake.llm.warc_records import Capture, Record, compressed_record, read_records
 from chargelake.operators.frames import join_null_safe
+from chargelake.shipping import ship_package
 from chargelake.sources import storage
 
 Item = TypeVar("Item")
@@ -84,7 +85,7 @@ def write_archive(
     spark = pages.sparkSession
     storage.require_new(spark, folder)
     ship_package(spark)
-    folder, payload = full_path(spark, folder), text_of(html_column).cast("binary")
+    folder, payload = storage.qualified(spark, folder), text_of(html_column).cast("binary")
     page_id, url = column(id_column).cast("long"), F.make_valid_utf8(text_of(url_column))
     records = pages.select(
         _sort_key(url, page_id, payload).alias("order"),
@@ -119,7 +120,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of each ``Record`` of an archive. A damaged or shortened file fails the read."""
     ship_package(spark)
-    manifest, folder = read_manifest(spark, folder), full_path(spark, folder)
+    manifest, folder = read_manifest(spark, folder), storage.qualified(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
