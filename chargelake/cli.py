@@ -14,13 +14,18 @@ from chargelake.changes.current import changed_states, listed_states, point_tabl
 from chargelake.config import LakeConfig, load_config, today
 from chargelake.deliveries.loading import FileLoader
 from chargelake.errors import LakeError
+from chargelake.exports.star import StarSchema
+from chargelake.exports.station_map import export_map
 from chargelake.plans.feed import run_feed
 from chargelake.plans.maintenance import repair_day_first_dates, rewrite_by_month
 from chargelake.plans.run import LAYERS, run_layers
+from chargelake.plans.silver import reopen_silver
 from chargelake.plans.status import output_status
 from chargelake.queries import all_queries
-from chargelake.register.schemas import CHANGES, DELIVERIES, NATIONAL, PARIS
+from chargelake.register.merge import load_listings
+from chargelake.register.schemas import CHANGES, COMMUNES, DELIVERIES, NATIONAL, PARIS
 from chargelake.session import build_session
+from chargelake.sources.storage import qualified
 from chargelake.sources.tables import load_table, stream_table
 from chargelake.streaming import landing, live_tables
 from chargelake.streaming.target import StreamTarget
@@ -73,6 +78,7 @@ def _parser() -> Parser:
     for layer in LAYERS:
         add(layer, _run_one_layer, f"run the {layer} layer alone", lake, dated)
     add("status", _status, "show the outputs that are up to date for the run date", lake, dated)
+    add("reopen", _reopen, "put the silver folder back into the catalog", lake, dated)
 
     repair = add("repair", _repair, "move day-first dates out of a folder's null partition")
     repair.add_argument("folder")
@@ -85,6 +91,12 @@ def _parser() -> Parser:
     upsert = add("upsert", _upsert, "merge changes into the table of current points", data)
     upsert.add_argument("--output", required=True, help="the table; begun from the national rows")
 
+    star = add("star", _star, "publish the listings as a star schema for reporting tools", data)
+    star.add_argument("--output", required=True, help="the folder for the tables' files")
+    star.add_argument("--namespace", default="default", help="the tables' catalog database")
+    station_map = add("map", _map, "export the stations as GeoJSON, one feature per line", data)
+    station_map.add_argument("--output", required=True, help="the folder to replace")
+
     stream = add("stream", _stream, "start or resume a streaming job", data, dated)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--output", required=True)
@@ -124,6 +136,10 @@ def _status(options: Options) -> None:
     output_status(*_lake(options)).show(truncate=False)
 
 
+def _reopen(options: Options) -> None:
+    reopen_silver(*_lake(options))
+
+
 def _repair(options: Options) -> None:
     repair_day_first_dates(_session(options), options.folder)
 
@@ -145,6 +161,16 @@ def _upsert(options: Options) -> None:
     points.merge(changed_states(load_table(spark, options.data, CHANGES)))
 
 
+def _star(options: Options) -> None:
+    spark = _session(options)
+    star = StarSchema(spark, qualified(spark, options.output), options.namespace)
+    star.publish(load_listings(spark, options.data), load_table(spark, options.data, COMMUNES))
+
+
+def _map(options: Options) -> None:
+    export_map(load_listings(_session(options), options.data), options.output)
+
+
 def _stream(options: Options) -> None:
     spark, (start, tables) = _session(options), STREAMS[options.job]
     if start is landing.ingest_files:

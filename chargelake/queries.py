@@ -16,6 +16,7 @@ PACKAGES = (
     "reports",
     "geography",
     "models",
+    "exports",
     "streaming",
 )
 

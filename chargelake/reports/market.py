@@ -1,18 +1,19 @@
-"""Who operates the charge points, and how powerful they are."""
+"""Who operates the charge points, how powerful they are and what their energy costs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.text import fold_case
+from chargelake.functions.text import first_match, fold_case
 from chargelake.operators.medians import exact_medians
 from chargelake.operators.ranking import commonest
 from chargelake.register.listings import FAST_KW, MEDIUM_KW, with_power
-from chargelake.register.schemas import CITY, OPERATOR
+from chargelake.register.schemas import CITY, OPERATOR, TARIFF
 
 QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 
 # The rank of an estimated quantile is off by at most the inverse of this.
 _QUANTILE_ACCURACY = 2_000
+_PRICE_PER_KWH = r"(?i)(?<!\d)(\d++(?:[.,]\d++)?+)\h*+€\h*+(?:/|par)\h*+kWh"
 
 
 def operator_shares(listings: DataFrame) -> DataFrame:
@@ -37,18 +38,14 @@ def operator_shares(listings: DataFrame) -> DataFrame:
 def power_mix(listings: DataFrame) -> DataFrame:
     """Per city: its slow, medium, fast and unknown listings, and their total and median power."""
     kw = F.col("kw")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     mix = exact_medians(
         with_power(listings).groupBy(CITY, "kw").count(),
         [CITY],
         "kw",
-        slow_rows=rows_where(kw < MEDIUM_KW),
-        medium_rows=rows_where((kw >= MEDIUM_KW) & (kw < FAST_KW)),
-        fast_rows=rows_where(kw >= FAST_KW),
-        unknown_rows=rows_where(kw.isNull()),
+        slow_rows=_rows_where(kw < MEDIUM_KW),
+        medium_rows=_rows_where((kw >= MEDIUM_KW) & (kw < FAST_KW)),
+        fast_rows=_rows_where(kw >= FAST_KW),
+        unknown_rows=_rows_where(kw.isNull()),
         total_kw=F.sum(kw * F.col("count")),
     )
     return mix.withColumnRenamed("median", "median_kw")
@@ -66,3 +63,29 @@ def power_quantiles(listings: DataFrame) -> DataFrame:
             *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)],
         )
     )
+
+
+def energy_prices(national: DataFrame) -> DataFrame:
+    """Per operator: how many tariffs state a price per kWh, and its least, median and greatest."""
+    tariff, price = F.col(TARIFF), F.col("price")
+    stated = F.translate(first_match(tariff, _PRICE_PER_KWH), ",", ".").cast("double")
+    # Tariff texts repeat a great deal, so they are counted before they are read.
+    texts = national.groupBy(fold_case(F.col(OPERATOR)).alias("operator"), TARIFF).count()
+    counted = texts.groupBy("operator", stated.alias("price")).agg(
+        F.sum("count").alias("count"), _rows_where(tariff != "").alias("with_text")
+    )
+    prices = exact_medians(
+        counted,
+        ["operator"],
+        "price",
+        row_count=F.sum("count"),
+        priced_rows=_rows_where(price.isNotNull()),
+        unread_rows=F.sum(F.when(price.isNull(), F.col("with_text")).otherwise(0)),
+        min_price=F.min(price),
+        max_price=F.max(price),
+    )
+    return prices.select(*prices.columns[:-2], F.col("median").alias("median_price"), "max_price")
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -11,6 +11,7 @@ from chargelake.register.schemas import (
     COMMUNE_CODE,
     COMMUNES,
     EDITION_DATE,
+    NATIONAL,
     OPERATOR,
     POINT_ID,
     POWER,
@@ -76,6 +77,11 @@ def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.power_quantiles(load_listings(spark, data_dir, OPERATOR, POWER))
 
 
+def energy_price_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each operator charges per kWh, read out of the free-text tariffs."""
+    return market.energy_prices(load_table(spark, data_dir, NATIONAL))
+
+
 def monthly_commissioning(
     spark: SparkSession, data_dir: str, run_date: date = EDITION_DATE
 ) -> DataFrame:

@@ -121,3 +121,14 @@ SELECT *,
         AS places_gained
 FROM ranked
 """
+
+_PRICE_TEXT = r"regexp_extract(tarification, '(?i)(\d+([.,]\d+)?)\pZ*€\pZ*(/|par)\pZ*kWh', 1)"
+
+ENERGY_PRICE_BY_OPERATOR = f"""
+SELECT nullif(lower(trim(nom_operateur, ' ')), '') AS operator, count(*) AS row_count,
+    count(price) AS priced_rows,
+    count(*) FILTER (price IS NULL AND tarification <> '') AS unread_rows,
+    min(price) AS min_price, median(price) AS median_price, max(price) AS max_price
+FROM (SELECT *, TRY_CAST(replace({_PRICE_TEXT}, ',', '.') AS DOUBLE) AS price FROM stations)
+GROUP BY ALL
+"""

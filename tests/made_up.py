@@ -110,6 +110,9 @@ _VALUES = {
         "2024|2024-7|2024-7-6|2024-07-06T08:30:00Z|06/07/2024|0001-01-01|2024-02-30"
     ),
     "observations": _NOTES,
+    "tarification": _texts(
+        "0,45 €/kWh|0.45€ par kWh; 1€ la session|2€ + 1.2.30 € / KWH|12€parkwh|0,1 €/min|Gratuit| "
+    ),
     "last_modified": [None, *_MOMENTS],
     "publisher_id": [1, 1, 1, 2, 2, 3, 2**40],
 }

@@ -41,7 +41,7 @@ def config_file(tmp_path, database) -> Path:
 
 
 def test_a_day_in_the_life_of_a_lake(run, config_file, tmp_path, capsys):
-    for command in (["feed"], ["bronze"], ["run", "--resume"], ["status"]):
+    for command in (["feed"], ["bronze"], ["run", "--resume"], ["reopen"], ["status"]):
         assert run(*command, "--config", config_file, "--run-date", "2025-07-01") == 0
     assert "top_by_cities                |2      |3" in capsys.readouterr().out
 
@@ -97,3 +97,9 @@ def test_a_bad_configuration_is_refused(tmp_path, text):
     (tmp_path / "lake.toml").write_text(text)
     with pytest.raises(ConfigurationError):
         load_config(str(tmp_path / "lake.toml"), {})
+
+
+def test_exports(run, spark, awkward_data, tmp_path):
+    for command in ("star", "map"):
+        assert run(command, "--data", awkward_data, "--output", tmp_path / command) == 0
+    assert spark.table("fact_listing").count() and list(tmp_path.glob("map/part-*"))
