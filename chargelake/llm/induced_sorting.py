@@ -240,7 +240,7 @@ def _turned(blocks: Iterable[np.ndarray], with_prefixes: bool) -> Blocks:
 def _in_induced_order(tuples: np.ndarray, inducer: np.ndarray, popped: int) -> np.ndarray:
     """Sort a block whose tuples after the ``popped`` ones rank by key, then as their inducers do.
 
-    Each round looks twice as far along the chains of inducers as the one before.
+    Each pass looks twice as far along the chains of inducers as the one before.
     """
     coarse = tuples["key"] >> 32
     order, rank = stable_order(coarse), np.empty(len(tuples), np.int64)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from urllib.parse import unquote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(files) < cores:
         return rows
-    size = sum(storage.size_in_bytes(spark, path) for path in files)
+    size = sum(storage.size_in_bytes(spark, unquote(path)) for path in files)
     return rows.repartition(cores) if size < cores * ROW_GROUP_BYTES else rows
 
 

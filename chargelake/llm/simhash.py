@@ -30,7 +30,7 @@ from chargelake.shipping import ship_package
 from chargelake.sources.scratch import stored
 
 SEED = 42
-BUCKET_POINTS = 500_000
+BUCKET_POINTS = 32_768
 
 _BITS = 64
 _FIXED_GROUPS = 4
