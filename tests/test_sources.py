@@ -47,10 +47,10 @@ def test_even_a_table_of_equal_rows_is_read_in_equal_ranges_of_its_key(spark, da
     uneven = spark.range(0, 9_000, 1, 7).where("id < 2000 OR id >= 8000")
     overwrite_table(uneven.select(F.lit(1).alias("same")), database, "things")
     assert shares_of(read_table(spark, database, "things")) == [1_000] * 3
-    keys = spark.read.jdbc(database.url, "things").select(ROW_NUMBER)
-    assert_same_rows(keys, [(number,) for number in range(3_000)])
+    keyed = spark.read.jdbc(database.url, "things")
+    assert_same_rows(keyed.select(ROW_NUMBER), [(number,) for number in range(3_000)])
     with pytest.raises(Exception, match="duplicate key"):
-        keys.limit(1).write.mode("append").jdbc(database.url, "things")
+        keyed.limit(1).write.mode("append").jdbc(database.url, "things")
 
 
 @pytest.mark.parametrize("split_column", [None, "n", "day", "at"])
@@ -106,7 +106,8 @@ def test_rows_doubled_by_a_retried_task_are_noticed(spark, database, monkeypatch
     def save_and_insert_again(writer, **options):
         save(writer, **options)
         if next(faults, None) is not None:
-            spark.range(2).write.mode("append").jdbc(database.url, options["dbtable"])
+            again = spark.range(2).withColumn(ROW_NUMBER, F.col("id"))
+            again.write.mode("append").jdbc(database.url, options["dbtable"])
 
     monkeypatch.setattr(DataFrameWriter, "save", save_and_insert_again)
     if faulty_writes == 1:
