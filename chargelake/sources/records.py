@@ -23,7 +23,7 @@ from chargelake.errors import MalformedFileError
 from chargelake.functions import csv_text
 from chargelake.operators.series import Series, earlier_max, earlier_sum
 from chargelake.shipping import ship_package
-from chargelake.sources.scratch import stored
+from chargelake.sources.scratch import checkpointed, stored
 
 MAX_RECORD_BYTES = 16 * 2**20
 
@@ -61,7 +61,7 @@ def block_lines(blocks: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
     """The lines of each ``file`` that is stored as blocks of ``text``, in order of ``start``.
 
     Blocks may be cut anywhere. The lines within one stay where they are, and a line that reaches
-    across blocks is joined and becomes a split of its own.
+    across blocks is joined and becomes a split of its own, before the block that ends it.
     """
     text, lines = F.col("text"), F.col("lines")
     ends = blocks.withColumn("part", F.lit(0)).select(
@@ -70,13 +70,13 @@ def block_lines(blocks: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
         F.substring_index(text, "\n", -1).alias("tail"),
         text.contains("\n").alias("has_head"),
     )
-    across = _joined(_fragments(stored(ends, "block-ends"), max_record_bytes, keep_unended=True))
-    is_first = F.col("number") == 0
-    unmarked = F.when(is_first, csv_text.without_byte_order_mark(text)).otherwise(text)
+    ends = _SPLITS_OF_FILE.split(checkpointed(ends))
+    across = _joined(_fragments(ends, max_record_bytes, keep_unended=True))
+    unmarked = F.when(F.col("number") == 0, csv_text.without_byte_order_mark(text)).otherwise(text)
     inner = F.explode(F.slice(lines, 2, F.greatest(F.size(lines) - 2, F.lit(0))))
     within = blocks.withColumns({"part": F.lit(0), "lines": F.split(text, "\n")})
     return within.select(*_SPLIT, inner.alias("text")).union(
-        across.select("file", "start", F.when(is_first, -1).otherwise(1), unmarked)
+        across.select("file", "start", F.when(F.col("is_whole"), -1).otherwise(1), unmarked)
     )
 
 
@@ -101,12 +101,12 @@ def find_records(
         (has_quote & csv_text.ends_in_open_field(text, delimiter)).alias("opens"),
         (~has_quote | continued).alias("stays_open"),
     )
-    splits = stored(_summaries(marked, max_record_bytes), "splits")
+    splits = _SPLITS_OF_FILE.split(checkpointed(_summaries(marked, max_record_bytes)))
     open_starts = stored(_open_starts(splits), "open-splits")
     edges = splits.join(open_starts, _SPLIT, "left").withColumn(
         "edges", F.when(F.col("starts_open"), F.col("open")).otherwise(F.col("closed"))
     )
-    fragments = _fragments(edges.select(*_SPLIT, "edges.*"), max_record_bytes, keep_unclosed)
+    fragments = _fragments(edges.select("*", "edges.*"), max_record_bytes, keep_unclosed)
     across = _joined(fragments).withColumn("text", _without_line_end(text))
     within = _inner_records(marked, open_starts, max_record_bytes)
     within = within.select(_without_line_end(text.cast("string")), F.lit(True))
@@ -179,10 +179,9 @@ def _open_starts(splits: DataFrame) -> DataFrame:
     thus that of the last split of the third kind, flipped as often as the splits since then do.
     """
     if_closed, if_open = (F.col(f"{name}.ends_open").cast("int") for name in ("closed", "open"))
-    states = splits.select(*_SPLIT, if_closed.alias("if_closed"), if_open.alias("if_open"))
-    counted = _SPLITS_OF_FILE.with_running(
-        _SPLITS_OF_FILE.split(states), flips=earlier_sum(F.expr("int(if_closed > if_open)"))
-    )
+    states = splits.withColumns({"if_closed": if_closed, "if_open": if_open})
+    flips = earlier_sum(F.expr("int(if_closed > if_open)"))
+    counted = _SPLITS_OF_FILE.with_running(states, flips=flips)
     certain = F.expr("IF(if_closed = if_open, struct(start, part, if_open + flips AS sum), NULL)")
     carried = _SPLITS_OF_FILE.with_running(counted, certain=earlier_max(certain))
     starts_open = F.expr("(coalesce(certain.sum, 0) + flips) % 2 = 1")
@@ -217,11 +216,10 @@ def _inner_records(marked: DataFrame, open_starts: DataFrame, max_record_bytes:
 
 def _fragments(edges: DataFrame, max_bytes: int, keep_unended: bool) -> DataFrame:
     """Each head and tail with the ``number`` of the record or line that it is part of."""
-    ended = earlier_sum(F.col("has_head").cast("int"))
-    counted = _SPLITS_OF_FILE.with_running(_SPLITS_OF_FILE.split(edges), ended=ended)
+    counted = _SPLITS_OF_FILE.with_running(edges, ended=earlier_sum(F.expr("int(has_head)")))
     both = "stack(2, ended, head, true, ended + int(has_head), tail, false)"
     fragments = counted.selectExpr(*_SPLIT, "has_head", f"{both} AS (number, text, is_last)")
-    fragments = stored(fragments.where("IF(is_last, has_head, NOT length(text) <=> 0)"), "edges")
+    fragments = checkpointed(fragments.where("IF(is_last, has_head, NOT length(text) <=> 0)"))
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(max_bytes + 1)))
     verdicts = fragments.groupBy("file", "number").agg(
         (size > max_bytes).alias("is_long"), F.max("is_last").alias("is_whole")
@@ -236,7 +234,7 @@ def _fragments(edges: DataFrame, max_bytes: int, keep_unended: bool) -> DataFram
 def _joined(fragments: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*_SPLIT[1:], "text")))["text"]
     return fragments.groupBy("file", "number").agg(
-        F.min("start").alias("start"),
+        F.max("start").alias("start"),
         F.array_join(in_order.cast("array<string>"), "").alias("text"),
         F.max("is_last").alias("is_whole"),
     )

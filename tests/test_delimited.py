@@ -20,8 +20,8 @@ from chargelake.errors import MalformedFileError, MissingInputError, SchemaError
 from chargelake.operators.cleaning import blank_empty_text
 from chargelake.operators.frames import literal_rows
 from chargelake.session import session_settings
+from chargelake.sources import records
 from chargelake.sources.delimited import read_blocks, read_delimited, write_delimited
-from chargelake.sources.records import file_lines, find_records
 from chargelake.sources.tables import load_table
 from tests.compare import assert_same_rows, plan_of, rows_of
 
@@ -98,10 +98,10 @@ def test_the_stored_national_file_has_the_records_that_python_finds(spark, small
     blocks = sorted(rows_of(load_table(spark, small_data, "national_file")))
     text = "".join(text for _, text in blocks).removeprefix("﻿")
     csv.field_size_limit(len(text))
-    _, *records = filter(None, csv.reader(io.StringIO(text, newline="\n")))
+    _, *rows = filter(None, csv.reader(io.StringIO(text, newline="\n")))
     read = read_national_blocks(spark, small_data)
-    assert_same_rows(read.select("id_pdc_itinerance"), [(record[0] or None,) for record in records])
-    assert read.where("fault IS NULL").count() == sum(len(record) == 26 for record in records)
+    assert_same_rows(read.select("id_pdc_itinerance"), [(row[0] or None,) for row in rows])
+    assert read.where("fault IS NULL").count() == sum(len(row) == 26 for row in rows)
 
 
 def test_the_header_decides_the_columns_and_the_schema_their_types(spark, tmp_path):
@@ -125,13 +125,15 @@ def test_types_are_inferred_from_all_splits(spark, tmp_path):
 
 def test_a_record_may_span_many_splits_of_a_file(spark, tmp_path):
     notes = [("\n".join(['a,""b""', "", "n,note"] * lines)) for lines in range(1, 12)]
-    records = "".join(f'{number},"{note}"\n' for number, note in enumerate(notes))
+    body = "".join(f'{number},"{note}"\n' for number, note in enumerate(notes))
     with splits_of(spark, 40):
-        read = read_delimited(spark, text_file(tmp_path, "n,note\n" + records), ",", NUMBERED)
+        read = read_delimited(spark, text_file(tmp_path, "n,note\n" + body), ",", NUMBERED)
         assert_same_rows(read, enumerate(note.replace('""', '"') for note in notes))
 
 
-def test_only_the_edges_of_splits_are_shuffled(spark, tmp_path):
+def test_only_the_edges_of_splits_are_shuffled(spark, tmp_path, monkeypatch):
+    shuffled, join = [], records._joined
+    monkeypatch.setattr(records, "_joined", lambda edges: shuffled.append(edges) or join(edges))
     path = text_file(tmp_path, "n,note\n" + '1,"two\nlines"\n' * 5_000)
     with splits_of(spark, 10_001):
         read = read_delimited(spark, path, ",", NUMBERED)
@@ -139,8 +141,7 @@ def test_only_the_edges_of_splits_are_shuffled(spark, tmp_path):
     tree = plan_of(read).partition("\n\n")[0]
     text_branch = tree[[*re.finditer(r"^ +\+- Project", tree, re.MULTILINE)][0].start() :]
     assert "Scan text" in text_branch and not re.search(r"\bExchange", text_branch)
-    edges = spark.read.parquet(*[file for file in read.inputFiles() if "/edges-" in file])
-    assert edges.count() <= 2 * 8
+    assert shuffled[0].count() <= 2 * 8
 
 
 @pytest.mark.parametrize("split_bytes", [50_000, 2**27])
@@ -154,7 +155,8 @@ def test_an_unclosed_quote_is_refused_and_swallows_no_records(spark, tmp_path, s
 def test_a_record_beyond_the_limit_is_refused(spark, tmp_path, split_bytes):
     path = text_file(tmp_path, 'n\n1\n"' + "long\n" * 100 + '"\n2\n')
     with splits_of(spark, split_bytes), pytest.raises(Exception, match="over 400 bytes"):
-        find_records(file_lines(spark, path), ",", max_record_bytes=400).data.collect()
+        lines = records.file_lines(spark, path)
+        records.find_records(lines, ",", max_record_bytes=400).data.collect()
 
 
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
