@@ -12,9 +12,9 @@ import codecs
 import math
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import Iterator
 
 import ahocorasick
 import numpy as np
@@ -30,7 +30,7 @@ from chargelake.llm.rows import column, text_of
 from chargelake.llm.tokenizer import BATCH_BYTES, SPACE_MARK, TOKEN_ID, SentencePieceEncoder
 from chargelake.shipping import ship_package
 
-REMEMBERED_WORDS = 2**18
+REMEMBERED_WORDS = 2**19
 REMEMBERED_STEPS = 2**19
 
 _LONGEST_REMEMBERED_WORD = 32
@@ -53,9 +53,9 @@ def with_piece_ids(docs: DataFrame, model_path: str, text_column: str = "text")
     ship_package(docs.sparkSession)
 
     @F.arrow_udf("piece_ids array<int>, lossless boolean")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = load_codec(model_path)
-        return pa.concat_arrays([_round_trip(codec, part) for part in _small_parts(texts)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in chain.from_iterable(map(_small_parts, batches)):
+            yield _round_trip(load_codec(model_path), texts)
 
     encoded = encode(F.make_valid_utf8(text_of(text_column)))
     return docs.withColumns({name: encoded[name] for name in ("piece_ids", "lossless")})
@@ -142,18 +142,19 @@ class PieceCodec(SentencePieceEncoder):
         return path[::-1]
 
     def _recall_or_encode(self, words: pa.Array) -> pa.LargeBinaryArray:
-        """The ids of distinct words. Those met again, then the newest, are kept for later."""
-        place = pc.fill_null(pc.index_in(words, self._known_words), -1).to_numpy().copy()
+        """The ids of distinct words. The words met most recently are kept for later."""
+        met_as = pc.fill_null(pc.index_in(self._known_words, words), -1).to_numpy()
+        place, met = np.full(len(words), -1), np.flatnonzero(met_as >= 0)
+        place[met_as[met]] = met
         is_new = place < 0
-        new_words = words.filter(is_new).to_numpy(zero_copy_only=False)
-        new_ids = pa.array([self._word_ids(word) for word in new_words], pa.large_binary())
-        unused = np.delete(np.arange(len(self._known_words)), place[~is_new])
+        new_words = words.filter(is_new)
+        new_ids = [*map(self._word_ids, new_words.to_numpy(zero_copy_only=False))]
         place[is_new] = len(self._known_words) + np.arange(len(new_words))
-        all_words = pa.concat_arrays([self._known_words, words.filter(is_new)])
-        all_ids = pa.concat_arrays([self._known_ids, new_ids])
+        all_words = pa.concat_arrays([self._known_words, new_words])
+        all_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.large_binary())])
         is_short = pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED_WORD
-        recent = [place[~is_new], unused[: REMEMBERED_WORDS // 2], place[is_new & is_short]]
-        kept = np.concatenate(recent)[:REMEMBERED_WORDS]
+        by_last_use = [met, place[is_new & is_short], np.flatnonzero(met_as < 0)]
+        kept = np.concatenate(by_last_use)[:REMEMBERED_WORDS]
         self._known_words, self._known_ids = all_words.take(kept), all_ids.take(kept)
         return all_ids.take(place)
 
