@@ -24,7 +24,9 @@ from pyspark.sql.types import StructType
 from chargelake.errors import ConfigurationError
 from chargelake.llm.arrays import byte_view, offsets_of
 from chargelake.llm.rows import column, text_of, unused_name
+from chargelake.llm.runtime import SMALL_BATCHES
 from chargelake.llm.tokenizer import TOKEN_ID, Encoder, load_encoder
+from chargelake.session import session_settings
 from chargelake.shipping import ship_package
 from chargelake.sources.scratch import stored
 
@@ -106,7 +108,8 @@ def pack(
     carried along, so drop the ids first if only the placement is wanted. No rows give no rows.
     """
     ship_package(pieces.sparkSession)
-    saved = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    with session_settings(pieces.sparkSession, SMALL_BATCHES):
+        saved = stored(pieces.drop("sequence_id", "offset"), "pieces")
     groups, group = max(math.ceil(saved.count() / group_pieces), 1), unused_name(saved, "group")
 
     def pack_group(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:

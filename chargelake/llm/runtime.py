@@ -14,6 +14,9 @@ from chargelake.sources.tables import ROW_GROUP_BYTES
 
 Store = Callable[[DataFrame, str], DataFrame]
 
+# A task holds several copies of a batch, on both sides of the way to Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _DROP_SHUFFLES_WHEN_DONE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -24,7 +27,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     The shuffle files of a step are dropped as soon as its result is stored, so a job needs the
     disk of its largest step and not that of all steps together.
     """
-    with session_settings(spark, _DROP_SHUFFLES_WHEN_DONE), ExitStack() as tables:
+    with session_settings(spark, SMALL_BATCHES | _DROP_SHUFFLES_WHEN_DONE), ExitStack() as tables:
         yield lambda rows, label: tables.enter_context(stored_for_now(rows, label))
 
 
