@@ -18,6 +18,7 @@ from chargelake.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MERGE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _PLACE = "stored_place"
 
 
@@ -61,7 +62,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 def stored_in_order(rows: DataFrame, label: str) -> list[DataFrame]:
     """Like ``stored``, for sorted rows: their ranges in order, each as one sorted partition."""
-    table = stored(rows.withColumn(_PLACE, F.monotonically_increasing_id()), label)
+    placed = rows.withColumn(_PLACE, F.monotonically_increasing_id())
+    table = _write_and_read(placed, new_folder(rows.sparkSession, label))
     firsts = table.groupBy("_metadata.file_path").agg(F.min(_PLACE)).collect()
     ranges = (
         table.where(F.col("_metadata.file_path") == path)
@@ -84,6 +86,17 @@ def stored_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def written(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder and read it back."""
+    """Write ``rows`` to a new Parquet folder and read it back.
+
+    A session that does not merge small partitions would write a tiny file for each, which costs
+    more than the rows do. It gets one file for each core instead.
+    """
+    spark = rows.sparkSession
+    merges = all(spark.conf.get(setting).lower() == "true" for setting in _MERGE_SETTINGS)
+    in_files = rows if merges else rows.repartition(spark.sparkContext.defaultParallelism)
+    return _write_and_read(in_files, path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
