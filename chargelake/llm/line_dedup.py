@@ -14,7 +14,7 @@ from chargelake.errors import ConfigurationError
 from chargelake.llm.edit_distance import MAX_EDITS
 from chargelake.llm.rows import column, content_key, document_key, text_of, with_results
 from chargelake.llm.runtime import Store, working_tables
-from chargelake.llm.segment_join import TILE_LINES, bucket_sizes, lines_near_earlier, with_entries
+from chargelake.llm.segment_join import TILE_LINES, lines_near_earlier, with_entries
 from chargelake.sources.scratch import stored
 
 _LINE_END = "\n"
@@ -49,8 +49,9 @@ def remove_repeated_lines(
         hashed = entered.select("place", content_key(F.col("line")).alias("content"), "entries")
         occurrences = store(hashed, "lines")
         copies = store(_later_copies(occurrences, store), "copied-lines")
-        suspects = _sharing_a_segment(occurrences, copies, store)
-        suspects = store(_with_line(suspects, texts), "suspect-lines")
+        places = _sharing_a_segment(occurrences, store).join(copies, "place", "left_anti")
+        wanted = store(_numbers_by_text(places), "suspect-places")
+        suspects = store(_lines_at(texts.join(wanted, "key")), "suspect-lines")
         near = lines_near_earlier(suspects, max_edits, min_length, store, tile_lines)
         removed = stored(_numbers_by_text(copies.union(near)), "removed-lines")
 
@@ -80,11 +81,11 @@ def _later_copies(occurrences: DataFrame, store: Store) -> DataFrame:
     return copies.where("place <> first").select("place")
 
 
-def _sharing_a_segment(occurrences: DataFrame, copies: DataFrame, store: Store) -> DataFrame:
-    """The first ``place`` of each line that meets another in a bucket."""
-    distinct = occurrences.join(copies, "place", "left_anti")
-    entries = distinct.selectExpr("place", "inline(entries)")
-    shared = store(bucket_sizes(entries).where("probes > 1"), "buckets")
+def _sharing_a_segment(occurrences: DataFrame, store: Store) -> DataFrame:
+    """The ``place`` of each line that meets a different one in a bucket."""
+    entries = occurrences.selectExpr("place", "content.low", "inline(entries)")
+    is_shared = F.expr("any(indexed) AND min(low) < max(low)").alias("is_shared")
+    shared = store(entries.groupBy("bucket").agg(is_shared).where("is_shared"), "buckets")
     return entries.join(shared, "bucket", "left_semi").select("place")
 
 
@@ -93,9 +94,8 @@ def _numbers_by_text(places: DataFrame) -> DataFrame:
     return places.groupBy("place.key").agg(numbers)
 
 
-def _with_line(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct ``place`` with its ``line``. A text is split once for all of its places."""
-    wanted = texts.join(_numbers_by_text(places), "key")
+def _lines_at(wanted: DataFrame) -> DataFrame:
+    """The ``place`` and ``line`` for the ``numbers`` of each text, which is split once for all."""
     picked = _picked(F.split("text", _LINE_END), lambda _: F.col("numbers"))
     found = wanted.select("key", F.inline(F.arrays_zip("numbers", picked.alias("line"))))
     return found.selectExpr("struct(key, numbers AS number) AS place", "line").distinct()

@@ -8,7 +8,7 @@ a near line. A bucket is the entries under one length, segment number and text.
 See Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity joins", 2011.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelake.llm.edit_distance import character_parity, within_edits
@@ -26,25 +26,11 @@ def with_entries(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame
     An entry is the ``bucket`` of a probe, and whether the line is also ``indexed`` there. Lengths
     that agree in their four highest bits are cut alike and share an index, so most lines probe one.
     """
-    shifts = range(-max_edits, max_edits + 1)
-    classes = [_length_class(f"greatest(length + {shift}, {min_length})") for shift in shifts]
-    names, own = [f"class_{number}" for number in range(len(shifts))], f"class_{max_edits}"
-    probes = [
-        f"IF(length < {min_length} OR {name} = {before}, array(), {_probes(name, own, max_edits)})"
-        for name, before in zip(names, ["0", *names])
-    ]
-    return (
-        lines.withColumn("length", F.length("line"))
-        .withColumns(dict(zip(names, map(F.expr, classes))))
-        .withColumn("entries", F.expr(f"concat({', '.join(probes)})"))
-        .drop(*names)
-    )
-
-
-def bucket_sizes(entries: DataFrame) -> DataFrame:
-    """The number of ``probes`` and of indexed ``members`` of each bucket that has a member."""
-    sizes = [F.count("*").alias("probes"), F.count_if("indexed").alias("members")]
-    return entries.groupBy("bucket").agg(*sizes).where("members > 0")
+    lengths = f"sequence(greatest(length - {max_edits}, {min_length}), length + {max_edits})"
+    classes = f"array_distinct(transform({lengths}, near -> {_length_class('near')}))"
+    probes = f"flatten(transform({classes}, class -> {_probes('class', max_edits)}))"
+    entries = F.when(F.col("length") >= min_length, F.expr(probes))
+    return lines.withColumn("length", F.length("line")).withColumn("entries", entries)
 
 
 def lines_near_earlier(
@@ -56,7 +42,7 @@ def lines_near_earlier(
     ``tile_lines`` is cut anew while that saves work, and is then spread over tiles of that size.
     """
     signed = lines.withColumn("parity", F.expr(character_parity("line")))
-    entries = with_entries(signed, max_edits, min_length).selectExpr("*", "inline(entries)")
+    entries = with_entries(signed, max_edits, min_length).selectExpr("*", "inline_outer(entries)")
     entries = fresh = store(_with_sizes(entries.drop("entries")).where("probes > 1"), "segments")
     while not (crowded := fresh.where(F.col("probes") > tile_lines)).isEmpty():
         finer = store(_with_sizes(_cut_where_lines_differ(crowded, max_edits, store)), "segments")
@@ -82,7 +68,7 @@ def _length_class(length: str) -> str:
     return f"({length} & shiftleft(-1, greatest(int(log2({length} + 0.5D)) - 3, 0)))"
 
 
-def _probes(length_class: str, own_class: str, max_edits: int) -> str:
+def _probes(length_class: str, max_edits: int) -> str:
     """A line's entries in the index of one class of lengths.
 
     The first half of the segments lie side by side from a line's start and the others from its end.
@@ -94,7 +80,7 @@ def _probes(length_class: str, own_class: str, max_edits: int) -> str:
         start = f"{segment} * {width}" if segment <= after else f"length - {after + 1} * {width}"
         for shift in range(-min(segment, after), min(segment, after) + 1):
             text = f"substring(line, {start} + {shift + 1}, {width})"
-            indexed = "false" if shift else f"{length_class} = {own_class}"
+            indexed = "false" if shift else f"{length_class} = {_length_class('length')}"
             entries.append(_entry(f"{length_class}, {segment}, {text}", indexed))
     return f"array({', '.join(entries)})"
 
@@ -104,7 +90,10 @@ def _entry(key: str, indexed: str) -> str:
 
 
 def _with_sizes(entries: DataFrame) -> DataFrame:
-    return join_null_safe(entries, bucket_sizes(entries), ["bucket"])
+    """The entries of the buckets with indexed ``members``, and the number of ``probes`` there."""
+    totals = [F.count("*").alias("probes"), F.count_if("indexed").alias("members")]
+    sizes = entries.groupBy("bucket").agg(*totals).where("members > 0")
+    return join_null_safe(entries, sizes, ["bucket"])
 
 
 def _cut_where_lines_differ(crowded: DataFrame, max_edits: int, store: Store) -> DataFrame:
