@@ -28,11 +28,11 @@ def within_edits(first: str, second: str, max_edits: int) -> str:
         "a": f"split({a}, '')",
         "b": f"array_remove(split({b}, ''), '')",
     }
-    banded = _with_values(values, f"{_banded_distance(max_edits)} <= {max_edits}")
+    banded = with_values(values, f"{_banded_distance(max_edits)} <= {max_edits}")
     return f"IF(abs(length({first}) - length({second})) <= {max_edits}, {banded}, false)"
 
 
-def _with_values(values: dict[str, str], body: str) -> str:
+def with_values(values: dict[str, str], body: str) -> str:
     """``body``, with names for values that are each computed once, in order."""
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"
@@ -60,7 +60,7 @@ def _banded_distance(max_edits: int) -> str:
         "free": f"((state.up + (eq & state.up)) ^ state.up | eq | state.down) & {mask}L",
         "rises": "state.down | ~(state.up | free)",
     }
-    column = _with_values(
+    column = with_values(
         values,
         f"""named_struct(
             'up', (state.up & free | ~(shiftright(free, 1) | rises)) & {mask}L,

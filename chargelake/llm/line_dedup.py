@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargelake.errors import ConfigurationError
 from chargelake.llm.edit_distance import MAX_EDITS
-from chargelake.llm.rows import column, content_key, document_key, text_of, with_results
+from chargelake.llm.rows import column, content_key, document_key, looked_up, text_of, with_results
 from chargelake.llm.runtime import Store, working_tables
 from chargelake.llm.segment_join import TILE_LINES, lines_near_earlier, with_entries
 from chargelake.sources.scratch import stored
@@ -51,7 +51,7 @@ def remove_repeated_lines(
         copies = store(_later_copies(occurrences, store), "copied-lines")
         places = _sharing_a_segment(occurrences, store).join(copies, "place", "left_anti")
         wanted = store(_numbers_by_text(places), "suspect-places")
-        suspects = store(_lines_at(texts.join(wanted, "key")), "suspect-lines")
+        suspects = store(_lines_at(texts.join(looked_up(wanted), "key")), "suspect-lines")
         near = lines_near_earlier(suspects, max_edits, min_length, store, tile_lines)
         removed = stored(_numbers_by_text(copies.union(near)), "removed-lines")
 
@@ -69,7 +69,7 @@ def remove_repeated_lines(
 
 def _filled_lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("key", F.posexplode(F.split("text", _LINE_END)).alias("number", "line"))
-    filled = lines.where(F.col("line").rlike(r"\S"))
+    filled = lines.where((F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S"))
     return filled.select(F.struct("key", "number").alias("place"), "line")
 
 
@@ -77,7 +77,7 @@ def _later_copies(occurrences: DataFrame, store: Store) -> DataFrame:
     """The ``place`` of each line that is equal to an earlier one."""
     firsts = occurrences.groupBy("content").agg(F.min("place").alias("first"), F.count("*") > 1)
     repeated = firsts.toDF("content", "first", "repeated").where("repeated")
-    copies = occurrences.join(store(repeated, "repeated-lines"), "content")
+    copies = occurrences.join(looked_up(store(repeated, "repeated-lines")), "content")
     return copies.where("place <> first").select("place")
 
 
@@ -86,7 +86,7 @@ def _sharing_a_segment(occurrences: DataFrame, store: Store) -> DataFrame:
     entries = occurrences.selectExpr("place", "content.low", "inline(entries)")
     is_shared = F.expr("any(indexed) AND min(low) < max(low)").alias("is_shared")
     shared = store(entries.groupBy("bucket").agg(is_shared).where("is_shared"), "buckets")
-    return entries.join(shared, "bucket", "left_semi").select("place")
+    return entries.join(looked_up(shared), "bucket", "left_semi").select("place")
 
 
 def _numbers_by_text(places: DataFrame) -> DataFrame:

@@ -42,6 +42,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def looked_up(table: DataFrame) -> DataFrame:
+    """The smaller side of a join, with unique keys, that grows with the corpus all the same.
+
+    It is hashed one partition at a time: never broadcast, and with no sort of the larger side.
+    """
+    return table.hint("shuffle_hash")
+
+
 def with_results(
     rows: DataFrame,
     key: Column,
@@ -54,6 +62,6 @@ def with_results(
     """
     own, other, found = (unused_name(rows, name) for name in ("own_key", "other_key", "found"))
     values = F.struct(*[name for name in results.columns if name != "key"])
-    packed = results.select(F.col("key").alias(other), values.alias(found))
+    packed = looked_up(results.select(F.col("key").alias(other), values.alias(found)))
     joined = rows.withColumn(own, key).join(packed, F.col(own) == F.col(other), "left")
     return joined.withColumns(columns(F.col(found))).drop(own, other, found)

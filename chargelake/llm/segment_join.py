@@ -11,7 +11,7 @@ See Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargelake.llm.edit_distance import character_parity, within_edits
+from chargelake.llm.edit_distance import character_parity, with_values, within_edits
 from chargelake.llm.runtime import Store
 from chargelake.operators.frames import join_null_safe
 
@@ -21,16 +21,18 @@ _SAMPLED_LINES = 256
 
 
 def with_entries(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Add the ``length`` of each ``line`` and, from ``min_length`` on, its ``entries``.
+    """Add the ``entries`` of each ``line`` of at least ``min_length`` characters.
 
     An entry is the ``bucket`` of a probe, and whether the line is also ``indexed`` there. Lengths
     that agree in their four highest bits are cut alike and share an index, so most lines probe one.
     """
-    lengths = f"sequence(greatest(length - {max_edits}, {min_length}), length + {max_edits})"
+    lengths = f"sequence(greatest(chars - {max_edits}, {min_length}), chars + {max_edits})"
     classes = f"array_distinct(transform({lengths}, near -> {_length_class('near')}))"
     probes = f"flatten(transform({classes}, class -> {_probes('class', max_edits)}))"
-    entries = F.when(F.col("length") >= min_length, F.expr(probes))
-    return lines.withColumn("length", F.length("line")).withColumn("entries", entries)
+    # A string with a name remembers its length, which every substring would count anew.
+    named = {"whole": "line", "chars": "length(whole)"}
+    entries = with_values(named, f"IF(chars >= {min_length}, {probes}, NULL)")
+    return lines.withColumn("entries", F.expr(entries))
 
 
 def lines_near_earlier(
@@ -77,10 +79,10 @@ def _probes(length_class: str, max_edits: int) -> str:
     width, entries = f"int({length_class} DIV {max_edits + 1})", []
     for segment in range(max_edits + 1):
         after = max_edits - segment
-        start = f"{segment} * {width}" if segment <= after else f"length - {after + 1} * {width}"
+        start = f"{segment} * {width}" if segment <= after else f"chars - {after + 1} * {width}"
         for shift in range(-min(segment, after), min(segment, after) + 1):
-            text = f"substring(line, {start} + {shift + 1}, {width})"
-            indexed = "false" if shift else f"{length_class} = {_length_class('length')}"
+            text = f"substring(whole, {start} + {shift + 1}, {width})"
+            indexed = "false" if shift else f"{length_class} = {_length_class('chars')}"
             entries.append(_entry(f"{length_class}, {segment}, {text}", indexed))
     return f"array({', '.join(entries)})"
 
@@ -112,7 +114,6 @@ def _cut_where_lines_differ(crowded: DataFrame, max_edits: int, store: Store) ->
         .selectExpr(
             "place",
             "line",
-            "length",
             "parity",
             "bucket AS parent",
             "members AS parent_members",
@@ -129,7 +130,9 @@ def _varying_segments(crowded: DataFrame, count: int) -> DataFrame:
     Variety is estimated from some of the lines. It decides only how fast the join is.
     """
     drawn = crowded.where(f"indexed AND pmod(xxhash64(place, bucket), members) < {_SAMPLED_LINES}")
-    characters = drawn.selectExpr("bucket", "length", "posexplode(split(line, '')) AS (at, ch)")
+    characters = drawn.selectExpr(
+        "bucket", "length(line) AS length", "posexplode(split(line, '')) AS (at, ch)"
+    )
     entropy = F.expr("sum(count) * log(sum(count)) - sum(count * log(count))").alias("variety")
     variety = (
         characters.groupBy("bucket", "length", "at", "ch")

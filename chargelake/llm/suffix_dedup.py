@@ -27,7 +27,7 @@ from chargelake.llm.anchors import cut_fragments
 from chargelake.llm.arrays import byte_slices, byte_view, offsets_of, opens_run
 from chargelake.llm.external import PagedArray, PriorityQueue, SpillSpace
 from chargelake.llm.induced_sorting import sorted_suffixes, with_previous
-from chargelake.llm.rows import content_key, document_key, text_of, with_results
+from chargelake.llm.rows import content_key, document_key, looked_up, text_of, with_results
 from chargelake.llm.runtime import Store, working_tables
 from chargelake.operators.frames import join_null_safe, with_group_totals
 from chargelake.shipping import ship_package
@@ -116,7 +116,7 @@ def repeated_windows(
 def _repeated_spans(texts: DataFrame, window: int, shards: Shards, store: Store) -> DataFrame:
     """The ``key``, ``start`` and ``size`` of spans that together cover all repeated windows."""
     places = store(_fragment_places(texts, window), "fragments")
-    shared_anchors = places.groupBy("anchor").count().where("count > 1").drop("count")
+    shared_anchors = looked_up(places.groupBy("anchor").count().where("count > 1").drop("count"))
     places = store(join_null_safe(places, shared_anchors, ["anchor"]), "shared-fragments")
     first = F.min(F.struct("key", "start", "size")).alias("first")
     distinct = places.groupBy("anchor", "digest").agg(first, (F.count("*") > 1).alias("copied"))
@@ -158,7 +158,7 @@ def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["key"].take(text), *described, found], schema.names)
 
     schema = places.select("key", *fields, F.lit(b"").alias("bytes")).schema
-    return join_null_safe(texts, wanted, ["key"]).mapInArrow(fetch, schema)
+    return join_null_safe(texts, looked_up(wanted), ["key"]).mapInArrow(fetch, schema)
 
 
 def _sort_shards(fragments: DataFrame, volume: int, window: int, shards: Shards) -> DataFrame:
