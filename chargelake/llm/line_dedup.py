@@ -14,10 +14,16 @@ from chargelake.errors import ConfigurationError
 from chargelake.llm.edit_distance import MAX_EDITS
 from chargelake.llm.rows import column, content_key, document_key, looked_up, text_of, with_results
 from chargelake.llm.runtime import Store, working_tables
-from chargelake.llm.segment_join import TILE_LINES, lines_near_earlier, with_entries
+from chargelake.llm.segment_join import TILE_LINES, as_entries, lines_near_earlier, with_probes
+from chargelake.operators.frames import join_null_safe
+from chargelake.session import session_settings
 from chargelake.sources.scratch import stored
 
 _LINE_END = "\n"
+# A line's hash and place. Spark stores, shuffles and sorts plain columns much faster than structs.
+_CONTENT, _PLACE = ["high", "low"], ["id", "hash", "number"]
+# Parquet would build a dictionary for each column of hashes, only to give it up.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 
 def remove_repeated_lines(
@@ -45,15 +51,16 @@ def remove_repeated_lines(
     key, lines = document_key(id_column, text_column), F.split(column(text_column), _LINE_END)
     texts = docs.select(key.alias("key"), text_of(text_column).alias("text"))
     with working_tables(docs.sparkSession) as store:
-        entered = with_entries(_filled_lines(texts), max_edits, min_length)
-        hashed = entered.select("place", content_key(F.col("line")).alias("content"), "entries")
-        occurrences = store(hashed, "lines")
-        copies = store(_later_copies(occurrences, store), "copied-lines")
-        places = _sharing_a_segment(occurrences, store).join(copies, "place", "left_anti")
+        probed = with_probes(_filled_lines(texts), max_edits, min_length).drop("line")
+        with session_settings(docs.sparkSession, _NO_DICTIONARIES):
+            probed = store(probed, "lines")
+        copies = store(_later_copies(probed.where("at_home"), store), "copied-lines")
+        sharing = _sharing_a_segment(as_entries(probed, max_edits, [*_PLACE, "low"]), store)
+        places = join_null_safe(sharing, copies, _PLACE, "left_anti")
         wanted = store(_numbers_by_text(places), "suspect-places")
         suspects = store(_lines_at(texts.join(looked_up(wanted), "key")), "suspect-lines")
         near = lines_near_earlier(suspects, max_edits, min_length, store, tile_lines)
-        removed = stored(_numbers_by_text(copies.union(near)), "removed-lines")
+        removed = stored(_numbers_by_text(copies.union(near.select("place.*"))), "removed-lines")
 
     def columns(found: Column) -> dict[str, Column]:
         numbers = F.coalesce(found["numbers"], F.array().cast("array<int>"))
@@ -70,35 +77,40 @@ def remove_repeated_lines(
 def _filled_lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("key", F.posexplode(F.split("text", _LINE_END)).alias("number", "line"))
     filled = lines.where((F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S"))
-    return filled.select(F.struct("key", "number").alias("place"), "line")
+    hashed = filled.withColumn("content", content_key(F.col("line")))
+    return hashed.select("key.*", "number", "content.*", "line")
 
 
 def _later_copies(occurrences: DataFrame, store: Store) -> DataFrame:
-    """The ``place`` of each line that is equal to an earlier one."""
-    firsts = occurrences.groupBy("content").agg(F.min("place").alias("first"), F.count("*") > 1)
-    repeated = firsts.toDF("content", "first", "repeated").where("repeated")
-    copies = occurrences.join(looked_up(store(repeated, "repeated-lines")), "content")
-    return copies.where("place <> first").select("place")
+    """The place of each line that is equal to an earlier one.
+
+    Counting needs no sort but finding a first place does, so lines that occur once are left first.
+    """
+    counts = occurrences.groupBy("low").count()
+    twice = store(counts.where("count > 1").select("low"), "repeated-hashes")
+    repeated = occurrences.join(looked_up(twice), "low", "left_semi").select(*_CONTENT, *_PLACE)
+    repeated, place = store(repeated, "repeated-lines"), F.struct(*_PLACE)
+    firsts = looked_up(repeated.groupBy(_CONTENT).agg(F.min(place).alias("first")))
+    return join_null_safe(repeated, firsts, _CONTENT).where(place != F.col("first")).select(_PLACE)
 
 
-def _sharing_a_segment(occurrences: DataFrame, store: Store) -> DataFrame:
-    """The ``place`` of each line that meets a different one in a bucket."""
-    entries = occurrences.selectExpr("place", "content.low", "inline(entries)")
+def _sharing_a_segment(entries: DataFrame, store: Store) -> DataFrame:
+    """The place of each line that meets a different one in a bucket."""
     is_shared = F.expr("any(indexed) AND min(low) < max(low)").alias("is_shared")
     shared = store(entries.groupBy("bucket").agg(is_shared).where("is_shared"), "buckets")
-    return entries.join(looked_up(shared), "bucket", "left_semi").select("place")
+    return entries.join(looked_up(shared), "bucket", "left_semi").select(_PLACE)
 
 
 def _numbers_by_text(places: DataFrame) -> DataFrame:
-    numbers = F.sort_array(F.collect_set("place.number")).alias("numbers")
-    return places.groupBy("place.key").agg(numbers)
+    numbers = F.sort_array(F.collect_set("number")).alias("numbers")
+    return places.groupBy("id", "hash").agg(numbers).selectExpr("struct(id, hash) key", "numbers")
 
 
 def _lines_at(wanted: DataFrame) -> DataFrame:
     """The ``place`` and ``line`` for the ``numbers`` of each text, which is split once for all."""
     picked = _picked(F.split("text", _LINE_END), lambda _: F.col("numbers"))
     found = wanted.select("key", F.inline(F.arrays_zip("numbers", picked.alias("line"))))
-    return found.selectExpr("struct(key, numbers AS number) AS place", "line").distinct()
+    return found.selectExpr("struct(key.*, numbers AS number) AS place", "line").distinct()
 
 
 def _without_lines(lines: Column, numbers: Column) -> Column:

@@ -8,10 +8,12 @@ a near line. A bucket is the entries under one length, segment number and text.
 See Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity joins", 2011.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargelake.llm.edit_distance import character_parity, with_values, within_edits
+from chargelake.llm.edit_distance import character_parity, within_edits
 from chargelake.llm.runtime import Store
 from chargelake.operators.frames import join_null_safe
 
@@ -20,19 +22,38 @@ TILE_LINES = 2048
 _SAMPLED_LINES = 256
 
 
-def with_entries(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Add the ``entries`` of each ``line`` of at least ``min_length`` characters.
+def with_probes(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """Each ``line`` once for each index that it probes, with a column for each bucket probed.
 
-    An entry is the ``bucket`` of a probe, and whether the line is also ``indexed`` there. Lengths
-    that agree in their four highest bits are cut alike and share an index, so most lines probe one.
+    Lengths that agree in their four highest bits are cut alike and share an index, so most lines
+    probe one. Exactly one row of a line is ``at_home``, in the index of its own length. A line
+    below ``min_length`` characters has only that row, and null for every bucket.
     """
-    lengths = f"sequence(greatest(chars - {max_edits}, {min_length}), chars + {max_edits})"
-    classes = f"array_distinct(transform({lengths}, near -> {_length_class('near')}))"
-    probes = f"flatten(transform({classes}, class -> {_probes('class', max_edits)}))"
-    # A string with a name remembers its length, which every substring would count anew.
-    named = {"whole": "line", "chars": "length(whole)"}
-    entries = with_values(named, f"IF(chars >= {min_length}, {probes}, NULL)")
-    return lines.withColumn("entries", F.expr(entries))
+    changes = range(-max_edits, max_edits + 1)
+    near = ", ".join(_length_class(f"greatest(chars + {by}, {min_length})") for by in changes)
+    classes = f"IF(chars >= {min_length}, array_distinct(array({near})), NULL)"
+    buckets = [
+        f"IF(class IS NULL, NULL, {_bucket(segment, shift, max_edits)}) AS probe_{number}"
+        for number, (segment, shift) in enumerate(_probes(max_edits))
+    ]
+    # Rows and columns instead of lambdas over arrays keep all of this in generated code.
+    return (
+        lines.selectExpr("*", "length(line) AS chars", "binary(line) AS bytes")
+        .selectExpr("*", f"explode_outer({classes}) AS class")
+        .withColumn("width", F.expr(f"int(class DIV {max_edits + 1})"))
+        .withColumn("at_home", F.expr(f"class IS NULL OR class = {_length_class('chars')}"))
+        .selectExpr(*lines.columns, "at_home", *buckets)
+    )
+
+
+def as_entries(probed: DataFrame, max_edits: int, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` and ``bucket`` of each probe, and whether its line is ``indexed`` there."""
+    entries = [
+        f"probe_{number}, {'false' if shift else 'at_home'}"
+        for number, (_, shift) in enumerate(_probes(max_edits))
+    ]
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (bucket, indexed)"
+    return probed.where("probe_0 IS NOT NULL").selectExpr(*columns, stacked)
 
 
 def lines_near_earlier(
@@ -44,8 +65,8 @@ def lines_near_earlier(
     ``tile_lines`` is cut anew while that saves work, and is then spread over tiles of that size.
     """
     signed = lines.withColumn("parity", F.expr(character_parity("line")))
-    entries = with_entries(signed, max_edits, min_length).selectExpr("*", "inline_outer(entries)")
-    entries = fresh = store(_with_sizes(entries.drop("entries")).where("probes > 1"), "segments")
+    entries = as_entries(with_probes(signed, max_edits, min_length), max_edits, signed.columns)
+    entries = fresh = store(_with_sizes(entries).where("probes > 1"), "segments")
     while not (crowded := fresh.where(F.col("probes") > tile_lines)).isEmpty():
         finer = store(_with_sizes(_cut_where_lines_differ(crowded, max_edits, store)), "segments")
         gaining = store(_gaining_buckets(finer), "buckets")
@@ -70,25 +91,26 @@ def _length_class(length: str) -> str:
     return f"({length} & shiftleft(-1, greatest(int(log2({length} + 0.5D)) - 3, 0)))"
 
 
-def _probes(length_class: str, max_edits: int) -> str:
-    """A line's entries in the index of one class of lengths.
+def _probes(max_edits: int) -> list[tuple[int, int]]:
+    """Each segment with each shift at which it is looked for.
 
-    The first half of the segments lie side by side from a line's start and the others from its end.
     Some unchanged segment has no more edits on either side than segments, which bounds its shift.
     """
-    width, entries = f"int({length_class} DIV {max_edits + 1})", []
-    for segment in range(max_edits + 1):
-        after = max_edits - segment
-        start = f"{segment} * {width}" if segment <= after else f"chars - {after + 1} * {width}"
-        for shift in range(-min(segment, after), min(segment, after) + 1):
-            text = f"substring(whole, {start} + {shift + 1}, {width})"
-            indexed = "false" if shift else f"{length_class} = {_length_class('chars')}"
-            entries.append(_entry(f"{length_class}, {segment}, {text}", indexed))
-    return f"array({', '.join(entries)})"
-
-
-def _entry(key: str, indexed: str) -> str:
-    return f"named_struct('bucket', xxhash64({key}), 'indexed', {indexed})"
+    reaches = enumerate(min(before, max_edits - before) for before in range(max_edits + 1))
+    return [(segment, shift) for segment, reach in reaches for shift in range(-reach, reach + 1)]
+
+
+def _bucket(segment: int, shift: int, max_edits: int) -> str:
+    """The bucket of one probe in the index of a ``class`` of lengths, with segments of a ``width``.
+
+    The first half of the segments lie side by side from a line's start and the others from its end.
+    """
+    after = max_edits - segment
+    start = f"{segment} * width" if segment <= after else f"chars - {after + 1} * width"
+    span = f"{start} + {shift + 1}, width"
+    # Finding a character takes a walk from the line's start, unless each one is a single byte.
+    text = f"IF(chars = length(bytes), substring(bytes, {span}), binary(substring(line, {span})))"
+    return f"xxhash64(class, {segment}, {text})"
 
 
 def _with_sizes(entries: DataFrame) -> DataFrame:

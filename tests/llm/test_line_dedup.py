@@ -48,6 +48,14 @@ def test_every_near_line_is_found_at_every_length(spark, max_edits):
     assert_same_rows(cleaned, expected_rows(texts, max_edits, 6))
 
 
+def test_a_line_of_single_bytes_is_near_one_with_wider_characters(spark):
+    rng, texts = random.Random(0), []
+    for length in range(20, 140):
+        plain = "".join(rng.choices(string.ascii_lowercase, k=length))
+        texts.append("\n".join(rng.sample([plain, edited(plain, 2, rng, "é語🔌")], 2)))
+    assert_same_rows(remove_repeated_lines(documents(spark, texts)), expected_rows(texts, 2, 20))
+
+
 def test_lines_of_one_template_are_cut_anew_and_tiled_with_no_python(spark, monkeypatch):
     plans, write = [], scratch.written
     monkeypatch.setattr(
