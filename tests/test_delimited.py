@@ -131,6 +131,26 @@ def test_a_record_may_span_many_splits_of_a_file(spark, tmp_path):
         assert_same_rows(read, enumerate(note.replace('""', '"') for note in notes))
 
 
+@pytest.mark.parametrize(
+    "later",
+    [
+        {"spark.sql.files.maxPartitionBytes": "500"},
+        {"spark.sql.files.openCostInBytes": "4m"},
+        {"spark.sql.leafNodeDefaultParallelism": "7"},
+    ],
+    ids=["smaller-splits", "larger-splits", "more-cores"],
+)
+def test_settings_that_change_after_a_file_is_opened_lose_no_record(spark, tmp_path, later):
+    rows = [(number, "two\nlines") for number in range(200)]
+    path = text_file(tmp_path, "n,note\n" + "".join(f'{n},"{note}"\n' for n, note in rows))
+    at_first = {"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": "3"}
+    with session_settings(spark, at_first):
+        read = read_delimited(spark, path, ",", NUMBERED)
+        with session_settings(spark, later):
+            assert_same_rows(read, rows)
+    assert read.sparkSession is spark
+
+
 def test_only_the_edges_of_splits_are_shuffled(spark, tmp_path, monkeypatch):
     shuffled, join = [], records._joined
     monkeypatch.setattr(records, "_joined", lambda edges: shuffled.append(edges) or join(edges))
