@@ -134,3 +134,12 @@ def test_the_query_on_every_document(spark, small_data):
     ]
     result = queries.repeated_passages(spark, small_data)
     assert_same_rows(result, [(*counts, digest.hexdigest()) for *counts, digest in expected])
+
+
+def test_the_query_measures_a_passage_in_bytes_and_not_in_words(spark, tmp_path):
+    # Made up for the test: shared passages of 80 words in 399 bytes, and of one word in 400.
+    short, long = " ".join(f"w{n:03}" for n in range(80)), "".join(f"x{n:03}" for n in range(100))
+    texts = [f"A{short}B", f"C{short}D", f"E{long}F", f"G{long}H"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_passages(spark, str(tmp_path)).drop("kept_sha256")
+    assert_same_rows(result, [(0, 401, 0, 0), (1, 401, 0, 0), (2, 402, 400, 1), (3, 402, 400, 1)])
