@@ -27,6 +27,10 @@ def paged(text: bytes, space: SpillSpace) -> PagedArray:
     return symbols
 
 
+def digest_and_text(kept: bytes) -> tuple[str, str]:
+    return hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")
+
+
 def assert_removes_the_repeats(spark, texts, window, ids=None, **options) -> None:
     docs = with_clashing_columns(documents(spark, texts, ids))
     cut = remove_repeats(docs, window, **options)
@@ -129,11 +133,11 @@ def test_a_cut_character_can_be_removed_whole(spark):
 def test_the_query_on_every_document(spark, small_data):
     ids, texts = zip(*rows_of(load_table(spark, small_data, "documents").select("doc_id", "text")))
     expected = [
-        (id_, size := len(text.encode()), size - len(kept), len(spans), hashlib.sha256(kept))
+        (id_, size := len(text.encode()), size - len(kept), len(spans), *digest_and_text(kept))
         for id_, text, (spans, kept) in zip(ids, texts, without_repeats(texts, 400))
     ]
     result = queries.repeated_passages(spark, small_data)
-    assert_same_rows(result, [(*counts, digest.hexdigest()) for *counts, digest in expected])
+    assert_same_rows(result, expected)
 
 
 def test_the_query_measures_a_passage_in_bytes_and_not_in_words(spark, tmp_path):
@@ -142,4 +146,15 @@ def test_the_query_measures_a_passage_in_bytes_and_not_in_words(spark, tmp_path)
     texts = [f"A{short}B", f"C{short}D", f"E{long}F", f"G{long}H"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.repeated_passages(spark, str(tmp_path)).drop("kept_sha256")
-    assert_same_rows(result, [(0, 401, 0, 0), (1, 401, 0, 0), (2, 402, 400, 1), (3, 402, 400, 1)])
+    whole = [(0, 401, 0, 0, texts[0]), (1, 401, 0, 0, texts[1])]
+    assert_same_rows(result, [*whole, (2, 402, 400, 1, "EF"), (3, 402, 400, 1, "GH")])
+
+
+def test_the_query_returns_the_remaining_text_as_valid_utf8(spark, tmp_path):
+    # Made up for the test. "é" and "è" share their first byte, so that cut ends inside them.
+    passage, other, clean = prose(1, 90), prose(2, 90), prose(3, 90)
+    texts = [f"A{passage}B", f"C{passage}D", f"E{other}é", f"F{other}è", clean, None]
+    kept = [b"AB", b"CD", b"E\xa9", b"F\xa8", clean.encode(), b""]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_passages(spark, str(tmp_path)).select("doc_id", "kept_sha256", "text")
+    assert_same_rows(result, [(id_, *digest_and_text(rest)) for id_, rest in enumerate(kept)])
