Fetch the audit sample without shuffling every listing

Symptom: audit_sample_per_publisher shuffled 155 MB to sample a 46 MB table.
Evidence: Once the draw was too large to broadcast, the join that fetches the drawn rows shuffled all 1,200,000 listings (94 MB) to keep 79,263.
Fix: Spark's runtime Bloom filter, capped at 8 MB for each of the two fingerprint columns, drops undrawn rows at the scan, and the drawn rows' text is shuffled only once. A seed draws the same sample as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 334 -> 234 s, shuffle 1.66 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 239 -> 201 MB; at 6 GB of input CPU 975 -> 714 s, shuffle 10.10 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.23 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 310 -> 270 s, shuffle 1.64 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 239 -> 201 MB.

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelake.operators.frames import fingerprint, join_null_safe
+from chargelake.operators.prefilter import prefiltered_by
 from chargelake.sources.scratch import stored
 
+_CONTENT = ["content_1", "content_2"]
+
 
 def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, or all if it has fewer.
@@ -19,12 +22,12 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
 
     The draw is made on fingerprints, and only the winners' other columns are fetched.
     """
-    marked = rows.withColumn("content", F.struct(*fingerprint(rows.columns)))
+    marked = rows.withColumns(dict(zip(_CONTENT, fingerprint(rows.columns))))
     copies = F.col("copies")
     entrants = (
-        marked.groupBy(key, "content")
+        marked.groupBy(key, *_CONTENT)
         .agg(F.count("*").alias("copies"))
-        .withColumn("luck", F.xxhash64("content", F.lit(seed)))
+        .withColumn("luck", F.xxhash64(*_CONTENT, F.lit(seed)))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
     )
     ticket = F.aggregate(
@@ -33,17 +36,20 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
         lambda lower, i: lower + _exponential(F.xxhash64("luck", i)) / (copies - i + 1),
     )
     # Spark applies this bound in every task before the shuffle, so a huge group sends few rows.
-    draw_no = F.row_number().over(Window.partitionBy(key).orderBy("ticket", "content"))
+    draw_no = F.row_number().over(Window.partitionBy(key).orderBy("ticket", *_CONTENT, "copy_no"))
     drawn = (
         entrants.withColumn("ticket", ticket)
-        .select("content", draw_no.alias("draw_no"))
+        .select(key, *_CONTENT, "copy_no", draw_no.alias("draw_no"))
         .where(F.col("draw_no") <= size)
     )
-    drawn = stored(drawn, "drawn")
-    winners = marked.join(drawn, "content", "left_semi").distinct().join(drawn, "content")
     sizes = rows.groupBy(key).agg(F.count("*").alias("group_rows"))
-    weight = F.col("group_rows") / F.least("group_rows", F.lit(size))
-    return join_null_safe(winners.drop("content"), sizes, [key]).withColumn("weight", weight)
+    drawn = stored(join_null_safe(drawn, sizes, [key]).drop(key), "drawn")
+    # A row's first copy has its lowest ticket, so this names every drawn row once.
+    wanted = drawn.where(F.col("copy_no") == 1)
+    fetched = marked.join(wanted, _CONTENT, "left_semi").dropDuplicates(_CONTENT)
+    with prefiltered_by(wanted):
+        winners = stored(fetched.join(drawn, _CONTENT).drop(*_CONTENT, "copy_no"), "winners")
+    return winners.withColumn("weight", F.col("group_rows") / F.least("group_rows", F.lit(size)))
 
 
 def _exponential(random_bits: Column) -> Column:
