Drop listings that cannot conflict before shuffling them

Symptom: conflicting_listings shuffled 99 MB for a 46 MB table.
Evidence: 1,188,606 listings (58 MB) were shuffled to keep the 215,706 of points listed more than once. All four columns of those then went through two more shuffles (26 MB), although most agree.
Fix: Placeholder ids and most points listed once are dropped at the scan, the latter by Spark's runtime Bloom filter, and values are counted only in columns that differ. The filter is capped at 8 MB, so it saves less beyond eight million relisted points. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 278 -> 237 s, shuffle 1.10 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.27 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 287 -> 101 MB; at 6 GB of input CPU 845 -> 610 s, shuffle 6.56 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.64 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 286 -> 246 s, shuffle 1.10 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.28 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 287 -> 101 MB.

@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.casts import to_int
 from chargelake.functions.text import blank_to_null, fold_case, name_key
+from chargelake.operators.prefilter import prefiltered_by
 from chargelake.operators.ranking import count_by
 from chargelake.register.listings import has_id, real_id
 from chargelake.register.merge import is_replaced
 from chargelake.register.schemas import CITY, COMMUNE_CODE, OPERATOR, POINT_ID, STATION_ID
+from chargelake.session import session_settings
 from chargelake.sources.scratch import stored
 
 COMPARED_COLUMNS = (STATION_ID, OPERATOR, COMMUNE_CODE, CITY)
 
+# A task sorts its rows to find the least and greatest text, so it must not get many dense files.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1g"}
+
 
 def paris_overlap(national: DataFrame, paris: DataFrame) -> DataFrame:
     """Per point that the rule for Paris affects: its rows by fate, and if it is lost or doubled."""
@@ -59,14 +64,19 @@ def miscounted_stations(national: DataFrame) -> DataFrame:
 def listing_conflicts(national: DataFrame) -> DataFrame:
     """Per point and column in which its listings differ beyond case and outer spaces: how so.
 
-    Most points are listed once. A count over the id column alone rules those out first.
+    Most points are listed once. A count over the id column alone rules those out first. Of the
+    others, only the columns that differ have their values counted.
     """
-    listing_counts = count_by(national.where(has_id(POINT_ID)), POINT_ID)
+    identified = national.where(has_id(POINT_ID))
+    listing_counts = count_by(identified, POINT_ID)
     relisted = stored(listing_counts.where("count > 1").select(POINT_ID), "relisted-points")
     values = [fold_case(F.col(name)).alias(name) for name in COMPARED_COLUMNS]
+    compared = identified.join(relisted, POINT_ID, "left_semi").select(POINT_ID, *values)
+    # Spark carries the condition on the id over to ``relisted``, as the filter requires.
+    with prefiltered_by(relisted):
+        compared = stored(compared, "relisted-values")
     return (
-        national.join(relisted, POINT_ID, "left_semi")
-        .select(POINT_ID, *values)
+        _disputed_values(compared)
         .unpivot(POINT_ID, None, "column_name", "value")
         .dropna(subset="value")
         .distinct()
@@ -100,3 +110,15 @@ def commune_code_check(national: DataFrame, communes: DataFrame) -> DataFrame:
         .join(names, "fixed_code", "left")
         .select(COMMUNE_CODE, CITY, "row_count", "fixed_code", official, status.alias("status"))
     )
+
+
+def _disputed_values(compared: DataFrame) -> DataFrame:
+    """The listings of points that differ in a column, with null in the columns that agree."""
+    flags = {name: f"{name}_differs" for name in COMPARED_COLUMNS}
+    differs = [(F.min(name) != F.max(name)).alias(flag) for name, flag in flags.items()]
+    disputed = compared.groupBy(POINT_ID).agg(*differs).where(" OR ".join(flags.values()))
+    with session_settings(compared.sparkSession, _ONE_FILE_PER_TASK):
+        disputed = stored(disputed, "disputed-points")
+    values = [F.when(F.col(flag), F.col(name)).alias(name) for name, flag in flags.items()]
+    # These points grow with the table, so they are never broadcast. Each has one narrow row.
+    return compared.join(disputed.hint("shuffle_hash"), POINT_ID).select(POINT_ID, *values)

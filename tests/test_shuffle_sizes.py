@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargelake.operators.frames import literal_rows
 from chargelake.operators.sampling import sample_per_group
+from chargelake.quality.consistency import COMPARED_COLUMNS, listing_conflicts
+from chargelake.register.schemas import CITY, OPERATOR, POINT_ID, STATION_ID
 from chargelake.session import session_settings
 from chargelake.sources import scratch
+from tests import made_up
 from tests.compare import assert_same_rows, plan_of
 from tests.test_hot_keys import LIKE_A_CLUSTER
 
@@ -75,3 +79,34 @@ def test_a_seed_draws_the_same_nulls_and_copies_with_any_join(spark, any_join):
     assert_same_rows(sample_per_group(table, "g", 3, seed=7), expected)
     assert sample_per_group(table.limit(0), "g", 3, seed=7).isEmpty()
     assert spark.conf.getAll == settings
+
+
+def test_conflicts_shuffle_few_values_of_points_listed_once_or_without_id(spark, executed_plans):
+    point = F.expr("CASE WHEN id < 100 THEN 'P' || id DIV 2 WHEN id % 2 = 0 THEN 'P' || id END")
+    texts = dict.fromkeys(COMPARED_COLUMNS, F.expr("lpad(id, 250, 'x')"))
+    columns = {POINT_ID: F.coalesce(point, F.lit("Non concerné")), **texts}
+    listings = scratch.stored(spark.range(10_000).withColumns(columns), "listings")
+    plans = executed_plans(lambda: listing_conflicts(listings))
+    assert shuffled_bytes(plans) < 0.25 * 10_000 * 1000
+
+
+def test_conflicts_pass_over_nulls_blanks_and_repeats_with_any_join(spark, any_join):
+    # Made up for the test, with ids and names that are blank or misspelt on purpose.
+    rows = [(point, *[text] * 4) for point in (None, "", "Non concerné") for text in "ab"]
+    rows += [("once", "s", "o", "1", "c"), ("blank", None, "", " ", None)]
+    rows += [("blank", "s", "o", "1", "c"), ("nulls", None, None, None, None)] * 2
+    rows += [("case", "s", "Volt ", "1", "Evry"), ("case", "S", " VOLT", "1", "Évry")] * 2
+    rows += [("many", station, "o", None, "c") for station in ("b", "a", "C", "B", None)]
+    rows += [("many", "a", "p", "1", "")]
+    names = [POINT_ID, *COMPARED_COLUMNS]
+    listings = made_up.frame(spark, "stations", [dict(zip(names, row)) for row in rows])
+    expected = [
+        ("case", CITY, 2, "evry", "évry"),
+        ("many", STATION_ID, 3, "a", "c"),
+        ("many", OPERATOR, 2, "o", "p"),
+    ]
+    conflicts = listing_conflicts(listings)
+    assert_same_rows(conflicts, expected)
+    assert "Broadcast" not in plan_of(conflicts)
+    assert listing_conflicts(listings.where(F.col(POINT_ID) == "once")).isEmpty()
+    assert listing_conflicts(listings.limit(0)).isEmpty()
