@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from chargelake.deliveries.records import landing_records
 from chargelake.operators.cleaning import blank_placeholder_dates
-from chargelake.operators.partitioning import DAY_LEVELS, with_partition_date
+from chargelake.operators.partitioning import (
+    DAY_LEVELS,
+    PARTITION_DATE,
+    filed_under,
+    with_partition_date,
+)
 from chargelake.register.listings import with_coordinates
 from chargelake.register.merge import merged_listings
 from chargelake.register.schemas import SERVICE_DATE
@@ -38,7 +43,10 @@ def land_changes(
     cores = changes.sparkSession.sparkContext.defaultParallelism
     writers = writers_per_day or math.ceil(cores / _CORES_PER_DAY_WRITER)
     writer = F.pmod(F.xxhash64("change_id"), writers)
-    return target.append(filed.repartition(*DAY_LEVELS, writer), DAY_LEVELS)
+    # Only the date is shuffled. Its three parts are added back on the other side.
+    day = F.col(PARTITION_DATE)
+    dealt = filed.drop(*DAY_LEVELS).repartition(F.year(day), F.month(day), F.day(day), writer)
+    return target.append(filed_under(dealt, day), DAY_LEVELS)
 
 
 def merge_streams(national: DataFrame, paris: DataFrame, target: StreamTarget) -> RunningStream:

@@ -1,7 +1,9 @@
 """The streaming jobs over many batches, restarts and a batch that is run a second time."""
 
+import re
 import shutil
 from dataclasses import replace
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -90,3 +92,32 @@ def test_the_files_of_a_day_do_not_depend_on_how_ids_are_spaced(spark, tmp_path,
     stream = landing.land_changes(stream_table(spark, data, CHANGES), target, writers_per_day=2)
     assert stream.result().count() == 200
     assert len(list(tmp_path.glob("output/*/*/*/*.parquet"))) <= 2
+
+
+def test_the_parts_of_a_day_are_not_shuffled_beside_its_date(spark, tmp_path, capsys):
+    data = made_up.write_data_folder(tmp_path / "data", station_changes=[{"change_id": 1}])
+    changes = stream_table(spark, data, CHANGES)
+    stream = landing.land_changes(changes, StreamTarget.in_scratch(spark))
+    stream.result()
+    stream.query.explain()
+    _, up_to_last_shuffle = capsys.readouterr().out.split("Exchange", 1)
+    assert "partition_date#" in up_to_last_shuffle
+    assert not re.search(r"\b(year|month|day)#", up_to_last_shuffle)
+
+
+def test_an_id_lands_once_even_if_it_is_null_or_returns_with_another_day(spark, tmp_path):
+    data, target = tmp_path / "data", StreamTarget.in_scratch(spark)
+
+    def land(*changes: tuple):
+        arrival = {"received_at": datetime(2025, 6, 18, 23, 30)}
+        rows = [{"change_id": key, "date_mise_en_service": day, **arrival} for key, day in changes]
+        made_up.deliver(data, CHANGES, rows)
+        landed = landing.land_changes(stream_table(spark, str(data), CHANGES), target).result()
+        return landed.select("change_id", "partition_date", "year", "month", "day")
+
+    assert land().isEmpty()
+    # The unusable dates are made up for the test.
+    land((1, "2020-1-5x"), (1, "2020-1-5x"), (2, "soon"), (3, "0001-01-01"), (None, None))
+    expected = [(1, date(2020, 1, 5), 2020, 1, 5), (2, None, None, None, None)]
+    expected += [(key, date(2025, 6, 18), 2025, 6, 18) for key in (3, None)]
+    assert_same_rows(land((1, "2021-02-03"), (None, "2021-02-03")), expected)
